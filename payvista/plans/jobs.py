@@ -152,3 +152,37 @@ def detector_check(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataF
     i = Inputs(spark, root)
     return A.detector_check(A.failure_bursts(i.events, as_of),
                             A.merchant_anomalies(i.events, i.record, i.merchants, as_of))
+
+
+# -- monitoring over raw tables ---------------------------------------------
+
+def ingestion_lag(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from payvista.plans import checks as C
+    return C.ingestion_lag(Inputs(spark, root).events, as_of)
+
+
+def event_flow(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from payvista.plans import checks as C
+    return C.event_flow(Inputs(spark, root).events, as_of)
+
+
+def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
+    from payvista.plans import checks as C
+    i = Inputs(spark, root)
+    return C.dataset_profile(i.events, i.record)
+
+
+def slow_queries(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from payvista.plans import checks as C
+    return C.slow_queries(Inputs(spark, root).query_log, as_of)
+
+
+def query_log_summary(spark: SparkSession, root: str) -> DataFrame:
+    from payvista.plans import checks as C
+    return C.query_log_summary(Inputs(spark, root).query_log)
+
+
+def table_validation(spark: SparkSession, root: str) -> DataFrame:
+    from payvista.plans import checks as C
+    raw = Inputs(spark, root).raw
+    return C.table_validation(raw.merchants_export, raw.payment_events, raw.history_txns, raw.daily_merchant_stats)
