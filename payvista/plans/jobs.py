@@ -186,3 +186,25 @@ def table_validation(spark: SparkSession, root: str) -> DataFrame:
     from payvista.plans import checks as C
     raw = Inputs(spark, root).raw
     return C.table_validation(raw.merchants_export, raw.payment_events, raw.history_txns, raw.daily_merchant_stats)
+
+
+# -- replays -----------------------------------------------------------------
+
+def watchlist_backtest(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 3) -> DataFrame:
+    """The watchlist at every 30-second refresh of the ``days`` before ``as_of``."""
+    import datetime as _dt
+    from payvista.functions.columns import parse_ts
+    from payvista.operators.backtest import watchlist_replay
+    i = Inputs(spark, root)
+    end = parse_ts(as_of)
+    return watchlist_replay(i.events, i.record, i.merchants, end - _dt.timedelta(days=days), end)
+
+
+def detector_check_backtest(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 3) -> DataFrame:
+    """The detector check at every 30-second refresh of the ``days`` before ``as_of``."""
+    import datetime as _dt
+    from payvista.functions.columns import parse_ts
+    from payvista.operators.backtest import detector_check_replay
+    i = Inputs(spark, root)
+    end = parse_ts(as_of)
+    return detector_check_replay(i.events, i.record, i.merchants, end - _dt.timedelta(days=days), end)
