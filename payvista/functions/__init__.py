@@ -1,6 +1,6 @@
 """Column expressions shared by the operators (all JVM-side built-ins)."""
 
-from payvista.functions.columns import (  # noqa: F401
+from payvista.functions.columns import (
     as_timestamp,
     month_key,
     month_start,
@@ -9,3 +9,6 @@ from payvista.functions.columns import (  # noqa: F401
     trailing,
     valid_status,
 )
+
+__all__ = ["as_timestamp", "month_key", "month_start", "readable_size", "round_half_even", "trailing",
+           "valid_status"]

@@ -205,9 +205,14 @@ def storage_stats(wh, tables=("events", "platform_minute_stats", "daily_merchant
     Sizes come from the file listing and from Parquet footers read on the
     executors; ``too_many_files`` flags the events table at ``max_files`` files.
     """
+    return file_stats({t: wh.read(t) for t in tables}, max_files, flagged_table)
+
+
+def file_stats(tables: dict[str, DataFrame], max_files: int = 50, flagged_table: str = "events") -> DataFrame:
+    """:func:`storage_stats` for any named Parquet-backed DataFrames."""
     out = None
-    for t in tables:
-        files = (wh.read(t).select(F.col("_metadata.file_path").alias("file"),
+    for t, table in tables.items():
+        files = (table.select(F.col("_metadata.file_path").alias("file"),
                                    F.col("_metadata.file_size").alias("size"))
                  .groupBy("file").agg(F.count(F.lit(1)).alias("rows"), F.max("size").alias("size")))
         sized = files.join(files.select("file").mapInPandas(_footer_sizes, "file string, uncompressed long"), "file")

@@ -208,3 +208,31 @@ def detector_check_backtest(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     i = Inputs(spark, root)
     end = parse_ts(as_of)
     return detector_check_replay(i.events, i.record, i.merchants, end - _dt.timedelta(days=days), end)
+
+
+# -- dashboards --------------------------------------------------------------
+
+def dashboard_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """All thirteen dashboard charts at one clock, as (chart, position, row)."""
+    from payvista.plans import checks as C
+    from payvista.plans.dashboard import refresh
+    i = Inputs(spark, root)
+    storage = C.file_stats({name: getattr(i.raw, attr) for name, attr in
+                            (("merchants", "merchants_export"), ("payment_events", "payment_events"),
+                             ("history_txns", "history_txns"), ("daily_merchant_stats", "daily_merchant_stats"))},
+                           flagged_table="payment_events")
+    return refresh(i.events, i.minute, i.record, i.merchants, storage, as_of)
+
+
+def metric_query(spark: SparkSession, root: str) -> DataFrame:
+    """Example chart of the declarative builder: monthly failure rate per value segment.
+
+    Declared over the daily record labelled with segments: a one-month time
+    axis, two metrics, a filter, and the default ordering by the axis.
+    """
+    from payvista.plans.metric_query import metric_query as build
+    i = Inputs(spark, root)
+    labelled = S.rollup_with_segments(i.record, S.segments_from_record(i.merchants, i.record))
+    return build(labelled,
+                 metrics={"txns": "sum(txn_count)", "failure_rate": "try_divide(sum(failed_count), sum(txn_count))"},
+                 axis="day", grain="P1M", where=["segment <> 'Dormant'", "txn_count > 0"])
