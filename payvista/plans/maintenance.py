@@ -21,6 +21,11 @@ from payvista.schemas import DAILY_COLUMNS, EVENT_COLUMNS, HISTORY, MERCHANTS_EX
 from payvista.session import ensure_utc, scratch_path
 from payvista.sources.store import TABLE_SCHEMAS, Warehouse, replace_month, with_month, write_batch
 
+__all__ = ["ingest_batch", "append_events", "read_events", "load_merchants", "backfill_daily",
+           "backfill_reconciliation", "rebuild_rollups", "compact_events", "compact_rollups",
+           "apply_retention", "retention_audit", "expired_months", "month_list", "read_history",
+           "with_month", "write_batch", "replace_month"]
+
 
 # -- ingest ------------------------------------------------------------------
 
