@@ -16,3 +16,7 @@ RETENTION_DAYS = 90
 
 # Segment names, in the order their rules are tried.
 SEGMENTS = ("Champions", "Loyal", "New", "At Risk", "Dormant", "Needs Attention")
+
+# Largest row count that a global order statistic (quintiles, running totals)
+# may sort inside one task; above it the distributed ranking is used.
+SINGLE_TASK_SORT_ROWS = 2_000_000

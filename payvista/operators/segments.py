@@ -46,13 +46,17 @@ def rfm_metrics(merchants: DataFrame, record: DailyRecord, snapshot=None) -> Dat
                     F.coalesce(F.col("monetary"), F.lit(0)).cast(MONEY_SUM).alias("monetary")))
 
 
-def rfm_scores(metrics: DataFrame, partitions: int | None = None) -> DataFrame:
-    """R, F and M quintile scores (1-5, 5 best) over all merchants."""
+def rfm_scores(metrics: DataFrame, partitions: int | None = None, rows: int | None = None) -> DataFrame:
+    """R, F and M quintile scores (1-5, 5 best) over all merchants.
+
+    ``rows`` bounds the number of merchants when known (the dimension's row
+    count); see :func:`payvista.operators.ranking.global_ntile`.
+    """
     mid = F.col("merchant_id")
     scored = global_ntile(metrics, [F.col("recency_days").desc(), F.col("frequency"), F.col("monetary"), mid],
-                          5, "R_score", partitions)
-    scored = global_ntile(scored, [F.col("frequency"), F.col("monetary"), mid], 5, "F_score", partitions)
-    scored = global_ntile(scored, [F.col("monetary"), F.col("frequency"), mid], 5, "M_score", partitions)
+                          5, "R_score", partitions, rows)
+    scored = global_ntile(scored, [F.col("frequency"), F.col("monetary"), mid], 5, "F_score", partitions, rows)
+    scored = global_ntile(scored, [F.col("monetary"), F.col("frequency"), mid], 5, "M_score", partitions, rows)
     return scored.select("merchant_id", "industry", "recency_days", "frequency", "monetary",
                          "R_score", "F_score", "M_score")
 
@@ -77,8 +81,12 @@ def merchant_segments(scores: DataFrame) -> DataFrame:
 
 
 def segments_from_record(merchants: DataFrame, record: DailyRecord, partitions: int | None = None) -> DataFrame:
-    """Segments straight from the dimension and the daily record."""
-    return merchant_segments(rfm_scores(rfm_metrics(merchants, record), partitions))
+    """Segments straight from the dimension and the daily record.
+
+    The dimension's row count (cheap: Parquet footers) bounds the ranking's size.
+    """
+    rows = merchants.count()
+    return merchant_segments(rfm_scores(rfm_metrics(merchants, record), partitions, rows))
 
 
 def segment_sizes(segments: DataFrame) -> DataFrame:

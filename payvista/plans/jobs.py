@@ -97,7 +97,8 @@ def rfm_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return S.rfm_scores(S.rfm_metrics(i.merchants, i.record))
+    merchants = i.merchants
+    return S.rfm_scores(S.rfm_metrics(merchants, i.record), rows=merchants.count())
 
 
 def merchant_segments(spark: SparkSession, root: str) -> DataFrame:

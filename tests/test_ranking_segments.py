@@ -64,3 +64,18 @@ def test_all_segment_rules(spark):
                                          "monetary decimal(38,2), R_score long, F_score long, M_score long")
     got = {x.merchant_id: x.segment for x in merchant_segments(scores).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("rows", [None, 10**9, 10])
+def test_both_paths_agree(spark, rows):
+    rnd = random.Random(11)
+    data = [(f"M{i:03d}", rnd.randint(0, 4), rnd.randint(1, 9)) for i in range(37)]
+    df = spark.createDataFrame(data, "merchant_id string, f long, w long")
+    order = [F.col("f").desc(), F.col("merchant_id")]
+    from payvista.operators.ranking import running_total
+    got = {r.merchant_id: (r.q, r.cum) for r in
+           running_total(global_ntile(df, order, 5, "q", partitions=4, rows=rows), order, "w", "cum", 4, rows).collect()}
+    want = {r.merchant_id: (r.q, r.cum) for r in df.select(
+        "merchant_id", F.ntile(5).over(Window.orderBy(*order)).alias("q"),
+        F.sum("w").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)).alias("cum")).collect()}
+    assert got == want
