@@ -87,3 +87,15 @@ def readable_size(col) -> Column:
         cond = c >= F.lit(float(1024 ** power)) if power else F.lit(True)
         expr = F.when(cond, text) if expr is None else expr.when(cond, text)
     return expr.otherwise(F.format_string("%.2f %s", F.round(c, 2), F.lit("B")))
+
+
+def sorted_result(df, *cols):
+    """Totally order a result whose size is bounded by the query's parameters.
+
+    Dashboard results are bounded by a time span, a grain, a top-k or the six
+    segments, not by the data volume. For them one small shuffle into a single
+    partition and a local sort is cheaper than the sampled range partitioning
+    that ``orderBy`` plans; the aggregation before it keeps its parallelism.
+    Results that grow with the data keep ``orderBy``.
+    """
+    return df.repartition(1).sortWithinPartitions(*cols)

@@ -21,7 +21,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payvista.functions.columns import parse_ts, round_half_even
+from payvista.functions.columns import parse_ts, round_half_even, sorted_result
 from payvista.operators.events import as_event_log
 from payvista.operators.rollups import DailyRecord
 
@@ -118,7 +118,7 @@ def merchant_anomalies(events, record: DailyRecord, merchants: DataFrame, as_of,
     recent = recent_failure_stats(events, as_of, window_seconds, min_txns, min_failed)
     baseline = failure_baseline(events, record, as_of, days, window_seconds)
     listed = apply_thresholds(score(recent, baseline, merchants, min_baseline), z_min, lift)
-    return listed.select(*WATCHLIST_COLUMNS).orderBy(F.col("z_score").desc(), F.col("merchant_id"))
+    return sorted_result(listed.select(*WATCHLIST_COLUMNS), F.col("z_score").desc(), F.col("merchant_id"))
 
 
 def anomaly_watchlist(anomalies: DataFrame, k: int = 50) -> DataFrame:
@@ -136,7 +136,7 @@ def failure_bursts(events, as_of, span_seconds: int = 600, min_txns: int = 100,
             .agg(F.count(F.lit(1)).alias("txns"), F.count_if(F.col("status") == "Failed").alias("failed"))
             .withColumn("failure_rate", F.col("failed") / F.col("txns"))
             .filter((F.col("txns") >= min_txns) & (F.col("failure_rate") > rate))
-            .orderBy(F.col("failure_rate").desc(), F.col("merchant_id")))
+            .transform(lambda d: sorted_result(d, F.col("failure_rate").desc(), F.col("merchant_id"))))
 
 
 def detector_check(bursts: DataFrame, anomalies: DataFrame, max_listed: int = 3) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payvista.functions.columns import sorted_result
 from payvista.operators.rollups import DailyRecord, merge_daily_partials
 from payvista.operators.ranking import global_ntile
 from payvista.schemas import MONEY_SUM
@@ -28,9 +29,10 @@ def rfm_metrics(merchants: DataFrame, record: DailyRecord, snapshot=None) -> Dat
     without any daily row are kept with frequency 0 and monetary 0.00; daily
     rows of merchants missing from the dimension are ignored.
     """
-    merged = merge_daily_partials(record.partials())
+    partials = record.partials()
+    merged = merge_daily_partials(partials)
     if snapshot is None:
-        snap = merged.agg(F.date_add(F.max("day"), 1)).scalar()
+        snap = partials.agg(F.date_add(F.max("day"), 1)).scalar()
     else:
         snap = F.lit(snapshot).cast("date")
     lifetime = (merged.groupBy("merchant_id")
@@ -92,7 +94,7 @@ def segments_from_record(merchants: DataFrame, record: DailyRecord, partitions:
 def segment_sizes(segments: DataFrame) -> DataFrame:
     """Merchants per segment, largest first."""
     return (segments.groupBy("segment").agg(F.count(F.lit(1)).alias("merchants"))
-            .orderBy(F.col("merchants").desc(), F.col("segment")))
+            .transform(lambda d: sorted_result(d, F.col("merchants").desc(), F.col("segment"))))
 
 
 def rollup_with_segments(record: DailyRecord, segments: DataFrame) -> DataFrame:
@@ -114,7 +116,7 @@ def segment_failure_rate(record: DailyRecord, segments: DataFrame) -> DataFrame:
     return (per_merchant.join(segments.select("merchant_id", "segment"), "merchant_id", "inner")
             .groupBy("segment")
             .agg(F.try_divide(F.sum("f").cast("double"), F.sum("t").cast("double")).alias("failure_rate"))
-            .orderBy(F.col("failure_rate").desc(), F.col("segment")))
+            .transform(lambda d: sorted_result(d, F.col("failure_rate").desc(), F.col("segment"))))
 
 
 def segment_monthly_volume(record: DailyRecord, segments: DataFrame) -> DataFrame:
@@ -127,4 +129,4 @@ def segment_monthly_volume(record: DailyRecord, segments: DataFrame) -> DataFram
             .groupBy("month", "segment")
             .agg(F.sum("t").cast("long").alias("txns"), F.sum("f").cast("long").alias("failed"),
                  F.sum("a").cast(MONEY_SUM).alias("amount"))
-            .orderBy("month", "segment"))
+            .transform(lambda d: sorted_result(d, "month", "segment")))

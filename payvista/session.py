@@ -11,14 +11,16 @@ from pyspark.sql import SparkSession
 def builder(app: str = "payvista", master: str | None = None) -> SparkSession.Builder:
     """Builder with the settings every job relies on.
 
-    Times are UTC, AQE coalesces small shuffle partitions and splits skewed
-    ones, and the Spark UI stays off for batch use.
+    Times are UTC, AQE coalesces small shuffle partitions to its advisory size
+    (not to the most tasks) and splits skewed ones, and the Spark UI stays off
+    for batch use.
     """
     b = (SparkSession.builder.appName(app)
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
          .config("spark.sql.adaptive.skewJoin.enabled", "true")
+         .config("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
          .config("spark.sql.execution.arrow.pyspark.enabled", "true")
          .config("spark.ui.enabled", "false"))
     if master:
