@@ -80,8 +80,15 @@ def score(recent: DataFrame, baseline: DataFrame, merchants: DataFrame,
     """Unrounded test statistic for every eligible merchant (no threshold applied)."""
     dim = merchants.select("merchant_id", "industry", "decline_rate")
     j = (recent.join(baseline, "merchant_id", "left").join(dim, "merchant_id", "left")
-         .withColumn("m", F.coalesce(F.col("baseline_txns"), F.lit(0)).cast("double"))
-         .withColumn("g", F.coalesce(F.col("baseline_failed"), F.lit(0)).cast("double"))
+         .select("merchant_id", "industry", "decline_rate", "txns_15m", "failed_15m",
+                 F.coalesce(F.col("baseline_txns"), F.lit(0)).alias("m"),
+                 F.coalesce(F.col("baseline_failed"), F.lit(0)).alias("g")))
+    return _test_statistic(j, min_baseline)
+
+
+def _test_statistic(j: DataFrame, min_baseline: int) -> DataFrame:
+    """z statistic from columns txns_15m, failed_15m, m, g, decline_rate and industry."""
+    j = (j.withColumn("m", F.col("m").cast("double")).withColumn("g", F.col("g").cast("double"))
          .withColumn("d", F.coalesce(F.col("decline_rate"), F.lit(0.0)))
          .withColumn("n", F.col("txns_15m").cast("double"))
          .withColumn("f", F.col("failed_15m").cast("double")))
@@ -114,10 +121,34 @@ def merchant_anomalies(events, record: DailyRecord, merchants: DataFrame, as_of,
                        window_seconds: int = 900, min_txns: int = 20, min_failed: int = 5,
                        days: int = 7, min_baseline: int = 50, z_min: float = 3.5,
                        lift: float = 0.05) -> DataFrame:
-    """The watchlist at ``as_of``, highest z first."""
-    recent = recent_failure_stats(events, as_of, window_seconds, min_txns, min_failed)
-    baseline = failure_baseline(events, record, as_of, days, window_seconds)
-    listed = apply_thresholds(score(recent, baseline, merchants, min_baseline), z_min, lift)
+    """The watchlist at ``as_of``, highest z first.
+
+    Today's events are scanned once: one aggregation yields both the recent
+    window counts and the intraday part of the baseline. The completed days
+    come from the daily record; the dimension supplies industry and prior.
+    """
+    end = parse_ts(as_of)
+    today = end.date()
+    midnight = _dt.datetime.combine(today, _dt.time())
+    cut = end - _dt.timedelta(seconds=window_seconds)
+    start = min(midnight, cut)
+    t, failed = F.col("event_time"), F.col("status") == "Failed"
+    in_recent = (t > F.lit(cut)) & (t <= F.lit(end))
+    in_intraday = (t >= F.lit(midnight)) & (t <= F.lit(cut))
+    per = (as_event_log(events).between(start, end).filter(in_recent | in_intraday)
+           .groupBy("merchant_id")
+           .agg(F.count_if(in_recent).alias("txns_15m"), F.count_if(in_recent & failed).alias("failed_15m"),
+                F.count_if(in_intraday).alias("ni"), F.count_if(in_intraday & failed).alias("fi"))
+           .filter((F.col("txns_15m") >= min_txns) & (F.col("failed_15m") >= min_failed)))
+    completed = (record.partials(today - _dt.timedelta(days=days), today)
+                 .groupBy("merchant_id")
+                 .agg(F.sum("txn_count").alias("m7"), F.sum("failed_count").alias("g7")))
+    dim = merchants.select("merchant_id", "industry", "decline_rate")
+    j = (per.join(completed, "merchant_id", "left").join(dim, "merchant_id", "left")
+         .select("merchant_id", "industry", "decline_rate", "txns_15m", "failed_15m",
+                 (F.col("ni") + F.coalesce(F.col("m7"), F.lit(0))).alias("m"),
+                 (F.col("fi") + F.coalesce(F.col("g7"), F.lit(0))).alias("g")))
+    listed = apply_thresholds(_test_statistic(j, min_baseline), z_min, lift)
     return sorted_result(listed.select(*WATCHLIST_COLUMNS), F.col("z_score").desc(), F.col("merchant_id"))
 
 

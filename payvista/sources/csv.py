@@ -3,7 +3,8 @@
 Files carry a header row; text keeps its commas, quotes and spaces (quotes are
 doubled, whitespace is never trimmed), dates are ``YYYY-MM-DD``, amounts keep
 their two decimals, and a null is an empty field. Reading always applies the
-declared schema.
+declared schema. Spark's CSV reader cannot tell an empty string from a null:
+both read back as null, so exchanged text should not rely on empty values.
 """
 
 from __future__ import annotations

@@ -17,7 +17,7 @@ def job(name):
     return next(getattr(m, name) for m in MODULES if hasattr(m, name))
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_sql(spark, name, sf):
     root = data_dir(sf)
