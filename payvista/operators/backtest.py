@@ -77,7 +77,8 @@ def watchlist_replay(events, record: DailyRecord, merchants: DataFrame, start, e
     w = window_seconds // grid.step
     first_day = grid.start.date()
     lookback = max(window_seconds, int((grid.start - _dt.datetime.combine(first_day, _dt.time())).total_seconds()))
-    slots = _slots(events, grid, lookback).persist()
+    # used by both branches below; Spark reuses the one shuffle that builds it
+    slots = _slots(events, grid, lookback)
     recent = (_trailing_counts(slots, grid, window_seconds)
               .filter((F.col("n") >= min_txns) & (F.col("f") >= min_failed))
               .withColumn("d", F.to_date(grid.time_of("j"))))

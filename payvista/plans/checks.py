@@ -132,9 +132,21 @@ def _stacked(table: str, agg_row: DataFrame, rules: list[str]) -> DataFrame:
 
 
 def _repeats(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Copies beyond the first per key (nulls compare equal), as a one-row frame."""
-    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-            .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("_r")))
+    """Copies beyond the first per key (nulls compare equal), as a one-row frame.
+
+    Rows are first grouped by a 64-bit hash of the key, which shuffles eight
+    bytes per row instead of the whole row. Only rows whose hash occurs more
+    than once are then grouped by the full key, so collisions never count.
+    """
+    if len(keys) == 1:
+        grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    else:
+        h = F.xxhash64(*[F.col(k) for k in keys]).alias("_h")
+        hashed = df.select(h, *keys)
+        repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") > 1).select("_h")
+        grouped = (hashed.join(repeated, "_h", "left_semi")
+                   .groupBy("_h", *keys).agg(F.count(F.lit(1)).alias("_n")))
+    return grouped.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("_r"))
 
 
 def table_validation(merchants_export: DataFrame, raw_events: DataFrame, history: DataFrame,

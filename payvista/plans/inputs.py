@@ -52,6 +52,18 @@ class Inputs:
     def minute(self) -> DataFrame:
         return minute_rollup(self.events.all())
 
+    def minute_window(self, as_of, span_seconds: int) -> DataFrame:
+        """Minute rollup of the events that can fall in the buckets of a trailing span.
+
+        A bucket start ``m`` with ``as_of - span < m <= as_of`` holds events in
+        ``(as_of - span, as_of + 1 min)``; only those are scanned.
+        """
+        import datetime as _dt
+        from payvista.functions.columns import parse_ts
+        end = parse_ts(as_of)
+        start = end - _dt.timedelta(seconds=span_seconds)
+        return minute_rollup(self.events.between(start, end + _dt.timedelta(minutes=1)))
+
     @property
     def query_log(self) -> DataFrame:
         return self.raw.query_log

@@ -41,7 +41,7 @@ def merge_daily_partials(spark: SparkSession, root: str) -> DataFrame:
 # -- live dashboard ----------------------------------------------------------
 
 def minute_volume(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return P.minute_volume(Inputs(spark, root).minute, as_of)
+    return P.minute_volume(Inputs(spark, root).minute_window(as_of, 3 * 3600), as_of)
 
 
 def minute_volume_raw(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -49,15 +49,15 @@ def minute_volume_raw(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
 
 
 def minute_failure_rate(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return P.minute_failure_rate(Inputs(spark, root).minute, as_of)
+    return P.minute_failure_rate(Inputs(spark, root).minute_window(as_of, 3 * 3600), as_of)
 
 
 def minute_active_merchants(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return P.minute_active_merchants(Inputs(spark, root).minute, as_of)
+    return P.minute_active_merchants(Inputs(spark, root).minute_window(as_of, 3 * 3600), as_of)
 
 
 def ingestion_rate(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return P.ingestion_rate(Inputs(spark, root).minute, as_of)
+    return P.ingestion_rate(Inputs(spark, root).minute_window(as_of, 3600), as_of)
 
 
 def top_merchants_recent(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
