@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payvista.functions.columns import parse_ts, readable_size, valid_status
+from payvista.functions.columns import parse_ts, readable_size, sorted_result, valid_status
 from payvista.operators.events import as_event_log
 
 
@@ -288,3 +288,19 @@ def health_report(wh, as_of, max_lag_seconds: int = 30, max_files: int = 50, max
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+def quarantine_summary(raw_events: DataFrame) -> DataFrame:
+    """Rejected raw rows per reason: rows, distinct flushes, first and last arrival.
+
+    The reason is the one :func:`payvista.operators.conform.conform_events`
+    stores with each quarantined row, so producer errors can be alerted on.
+    """
+    from payvista.operators.conform import conform_events
+    return (conform_events(raw_events).rejected
+            .groupBy("reject_reason")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("flush_id").alias("flushes"),
+                 F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"))
+            .select("reject_reason", F.col("rows").cast("long"), F.col("flushes").cast("long"),
+                    "first_received", "last_received")
+            .transform(lambda d: sorted_result(d, F.col("rows").desc(), F.col("reject_reason"))))

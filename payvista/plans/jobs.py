@@ -237,3 +237,9 @@ def metric_query(spark: SparkSession, root: str) -> DataFrame:
     return build(labelled,
                  metrics={"txns": "sum(txn_count)", "failure_rate": "try_divide(sum(failed_count), sum(txn_count))"},
                  axis="day", grain="P1M", where=["segment <> 'Dormant'", "txn_count > 0"])
+
+
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected raw payment events per reason."""
+    from payvista.plans import checks as C
+    return C.quarantine_summary(Inputs(spark, root).raw.payment_events)
