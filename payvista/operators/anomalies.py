@@ -171,15 +171,18 @@ def failure_bursts(events, as_of, span_seconds: int = 600, min_txns: int = 100,
 
 
 def detector_check(bursts: DataFrame, anomalies: DataFrame, max_listed: int = 3) -> DataFrame:
-    """Is every burst on the watchlist, and is the list short? One row."""
+    """Is every burst on the watchlist, and is the list short? One row.
+
+    Caught bursts are a semi join of the bursts with the watchlist, missed ones
+    an anti join; the three counts are scalar subqueries of one small query.
+    """
     b = bursts.select("merchant_id").distinct()
     w = anomalies.select("merchant_id").distinct()
+    caught = b.join(w, "merchant_id", "left_semi").agg(F.count(F.lit(1))).scalar()
+    missed = b.join(w, "merchant_id", "left_anti").agg(F.count(F.lit(1))).scalar()
     listed = w.agg(F.count(F.lit(1))).scalar()
-    flagged = b.join(w.withColumn("_in", F.lit(1)), "merchant_id", "left")
-    return (flagged.agg(F.count(F.lit(1)).alias("bursts"),
-                        F.count(F.col("_in")).alias("caught"))
-            .select(F.col("bursts").cast("long"), F.col("caught").cast("long"),
-                    (F.col("bursts") - F.col("caught")).cast("long").alias("missed"),
-                    listed.cast("long").alias("listed"))
+    return (b.agg(F.count(F.lit(1)).alias("bursts"))
+            .select(F.col("bursts").cast("long"), caught.cast("long").alias("caught"),
+                    missed.cast("long").alias("missed"), listed.cast("long").alias("listed"))
             .withColumn("passed", (F.col("bursts") >= 1) & (F.col("missed") == 0)
                         & (F.col("listed") <= max_listed)))

@@ -125,3 +125,17 @@ def test_stream_restart_counts_once(spark, scratch):
     cons = C.rollup_consistency(wh.events(), wh.minute(), wh.daily()).first()
     assert (cons.raw_count, cons.minute_count, cons.daily_count, cons.passed) == (expected, expected, expected, True)
     assert wh.quarantine().count() == raw.count() - expected
+
+
+def test_sql_views(spark, scratch):
+    from payvista.plans.loading import bootstrap_warehouse
+    from payvista.plans.views import register_views
+    root = data_dir("sf0.001")
+    wh = bootstrap_warehouse(spark, root, scratch + "/wh")
+    M.ingest_batch(RawInputs(spark, root).payment_events, wh, "e000000000")
+    names = register_views(wh, "2026-11-30 18:00:00", prefix="t_")
+    assert len(names) == 7
+    sizes = spark.sql("SELECT count(*) AS n FROM t_merchant_segments").first().n
+    assert sizes == spark.sql("SELECT count(*) AS n FROM t_merchants").first().n
+    merged = spark.sql("SELECT count(*) AS n FROM t_daily_merchant_stats GROUP BY day, merchant_id HAVING n > 1")
+    assert merged.count() == 0
