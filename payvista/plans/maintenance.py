@@ -164,16 +164,55 @@ def rebuild_rollups(wh: Warehouse, months: list[int]) -> DataFrame:
     return merge_daily_partials(wh.daily())
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def _resumable_staging(spark: SparkSession, parent: str, prefix: str) -> str | None:
+    """A complete, not yet consumed staging copy left by an interrupted run, if any."""
+    fs, p, jvm = _fs(spark, parent)
+    if not fs.exists(p):
+        return None
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith(prefix) and st.isDirectory():
+            done = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+            used = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_CONSUMED")
+            if fs.exists(done) and not fs.exists(used):
+                return st.getPath().toString()
+    return None
+
+
+def _mark_consumed(spark: SparkSession, path: str) -> None:
+    fs, p, jvm = _fs(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(p, "_CONSUMED"), True).close()
+
+
 def _compact_month(wh: Warehouse, table: str, month: int, fold) -> None:
-    """Rewrite one month through a staging copy so the swap starts only from complete data."""
+    """Rewrite one month through a staging copy so the swap starts only from complete data.
+
+    The staging copy lives under the warehouse's ``_staging`` folder and is
+    marked complete by Spark's ``_SUCCESS`` file. If a run dies while the month
+    is being replaced, the next run resumes the swap from that complete copy
+    instead of compacting the half-replaced month again.
+    """
+    import uuid
     spark = wh.spark
-    staging = scratch_path(spark, f"compact-{table}-{month}")
-    cols = [f.name for f in TABLE_SCHEMAS[table].fields if f.name not in ("month", "batch_id")]
-    rows = fold(wh.read(table).filter(F.col("month") == month).select(*cols))
-    rows.write.parquet(staging)
-    staged = spark.read.parquet(staging)
-    replace_month(staged, wh, table, month, "compacted")
-    _remove_own(spark, staging)
+    parent = f"{wh.root}/_staging"
+    prefix = f"compact-{table}-{int(month)}-"
+    staging = _resumable_staging(spark, parent, prefix)
+    made_here = staging is None
+    if made_here:
+        staging = f"{parent}/{prefix}{uuid.uuid4().hex[:12]}"
+        cols = [f.name for f in TABLE_SCHEMAS[table].fields if f.name not in ("month", "batch_id")]
+        fold(wh.read(table).filter(F.col("month") == month).select(*cols)).write.parquet(staging)
+    replace_month(spark.read.parquet(staging), wh, table, month, "compacted")
+    if made_here:
+        _remove_own(spark, staging)
+    else:
+        _mark_consumed(spark, staging)
 
 
 def _months(wh: Warehouse, table: str) -> list[int]:

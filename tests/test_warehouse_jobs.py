@@ -139,3 +139,26 @@ def test_sql_views(spark, scratch):
     assert sizes == spark.sql("SELECT count(*) AS n FROM t_merchants").first().n
     merged = spark.sql("SELECT count(*) AS n FROM t_daily_merchant_stats GROUP BY day, merchant_id HAVING n > 1")
     assert merged.count() == 0
+
+
+def test_compaction_resumes_after_a_failed_swap(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch + "/wh").create_tables()
+    raw = RawInputs(spark, data_dir("sf0.001")).payment_events
+    M.ingest_batch(raw.filter(F.col("flush_id") % 2 == 0), wh, "e000000000")
+    M.ingest_batch(raw.filter(F.col("flush_id") % 2 == 1), wh, "e000000001")
+    before = sorted(tuple(r) for r in M.read_events(wh).collect())
+    month = sorted(r[0] for r in wh.events().select("month").distinct().collect())[-1]
+    real_replace = M.replace_month
+
+    def dies_after_clearing(df, w, table, m, batch_id):
+        # made-up failure for the test: the month is emptied, then the job dies
+        real_replace(df.limit(0), w, table, m, batch_id)
+        raise RuntimeError("made-up failure during the swap")
+
+    monkeypatch.setattr(M, "replace_month", dies_after_clearing)
+    with pytest.raises(RuntimeError):
+        M.compact_events(wh, [month])
+    monkeypatch.setattr(M, "replace_month", real_replace)
+    assert len(M.read_events(wh).collect()) < len(before)
+    M.compact_events(wh, [month])
+    assert sorted(tuple(r) for r in M.read_events(wh).collect()) == before
