@@ -17,13 +17,27 @@ from payvista.operators.events import as_event_log
 
 # -- ingestion ---------------------------------------------------------------
 
-def ingestion_lag(events, as_of, max_lag_seconds: int = 30) -> DataFrame:
-    """Seconds from the newest stored event (at or before the clock) to the clock."""
+def ingestion_lag(events, as_of, max_lag_seconds: int = 30, lookback_seconds: int = 86400) -> DataFrame:
+    """Seconds from the newest stored event (at or before the clock) to the clock.
+
+    The newest event is first looked for in the ``lookback_seconds`` before the
+    clock, which prunes the scan to the last partitions and row groups; only
+    when that span is empty is the whole table searched, so the answer is
+    exact either way.
+    """
     end = parse_ts(as_of)
     log = as_event_log(events)
-    newest = (log.conform(log.df.filter(F.col("event_time") < F.lit(end + _dt.timedelta(seconds=1))))
-              .filter(F.col("event_time") <= F.lit(end))
-              .agg(F.max("event_time").alias("newest_event")))
+
+    def newest_between(start):
+        df = log.between(start, end) if start is not None else \
+            log.conform(log.df.filter(F.col("event_time") < F.lit(end + _dt.timedelta(seconds=1))))
+        if start is not None:
+            df = df.filter(F.col("event_time") >= F.lit(start))
+        return df.filter(F.col("event_time") <= F.lit(end)).agg(F.max("event_time").alias("newest_event"))
+
+    newest = newest_between(end - _dt.timedelta(seconds=lookback_seconds))
+    if newest.first()[0] is None:
+        newest = newest_between(None)
     lag = (F.unix_seconds(F.lit(end).cast("timestamp")) - F.unix_seconds(F.col("newest_event"))).cast("long")
     return newest.select("newest_event", lag.alias("lag_seconds")) \
         .withColumn("passed", F.coalesce(F.col("lag_seconds") < max_lag_seconds, F.lit(False)))
