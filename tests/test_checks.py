@@ -10,6 +10,7 @@ AS_OF = dt.datetime(2026, 3, 10, 12, 0, 0)
 
 
 def _ev(spark, times):
+    """Made-up conformed events for the test."""
     return spark.createDataFrame([(f"t{i}", "A", t, Decimal("1.00"), "Card", "Success", "")
                                   for i, t in enumerate(times)], EVENTS)
 

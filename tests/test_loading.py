@@ -17,6 +17,7 @@ T = dt.datetime(2026, 10, 31, 23, 59, 59)
 
 def test_appends_add_up(spark, scratch):
     wh = Warehouse(spark, scratch).create_tables()
+    # made-up raw events for the test
     first = spark.createDataFrame([("a", "A", T, Decimal("1.00"), "Card", "Success", None, T, 1)], RAW_EVENTS)
     second = spark.createDataFrame([("b", "B", T + dt.timedelta(seconds=2), Decimal("2.00"), "Card", "Failed", "x",
                                      T, 2)], RAW_EVENTS)
@@ -28,6 +29,7 @@ def test_appends_add_up(spark, scratch):
 
 def test_merchant_load_replaces_and_rejects_bad_dates(spark, scratch):
     wh = Warehouse(spark, scratch + "/wh").create_tables()
+    # made-up merchant export rows for the test
     rows = [("M1", "Retail", "2020-01-31", Decimal("5.00"), 1.5, 0.05, False, None),
             ("M2", " Travel", "2021-12-01", Decimal("7.25"), 2.0, 0.1, True, 30)]
     path = scratch + "/export"

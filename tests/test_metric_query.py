@@ -12,6 +12,7 @@ T = dt.datetime(2026, 1, 31, 23, 59, 0)
 
 @pytest.fixture()
 def daily(spark):
+    # made-up daily rows for the test
     rows = [(dt.date(2026, 1, 30), "A", 10, 1, Decimal("5.00"), "Loyal"),
             (dt.date(2026, 1, 31), "B", 20, 5, Decimal("7.00"), "New"),
             (dt.date(2026, 2, 1), "A", 30, 3, Decimal("9.00"), "Loyal")]

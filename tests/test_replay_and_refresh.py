@@ -20,6 +20,7 @@ START = dt.datetime(2026, 3, 10, 0, 0, 0)
 
 
 def _ev(spark, rows):
+    """Made-up conformed events for the test."""
     return spark.createDataFrame([(f"t{i}", m, t, Decimal("1.00"), "Card", s, "")
                                   for i, (m, t, s) in enumerate(rows)], EVENTS)
 

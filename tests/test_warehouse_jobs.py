@@ -30,6 +30,7 @@ def _sorted_daily(df):
 
 def test_backfill_repeatable_and_month_replaced(spark, scratch):
     wh = Warehouse(spark, scratch).create_tables()
+    # made-up rollup and history rows for the test
     seed = spark.createDataFrame([(dt.date(2024, 1, 5), "A", 3, 1, Decimal("2.00")),
                                   (dt.date(2024, 2, 5), "A", 4, 0, Decimal("9.00")),
                                   (dt.date(2024, 3, 5), "A", 1, 0, Decimal("1.00"))], "day date, merchant_id string, "
@@ -59,6 +60,7 @@ def _ingest_rows(spark, wh, rows, batch):
 
 
 def _ev(tid, t, status="Success", mid="A"):
+    """A made-up raw event for the test."""
     return (tid, mid, t, Decimal("1.00"), "Card", status, "", t, 1)
 
 

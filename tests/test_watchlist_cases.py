@@ -33,6 +33,7 @@ def _events(spark, rows):
 
 
 def _fixture(spark):
+    # made-up events, baselines and merchants for the test
     ev, daily, dim = [], [], []
     for mid, f, n, g, m, prior, _, _ in CASES:
         for i in range(n):
