@@ -35,8 +35,29 @@ from payvista.session import ensure_utc
 from payvista.sources.store import Warehouse
 
 
-def epoch_batch_id(epoch: int) -> str:
-    return f"e{int(epoch):09d}"
+def epoch_batch_id(epoch: int, prefix: str = "e") -> str:
+    return f"{prefix}{int(epoch):09d}"
+
+
+def _guard_fresh_checkpoint(spark: SparkSession, wh: Warehouse, checkpoint: str, prefix: str) -> None:
+    """Refuse a fresh checkpoint over stream batches that already carry ``prefix``.
+
+    Epochs restart at 0 with a new checkpoint, so their batch ids would replace
+    the earlier stream's partitions. Resuming from the old checkpoint, or a new
+    ``batch_prefix``, keeps both.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    Path = jvm.org.apache.hadoop.fs.Path
+    for marker in ("metadata", "offsets"):
+        started = Path(f"{checkpoint}/{marker}")
+        if started.getFileSystem(conf).exists(started):
+            return
+    pattern = Path(f"{wh.path('events')}/month=*/batch_id={prefix}[0-9]*")
+    found = pattern.getFileSystem(conf).globStatus(pattern)
+    if found is not None and len(found) > 0:
+        raise ValueError(f"events already hold stream batches '{prefix}…' but checkpoint {checkpoint} is new; "
+                         "resume from the old checkpoint or choose another batch_prefix")
 
 
 def read_landing(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -93,19 +114,22 @@ BatchWriter = Callable[[DataFrame, Warehouse, str], None]
 def start_ingest(spark: SparkSession, source: DataFrame, wh: Warehouse, checkpoint: str,
                  trigger_seconds: int | None = 5, available_now: bool = False,
                  refresher: WatchlistRefresher | None = None,
-                 batch_writer: BatchWriter = ingest_batch) -> StreamingQuery:
+                 batch_writer: BatchWriter = ingest_batch, batch_prefix: str = "e") -> StreamingQuery:
     """Start the ingest stream from a streaming DataFrame of raw events.
 
     ``available_now`` processes what is there and stops (back-fills, tests);
-    otherwise the stream commits every ``trigger_seconds``.
+    otherwise the stream commits every ``trigger_seconds``. Batch ids are
+    ``batch_prefix`` + epoch; a new checkpoint needs a prefix that the events
+    table does not hold yet.
     """
     ensure_utc(spark)
     wh.create_tables()
+    _guard_fresh_checkpoint(spark, wh, checkpoint, batch_prefix)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
-            batch_writer(batch, wh, epoch_batch_id(epoch))
+            batch_writer(batch, wh, epoch_batch_id(epoch, batch_prefix))
             if refresher is not None:
                 refresher.after_batch(batch)
         finally:

@@ -124,6 +124,8 @@ def test_stream_restart_counts_once(spark, scratch):
     q = start_ingest(spark, read_landing(spark, landing, 1), wh, scratch + "/ckpt", available_now=True)
     q.awaitTermination()
     expected = conform_events(raw).valid.count()
+    with pytest.raises(ValueError):
+        start_ingest(spark, read_landing(spark, landing, 1), wh, scratch + "/fresh-ckpt", available_now=True)
     cons = C.rollup_consistency(wh.events(), wh.minute(), wh.daily()).first()
     assert (cons.raw_count, cons.minute_count, cons.daily_count, cons.passed) == (expected, expected, expected, True)
     assert wh.quarantine().count() == raw.count() - expected
