@@ -20,3 +20,6 @@ SEGMENTS = ("Champions", "Loyal", "New", "At Risk", "Dormant", "Needs Attention"
 # Largest row count that a global order statistic (quintiles, running totals)
 # may sort inside one task; above it the distributed ranking is used.
 SINGLE_TASK_SORT_ROWS = 2_000_000
+
+# Target rows per written data file (about 50-100 MB of Parquet for events).
+ROWS_PER_FILE = 2_000_000

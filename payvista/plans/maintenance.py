@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payvista.config import ROWS_PER_FILE
 from payvista.functions.columns import month_key, parse_ts
 from payvista.operators.conform import conform_events
 from payvista.operators.rollups import (compact_minute_partials, daily_rollup, history_to_daily,
@@ -41,16 +42,17 @@ def ingest_batch(raw: DataFrame, wh: Warehouse, batch_id: str, replace: bool = T
     if owned:
         raw = raw.persist()
     try:
+        rows = raw.count()  # the batch is cached: this sizes the output files of every sink
         c = conform_events(raw)
         rejected = c.rejected.withColumn("batch_id", F.lit(batch_id))
-        qw = rejected.write.partitionBy("batch_id")
+        qw = rejected.coalesce(max(1, -(-rows // ROWS_PER_FILE))).write.partitionBy("batch_id")
         qw = qw.mode("overwrite").option("partitionOverwriteMode", "dynamic") if replace else qw.mode("append")
         qw.parquet(wh.path("quarantine"))
-        write_batch(with_month(c.valid, "events"), wh, "events", batch_id, replace)
+        write_batch(with_month(c.valid, "events"), wh, "events", batch_id, replace, rows)
         write_batch(with_month(minute_rollup(c.valid), "platform_minute_stats"), wh,
-                    "platform_minute_stats", batch_id, replace)
+                    "platform_minute_stats", batch_id, replace, rows)
         write_batch(with_month(daily_rollup(c.valid), "daily_merchant_stats"), wh,
-                    "daily_merchant_stats", batch_id, replace)
+                    "daily_merchant_stats", batch_id, replace, rows)
     finally:
         if owned:
             raw.unpersist()

@@ -100,25 +100,33 @@ def with_month(df: DataFrame, table: str) -> DataFrame:
     return df.withColumn("month", month_key(TIME_COLUMN[table]))
 
 
-def clustered(df: DataFrame, table: str) -> DataFrame:
+def clustered(df: DataFrame, table: str, rows: int | None = None) -> DataFrame:
     """Range-partition on (month, sort keys) and sort within partitions before a write.
 
     The time column is part of the range key, so one very busy merchant is
-    split across several tasks instead of landing in a single file.
+    split across several tasks instead of landing in a single file. With a
+    known row count the number of output files follows ``ROWS_PER_FILE``;
+    otherwise AQE sizes the partitions.
     """
+    from payvista.config import ROWS_PER_FILE
     keys = ["month"] + SORT_COLUMNS[table]
     if table == "daily_merchant_stats":
         keys = ["month", "merchant_id", "day"]
+    if rows is not None:
+        parts = max(1, -(-int(rows) // ROWS_PER_FILE))
+        return df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
     return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
-def write_batch(df: DataFrame, wh: Warehouse, table: str, batch_id: str, replace: bool = True) -> None:
+def write_batch(df: DataFrame, wh: Warehouse, table: str, batch_id: str, replace: bool = True,
+                rows: int | None = None) -> None:
     """Write one batch of rows (with ``month``) under ``batch_id``.
 
     With ``replace`` the batch's own (month, batch_id) partitions are overwritten,
     which makes a retried batch idempotent; otherwise rows are appended.
+    ``rows`` (an upper bound of the batch's rows, when known) sizes the files.
     """
-    out = clustered(df.withColumn("batch_id", F.lit(batch_id)), table)
+    out = clustered(df.withColumn("batch_id", F.lit(batch_id)), table, rows)
     writer = out.write.partitionBy("month", "batch_id")
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
