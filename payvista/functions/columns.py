@@ -99,3 +99,17 @@ def sorted_result(df, *cols):
     Results that grow with the data keep ``orderBy``.
     """
     return df.repartition(1).sortWithinPartitions(*cols)
+
+
+def sorted_few_groups(df, *cols):
+    """Totally order an aggregate whose group keys are bounded by the query's parameters.
+
+    When the keys come from a bounded domain (minutes of a trailing span, hours,
+    days or months of a calendar, the six segments), each map task sends at most
+    that many partial rows, so the final aggregation can run in the one task that
+    also sorts: ``coalesce(1)`` adds no shuffle, saving the stage that
+    :func:`sorted_result` plans. Use :func:`sorted_result` when the number of
+    groups grows with the data.
+    """
+    return df.coalesce(1).sortWithinPartitions(*cols)
+

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payvista.functions.columns import sorted_result
+from payvista.functions.columns import sorted_few_groups
 from payvista.operators.rollups import DailyRecord, merge_daily_partials
 from payvista.operators.ranking import global_ntile
 from payvista.schemas import MONEY_SUM
@@ -94,7 +94,7 @@ def segments_from_record(merchants: DataFrame, record: DailyRecord, partitions:
 def segment_sizes(segments: DataFrame) -> DataFrame:
     """Merchants per segment, largest first."""
     return (segments.groupBy("segment").agg(F.count(F.lit(1)).alias("merchants"))
-            .transform(lambda d: sorted_result(d, F.col("merchants").desc(), F.col("segment"))))
+            .transform(lambda d: sorted_few_groups(d, F.col("merchants").desc(), F.col("segment"))))
 
 
 def rollup_with_segments(record: DailyRecord, segments: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def segment_failure_rate(record: DailyRecord, segments: DataFrame) -> DataFrame:
     return (per_merchant.join(segments.select("merchant_id", "segment"), "merchant_id", "inner")
             .groupBy("segment")
             .agg(F.try_divide(F.sum("f").cast("double"), F.sum("t").cast("double")).alias("failure_rate"))
-            .transform(lambda d: sorted_result(d, F.col("failure_rate").desc(), F.col("segment"))))
+            .transform(lambda d: sorted_few_groups(d, F.col("failure_rate").desc(), F.col("segment"))))
 
 
 def segment_monthly_volume(record: DailyRecord, segments: DataFrame) -> DataFrame:
@@ -129,4 +129,4 @@ def segment_monthly_volume(record: DailyRecord, segments: DataFrame) -> DataFram
             .groupBy("month", "segment")
             .agg(F.sum("t").cast("long").alias("txns"), F.sum("f").cast("long").alias("failed"),
                  F.sum("a").cast(MONEY_SUM).alias("amount"))
-            .transform(lambda d: sorted_result(d, "month", "segment")))
+            .transform(lambda d: sorted_few_groups(d, "month", "segment")))
