@@ -30,6 +30,26 @@ def parse_ts(value) -> _dt.datetime:
     return _dt.datetime.fromisoformat(str(value).replace("T", " ").replace("Z", ""))
 
 
+def sql_ts(value) -> str:
+    """A SQL timestamp literal for a clock value, read in the session time zone (UTC)."""
+    return f"TIMESTAMP '{parse_ts(value).isoformat(sep=' ')}'"
+
+
+def sql_date(value: _dt.date) -> str:
+    """A SQL date literal."""
+    return f"DATE '{value.isoformat()}'"
+
+
+def sql_double(value: float) -> str:
+    """A SQL double literal (a bare decimal number would be typed DECIMAL)."""
+    return f"{float(value)!r}D"
+
+
+def valid_status_sql(col: str = "status") -> str:
+    """SQL form of :func:`valid_status`."""
+    return f"{col} IN ({', '.join(repr(s) for s in VALID_STATUSES)}) AND {col} IS NOT NULL"
+
+
 def valid_status(col: str = "status") -> Column:
     """True for the two statuses a stored event may carry (exact match, case and spaces count)."""
     return F.col(col).isin(*VALID_STATUSES) & F.col(col).isNotNull()

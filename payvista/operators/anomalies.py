@@ -21,7 +21,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payvista.functions.columns import parse_ts, round_half_even, sorted_result
+from payvista.functions.columns import parse_ts, sorted_result, sql_double, sql_ts
 from payvista.operators.events import as_event_log
 from payvista.operators.rollups import DailyRecord
 
@@ -31,8 +31,8 @@ WATCHLIST_COLUMNS = ["merchant_id", "industry", "txns_15m", "failed_15m", "failu
 
 def _window_filter(events, start: _dt.datetime, end: _dt.datetime) -> DataFrame:
     """Conformed events with start < event_time <= end."""
-    df = as_event_log(events).between(start, end)
-    return df.filter((F.col("event_time") > F.lit(start)) & (F.col("event_time") <= F.lit(end)))
+    return as_event_log(events).between(start, end) \
+        .filter(f"event_time > {sql_ts(start)} AND event_time <= {sql_ts(end)}")
 
 
 def recent_failure_stats(events, as_of, window_seconds: int = 900,
@@ -42,10 +42,9 @@ def recent_failure_stats(events, as_of, window_seconds: int = 900,
     start = end - _dt.timedelta(seconds=window_seconds)
     return (_window_filter(events, start, end)
             .groupBy("merchant_id")
-            .agg(F.count(F.lit(1)).alias("txns_15m"),
-                 F.count_if(F.col("status") == "Failed").alias("failed_15m"))
-            .filter((F.col("txns_15m") >= min_txns) & (F.col("failed_15m") >= min_failed))
-            .withColumn("failure_rate_15m", F.col("failed_15m") / F.col("txns_15m")))
+            .agg(F.expr("count(1) AS txns_15m"), F.expr("count_if(status = 'Failed') AS failed_15m"))
+            .filter(f"txns_15m >= {int(min_txns)} AND failed_15m >= {int(min_failed)}")
+            .selectExpr("*", "failed_15m / txns_15m AS failure_rate_15m"))
 
 
 def failure_baseline(events, record: DailyRecord, as_of, days: int = 7,
@@ -88,33 +87,31 @@ def score(recent: DataFrame, baseline: DataFrame, merchants: DataFrame,
 
 def _test_statistic(j: DataFrame, min_baseline: int) -> DataFrame:
     """z statistic from columns txns_15m, failed_15m, m, g, decline_rate and industry."""
-    j = (j.withColumn("m", F.col("m").cast("double")).withColumn("g", F.col("g").cast("double"))
-         .withColumn("d", F.coalesce(F.col("decline_rate"), F.lit(0.0)))
-         .withColumn("n", F.col("txns_15m").cast("double"))
-         .withColumn("f", F.col("failed_15m").cast("double")))
-    observed = F.col("m") >= min_baseline
-    b = F.when(observed, F.col("g") / F.col("m")).otherwise(F.col("d"))
-    p = F.when(observed, (F.col("f") + F.col("g")) / (F.col("n") + F.col("m"))).otherwise(F.col("d"))
-    w = F.when(observed, 1.0 / F.col("n") + 1.0 / F.col("m")).otherwise(1.0 / F.col("n"))
-    return (j.withColumn("_b", b).withColumn("_p", p).withColumn("_w", w)
-            .select("merchant_id",
-                    F.coalesce(F.col("industry"), F.lit("")).alias("industry"),
-                    "txns_15m", "failed_15m",
-                    (F.col("f") / F.col("n")).alias("failure_rate_15m"),
-                    F.col("_b").alias("baseline_rate"),
-                    F.when(observed, F.lit("observed 7d")).otherwise(F.lit("configured prior")).alias("baseline_source"),
-                    ((F.col("f") / F.col("n") - F.col("_b"))
-                     / F.sqrt(F.greatest(F.col("_p") * (1 - F.col("_p")), F.lit(0.0001)) * F.col("_w"))).alias("z_score")))
+    j = j.selectExpr("merchant_id", "industry", "txns_15m", "failed_15m",
+                     "CAST(txns_15m AS DOUBLE) AS n", "CAST(failed_15m AS DOUBLE) AS f",
+                     "CAST(m AS DOUBLE) AS m", "CAST(g AS DOUBLE) AS g",
+                     "coalesce(decline_rate, 0.0D) AS d")
+    observed = f"m >= {int(min_baseline)}"
+    b = f"CASE WHEN {observed} THEN g / m ELSE d END"
+    p = f"CASE WHEN {observed} THEN (f + g) / (n + m) ELSE d END"
+    w = f"CASE WHEN {observed} THEN 1.0D / n + 1.0D / m ELSE 1.0D / n END"
+    return j.selectExpr(
+        "merchant_id",
+        "coalesce(industry, '') AS industry",
+        "txns_15m", "failed_15m",
+        "f / n AS failure_rate_15m",
+        f"{b} AS baseline_rate",
+        f"CASE WHEN {observed} THEN 'observed 7d' ELSE 'configured prior' END AS baseline_source",
+        f"(f / n - ({b})) / sqrt(greatest(({p}) * (1 - ({p})), 0.0001D) * ({w})) AS z_score")
 
 
 def apply_thresholds(scored: DataFrame, z_min: float = 3.5, lift: float = 0.05) -> DataFrame:
     """Round, then keep significant merchants whose rate is ``lift`` above baseline."""
-    rounded = (scored
-               .withColumn("failure_rate_15m", round_half_even("failure_rate_15m", 4))
-               .withColumn("baseline_rate", round_half_even("baseline_rate", 4))
-               .withColumn("z_score", round_half_even("z_score", 2)))
-    return rounded.filter((F.col("z_score") >= z_min)
-                          & (F.col("failure_rate_15m") >= F.col("baseline_rate") + F.lit(lift)))
+    places = {"failure_rate_15m": 4, "baseline_rate": 4, "z_score": 2}
+    rounded = scored.selectExpr(*[f"bround({c}, {places[c]}) AS {c}" if c in places else c
+                                  for c in scored.columns])
+    return rounded.filter(f"z_score >= {sql_double(z_min)} "
+                          f"AND failure_rate_15m >= baseline_rate + {sql_double(lift)}")
 
 
 def merchant_anomalies(events, record: DailyRecord, merchants: DataFrame, as_of,
@@ -132,24 +129,23 @@ def merchant_anomalies(events, record: DailyRecord, merchants: DataFrame, as_of,
     midnight = _dt.datetime.combine(today, _dt.time())
     cut = end - _dt.timedelta(seconds=window_seconds)
     start = min(midnight, cut)
-    t, failed = F.col("event_time"), F.col("status") == "Failed"
-    in_recent = (t > F.lit(cut)) & (t <= F.lit(end))
-    in_intraday = (t >= F.lit(midnight)) & (t <= F.lit(cut))
-    per = (as_event_log(events).between(start, end).filter(in_recent | in_intraday)
+    recent = f"event_time > {sql_ts(cut)} AND event_time <= {sql_ts(end)}"
+    intraday = f"event_time >= {sql_ts(midnight)} AND event_time <= {sql_ts(cut)}"
+    failed = "status = 'Failed'"
+    per = (as_event_log(events).between(start, end).filter(f"({recent}) OR ({intraday})")
            .groupBy("merchant_id")
-           .agg(F.count_if(in_recent).alias("txns_15m"), F.count_if(in_recent & failed).alias("failed_15m"),
-                F.count_if(in_intraday).alias("ni"), F.count_if(in_intraday & failed).alias("fi"))
-           .filter((F.col("txns_15m") >= min_txns) & (F.col("failed_15m") >= min_failed)))
+           .agg(F.expr(f"count_if({recent}) AS txns_15m"), F.expr(f"count_if({recent} AND {failed}) AS failed_15m"),
+                F.expr(f"count_if({intraday}) AS ni"), F.expr(f"count_if({intraday} AND {failed}) AS fi"))
+           .filter(f"txns_15m >= {int(min_txns)} AND failed_15m >= {int(min_failed)}"))
     completed = (record.partials(today - _dt.timedelta(days=days), today)
                  .groupBy("merchant_id")
-                 .agg(F.sum("txn_count").alias("m7"), F.sum("failed_count").alias("g7")))
+                 .agg(F.expr("sum(txn_count) AS m7"), F.expr("sum(failed_count) AS g7")))
     dim = merchants.select("merchant_id", "industry", "decline_rate")
     j = (per.join(completed, "merchant_id", "left").join(dim, "merchant_id", "left")
-         .select("merchant_id", "industry", "decline_rate", "txns_15m", "failed_15m",
-                 (F.col("ni") + F.coalesce(F.col("m7"), F.lit(0))).alias("m"),
-                 (F.col("fi") + F.coalesce(F.col("g7"), F.lit(0))).alias("g")))
+         .selectExpr("merchant_id", "industry", "decline_rate", "txns_15m", "failed_15m",
+                     "ni + coalesce(m7, 0) AS m", "fi + coalesce(g7, 0) AS g"))
     listed = apply_thresholds(_test_statistic(j, min_baseline), z_min, lift)
-    return sorted_result(listed.select(*WATCHLIST_COLUMNS), F.col("z_score").desc(), F.col("merchant_id"))
+    return sorted_result(listed, F.desc("z_score"), "merchant_id")
 
 
 def anomaly_watchlist(anomalies: DataFrame, k: int = 50) -> DataFrame:

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payvista.functions.columns import valid_status
+from payvista.functions.columns import valid_status, valid_status_sql
 from payvista.schemas import EVENT_COLUMNS, EVENTS
 
 
@@ -26,14 +26,14 @@ class Conformed(NamedTuple):
 
 def conformed_columns(df: DataFrame) -> DataFrame:
     """Project an already validated frame onto the stored event columns."""
-    return df.select(
-        F.col("transaction_id").cast("string").alias("transaction_id"),
-        F.col("merchant_id").cast("string").alias("merchant_id"),
-        F.date_trunc("second", F.col("event_time")).alias("event_time"),
-        F.col("amount").cast(EVENTS["amount"].dataType).alias("amount"),
-        F.col("payment_method").cast("string").alias("payment_method"),
-        F.col("status").cast("string").alias("status"),
-        F.coalesce(F.col("failure_reason").cast("string"), F.lit("")).alias("failure_reason"),
+    return df.selectExpr(
+        "CAST(transaction_id AS STRING) AS transaction_id",
+        "CAST(merchant_id AS STRING) AS merchant_id",
+        "date_trunc('second', event_time) AS event_time",
+        f"CAST(amount AS {EVENTS['amount'].dataType.simpleString()}) AS amount",
+        "CAST(payment_method AS STRING) AS payment_method",
+        "CAST(status AS STRING) AS status",
+        "coalesce(CAST(failure_reason AS STRING), '') AS failure_reason",
     )
 
 
@@ -45,7 +45,7 @@ def rejection_reason() -> F.Column:
 
 def valid_events(raw: DataFrame) -> DataFrame:
     """Valid rows of a raw event frame, conformed; repeats are kept."""
-    return conformed_columns(raw.filter(valid_status("status")))
+    return conformed_columns(raw.filter(valid_status_sql("status")))
 
 
 def conform_events(raw: DataFrame) -> Conformed:

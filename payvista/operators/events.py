@@ -13,9 +13,8 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from payvista.functions.columns import month_bounds
+from payvista.functions.columns import month_bounds, sql_ts
 from payvista.operators.conform import valid_events
 from payvista.schemas import EVENT_COLUMNS
 
@@ -44,14 +43,14 @@ class EventLog:
 
     def between(self, start: _dt.datetime | None, end: _dt.datetime | None) -> DataFrame:
         """Conformed events in a superset of ``start <= event_time <= end`` (exact bounds are the caller's)."""
-        df, t = self.df, F.col("event_time")
+        conds = []
         if start is not None:
-            df = df.filter(t >= F.lit(start))
+            conds.append(f"event_time >= {sql_ts(start)}")
         if end is not None:
-            df = df.filter(t < F.lit(end + _dt.timedelta(seconds=1)))
-        if not self.raw and "month" in df.columns and start is not None and end is not None:
-            df = df.filter(F.col("month").isin(month_bounds(start, end)))
-        return self.conform(df)
+            conds.append(f"event_time < {sql_ts(end + _dt.timedelta(seconds=1))}")
+        if not self.raw and "month" in self.df.columns and start is not None and end is not None:
+            conds.append(f"month IN ({', '.join(str(m) for m in month_bounds(start, end))})")
+        return self.conform(self.df.filter(" AND ".join(conds)) if conds else self.df)
 
 
 def as_event_log(events) -> EventLog:

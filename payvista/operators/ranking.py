@@ -21,6 +21,18 @@ from pyspark.sql import functions as F
 from payvista.session import checkpoint_root
 
 
+def _sort_columns(order: list) -> list[Column]:
+    """Sort keys as Columns; an item is a Column or SQL text such as ``"recency_days DESC"``."""
+    out = []
+    for item in order:
+        if isinstance(item, Column):
+            out.append(item)
+        else:
+            name, *direction = item.split()
+            out.append(F.desc(name) if direction and direction[0].upper() == "DESC" else F.asc(name))
+    return out
+
+
 def _partition_count(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions
@@ -37,6 +49,7 @@ def global_position(df: DataFrame, order: list[Column], weight: str | None = Non
     the running sum of that column up to and including the row is added too.
     ``_total`` carries the number of rows of the whole frame.
     """
+    order = _sort_columns(order)
     checkpoint_root(df.sparkSession)
     n = _partition_count(df, partitions)
     ranged = (df.repartitionByRange(n, *order)
@@ -74,7 +87,7 @@ def running_total(df: DataFrame, order: list[Column], weight: str, out_col: str,
     ``rows`` works as in :func:`global_ntile`.
     """
     if fits_one_task(rows):
-        w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        w = Window.orderBy(*_sort_columns(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return df.withColumn(out_col, F.sum(weight).over(w).cast("long"))
     return global_position(df, order, weight=weight, partitions=partitions, running_col=out_col) \
         .drop("_pos", "_total")
@@ -106,9 +119,13 @@ def global_ntile(df: DataFrame, order: list[Column], buckets: int, out_col: str,
     ``rows`` is an upper bound of the frame's row count when the caller knows
     one cheaply (for example from the dimension it was built from). Under the
     single-task limit Spark's own window runs in one task; otherwise, or when
-    the size is unknown, the distributed ranking is used.
+    the size is unknown, the distributed ranking is used. Sort keys are Columns
+    or SQL text such as ``"recency_days DESC"``.
     """
     if fits_one_task(rows):
+        if all(isinstance(item, str) for item in order):
+            return df.selectExpr("*", f"CAST(ntile({int(buckets)}) OVER (ORDER BY {', '.join(order)}) AS BIGINT) "
+                                      f"AS {out_col}")
         return df.withColumn(out_col, F.ntile(buckets).over(Window.orderBy(*order)).cast("long"))
     pos = global_position(df, order, partitions=partitions, position_col="_pos")
     return (pos.withColumn(out_col, ntile_of_position(F.col("_pos"), F.col("_total"), buckets))

@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payvista.schemas import DAILY_COLUMNS, MONEY_SUM
+from payvista.functions.columns import sql_date, sql_ts
+from payvista.schemas import MONEY_SUM
 
 # HLL precision of the distinct-merchant state: 2^12 registers, about 1.6% standard error.
 HLL_LG_K = 12
@@ -37,34 +38,30 @@ def minute_rollup(events: DataFrame) -> DataFrame:
                  F.hll_sketch_agg(F.col("merchant_id").cast("string"), HLL_LG_K).alias("active_merchants")))
 
 
+# The daily shape of one payment: a count of 1, 1 if failed, the amount if it succeeded.
+_PAYMENT_PARTIAL = [
+    "CAST(1 AS BIGINT) AS txn_count",
+    "CAST(status = 'Failed' AS BIGINT) AS failed_count",
+    f"CAST(CASE WHEN status = 'Success' THEN amount ELSE 0 END AS {MONEY_SUM.simpleString()}) AS success_amount",
+]
+
+
 def event_daily_partials(events: DataFrame) -> DataFrame:
     """One daily-shaped partial row per conformed event (not yet aggregated)."""
-    return events.select(
-        F.to_date("event_time").alias("day"),
-        "merchant_id",
-        F.lit(1).cast("long").alias("txn_count"),
-        (F.col("status") == "Failed").cast("long").alias("failed_count"),
-        F.when(F.col("status") == "Success", F.col("amount")).otherwise(F.lit(0)).cast(MONEY_SUM)
-        .alias("success_amount"))
+    return events.selectExpr("to_date(event_time) AS day", "merchant_id", *_PAYMENT_PARTIAL)
 
 
 def history_daily_partials(history: DataFrame) -> DataFrame:
     """One daily-shaped partial row per history transaction (not yet aggregated)."""
-    return history.select(
-        F.col("transaction_date").alias("day"),
-        "merchant_id",
-        F.lit(1).cast("long").alias("txn_count"),
-        (F.col("status") == "Failed").cast("long").alias("failed_count"),
-        F.when(F.col("status") == "Success", F.col("amount")).otherwise(F.lit(0)).cast(MONEY_SUM)
-        .alias("success_amount"))
+    return history.selectExpr("transaction_date AS day", "merchant_id", *_PAYMENT_PARTIAL)
 
 
 def merge_daily_partials(partials: DataFrame) -> DataFrame:
     """One row per (day, merchant_id) with the sums of all its partial rows."""
     return (partials.groupBy("day", "merchant_id")
-            .agg(F.sum("txn_count").cast("long").alias("txn_count"),
-                 F.sum("failed_count").cast("long").alias("failed_count"),
-                 _money_sum("success_amount").alias("success_amount")))
+            .agg(F.expr("CAST(sum(txn_count) AS BIGINT) AS txn_count"),
+                 F.expr("CAST(sum(failed_count) AS BIGINT) AS failed_count"),
+                 F.expr(f"CAST(coalesce(sum(success_amount), 0) AS {MONEY_SUM.simpleString()}) AS success_amount")))
 
 
 def daily_rollup(events: DataFrame) -> DataFrame:
@@ -82,7 +79,8 @@ def daily_partials(stored: DataFrame | None = None, history: DataFrame | None =
     """The daily record as a union of partial rows from any of its three sources."""
     parts = []
     if stored is not None:
-        parts.append(stored.select(*DAILY_COLUMNS).withColumn("success_amount", F.col("success_amount").cast(MONEY_SUM)))
+        parts.append(stored.selectExpr("day", "merchant_id", "txn_count", "failed_count",
+                                       f"CAST(success_amount AS {MONEY_SUM.simpleString()}) AS success_amount"))
     if history is not None:
         parts.append(history_daily_partials(history))
     if events is not None:
@@ -144,28 +142,32 @@ class DailyRecord:
         start, end = _d(start), _d(end)
         stored, history, events = self.stored, self.history, self.events
         if stored is not None:
+            conds = []
             if start is not None:
-                stored = stored.filter(F.col("day") >= F.lit(start))
-                if "month" in stored.columns:
-                    stored = stored.filter(F.col("month") >= F.lit(start.year * 100 + start.month))
+                conds.append(f"day >= {sql_date(start)}")
             if end is not None:
-                stored = stored.filter(F.col("day") < F.lit(end))
-                if "month" in stored.columns:
-                    stored = stored.filter(F.col("month") <= F.lit(end.year * 100 + end.month))
+                conds.append(f"day < {sql_date(end)}")
+            if "month" in stored.columns:
+                if start is not None:
+                    conds.append(f"month >= {start.year * 100 + start.month}")
+                if end is not None:
+                    conds.append(f"month <= {end.year * 100 + end.month}")
+            if conds:
+                stored = stored.filter(" AND ".join(conds))
         if history is not None:
-            if start is not None:
-                history = history.filter(F.col("transaction_date") >= F.lit(start))
-            if end is not None:
-                history = history.filter(F.col("transaction_date") < F.lit(end))
+            conds = ([f"transaction_date >= {sql_date(start)}"] if start is not None else []) + \
+                    ([f"transaction_date < {sql_date(end)}"] if end is not None else [])
+            if conds:
+                history = history.filter(" AND ".join(conds))
         if events is not None:
             from payvista.operators.events import as_event_log
             lo = _dt.datetime.combine(start, _dt.time()) if start is not None else None
             hi = _dt.datetime.combine(end, _dt.time()) if end is not None else None
             events = as_event_log(events).between(lo, hi)
-            if lo is not None:
-                events = events.filter(F.col("event_time") >= F.lit(lo))
-            if hi is not None:
-                events = events.filter(F.col("event_time") < F.lit(hi))
+            conds = ([f"event_time >= {sql_ts(lo)}"] if lo is not None else []) + \
+                    ([f"event_time < {sql_ts(hi)}"] if hi is not None else [])
+            if conds:
+                events = events.filter(" AND ".join(conds))
         return daily_partials(stored, history, events)
 
     def merged(self, start=None, end=None) -> DataFrame:

@@ -35,17 +35,18 @@ def rfm_metrics(merchants: DataFrame, record: DailyRecord, snapshot=None) -> Dat
         snap = partials.agg(F.date_add(F.max("day"), 1)).scalar()
     else:
         snap = F.lit(snapshot).cast("date")
+    money = MONEY_SUM.simpleString()
     lifetime = (merged.groupBy("merchant_id")
-                .agg(F.max(F.when(F.col("txn_count") > F.col("failed_count"), F.col("day"))).alias("last_success_day"),
-                     (F.sum("txn_count") - F.sum("failed_count")).cast("long").alias("frequency"),
-                     F.sum("success_amount").cast(MONEY_SUM).alias("monetary")))
+                .agg(F.expr("max(CASE WHEN txn_count > failed_count THEN day END) AS last_success_day"),
+                     F.expr("CAST(sum(txn_count) - sum(failed_count) AS BIGINT) AS frequency"),
+                     F.expr(f"CAST(sum(success_amount) AS {money}) AS monetary")))
     return (merchants.select("merchant_id", "industry", "signup_date")
             .join(lifetime, "merchant_id", "left")
             .select("merchant_id", "industry", "last_success_day",
-                    F.datediff(snap, F.coalesce(F.col("last_success_day"), F.col("signup_date")))
+                    F.datediff(snap, F.expr("coalesce(last_success_day, signup_date)"))
                     .cast("long").alias("recency_days"),
-                    F.coalesce(F.col("frequency"), F.lit(0)).cast("long").alias("frequency"),
-                    F.coalesce(F.col("monetary"), F.lit(0)).cast(MONEY_SUM).alias("monetary")))
+                    F.expr("CAST(coalesce(frequency, 0) AS BIGINT) AS frequency"),
+                    F.expr(f"CAST(coalesce(monetary, 0) AS {money}) AS monetary")))
 
 
 def rfm_scores(metrics: DataFrame, partitions: int | None = None, rows: int | None = None) -> DataFrame:
@@ -54,32 +55,34 @@ def rfm_scores(metrics: DataFrame, partitions: int | None = None, rows: int | No
     ``rows`` bounds the number of merchants when known (the dimension's row
     count); see :func:`payvista.operators.ranking.global_ntile`.
     """
-    mid = F.col("merchant_id")
-    scored = global_ntile(metrics, [F.col("recency_days").desc(), F.col("frequency"), F.col("monetary"), mid],
+    scored = global_ntile(metrics, ["recency_days DESC", "frequency", "monetary", "merchant_id"],
                           5, "R_score", partitions, rows)
-    scored = global_ntile(scored, [F.col("frequency"), F.col("monetary"), mid], 5, "F_score", partitions, rows)
-    scored = global_ntile(scored, [F.col("monetary"), F.col("frequency"), mid], 5, "M_score", partitions, rows)
+    scored = global_ntile(scored, ["frequency", "monetary", "merchant_id"], 5, "F_score", partitions, rows)
+    scored = global_ntile(scored, ["monetary", "frequency", "merchant_id"], 5, "M_score", partitions, rows)
     return scored.select("merchant_id", "industry", "recency_days", "frequency", "monetary",
                          "R_score", "F_score", "M_score")
 
 
+# First matching segment rule over R_score and FM_score, as a SQL CASE expression.
+SEGMENT_RULE = """CASE
+    WHEN R_score >= 4 AND FM_score >= 4 THEN 'Champions'
+    WHEN R_score >= 3 AND FM_score >= 3.5 THEN 'Loyal'
+    WHEN R_score >= 4 AND FM_score <= 2.5 THEN 'New'
+    WHEN R_score <= 2 AND FM_score >= 3.5 THEN 'At Risk'
+    WHEN R_score <= 2 AND FM_score <= 2.5 THEN 'Dormant'
+    ELSE 'Needs Attention' END"""
+
+
 def segment_rule() -> F.Column:
     """First matching segment rule over R_score and FM_score."""
-    r, fm = F.col("R_score"), F.col("FM_score")
-    return (F.when((r >= 4) & (fm >= 4), "Champions")
-            .when((r >= 3) & (fm >= 3.5), "Loyal")
-            .when((r >= 4) & (fm <= 2.5), "New")
-            .when((r <= 2) & (fm >= 3.5), "At Risk")
-            .when((r <= 2) & (fm <= 2.5), "Dormant")
-            .otherwise("Needs Attention"))
+    return F.expr(SEGMENT_RULE)
 
 
 def merchant_segments(scores: DataFrame) -> DataFrame:
     """One of six value segments per merchant from its three scores."""
-    return (scores.withColumn("FM_score", ((F.col("F_score") + F.col("M_score")) / 2).cast("double"))
-            .withColumn("segment", segment_rule())
-            .select("merchant_id", "industry", "recency_days", "frequency", "monetary",
-                    "R_score", "F_score", "M_score", "FM_score", "segment"))
+    return (scores.selectExpr("*", "CAST((F_score + M_score) / 2 AS DOUBLE) AS FM_score")
+            .selectExpr("merchant_id", "industry", "recency_days", "frequency", "monetary",
+                        "R_score", "F_score", "M_score", "FM_score", f"{SEGMENT_RULE} AS segment"))
 
 
 def segments_from_record(merchants: DataFrame, record: DailyRecord, partitions: int | None = None) -> DataFrame:
@@ -93,8 +96,8 @@ def segments_from_record(merchants: DataFrame, record: DailyRecord, partitions:
 
 def segment_sizes(segments: DataFrame) -> DataFrame:
     """Merchants per segment, largest first."""
-    return (segments.groupBy("segment").agg(F.count(F.lit(1)).alias("merchants"))
-            .transform(lambda d: sorted_few_groups(d, F.col("merchants").desc(), F.col("segment"))))
+    return (segments.groupBy("segment").agg(F.expr("count(1) AS merchants"))
+            .transform(lambda d: sorted_few_groups(d, F.desc("merchants"), "segment")))
 
 
 def rollup_with_segments(record: DailyRecord, segments: DataFrame) -> DataFrame:

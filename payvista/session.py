@@ -13,7 +13,9 @@ def builder(app: str = "payvista", master: str | None = None) -> SparkSession.Bu
 
     Times are UTC, AQE coalesces small shuffle partitions to its advisory size
     (not to the most tasks) and splits skewed ones, and the Spark UI stays off
-    for batch use.
+    for batch use. Python call-site capture for error messages is off: it costs
+    several JVM round trips per column function, which dominates the time to
+    build a dashboard query on the driver.
     """
     b = (SparkSession.builder.appName(app)
          .config("spark.sql.session.timeZone", "UTC")
@@ -22,6 +24,7 @@ def builder(app: str = "payvista", master: str | None = None) -> SparkSession.Bu
          .config("spark.sql.adaptive.skewJoin.enabled", "true")
          .config("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
          .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
          .config("spark.ui.enabled", "false")
          .config("spark.ui.showConsoleProgress", "false"))
     if master:
