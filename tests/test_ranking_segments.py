@@ -79,3 +79,16 @@ def test_both_paths_agree(spark, rows):
         "merchant_id", F.ntile(5).over(Window.orderBy(*order)).alias("q"),
         F.sum("w").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)).alias("cum")).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("rows", [None, 10])
+def test_sql_text_sort_keys(spark, rows):
+    """Sort keys given as SQL text rank exactly like the same keys given as Columns."""
+    rnd = random.Random(23)
+    data = [(f"M{i:03d}", rnd.randint(0, 3), rnd.randint(0, 2)) for i in range(29)]
+    df = spark.createDataFrame(data, "merchant_id string, f long, m long")
+    text = ["f DESC", "m", "merchant_id"]
+    cols = [F.col("f").desc(), F.col("m"), F.col("merchant_id")]
+    got = {r.merchant_id: r.q for r in global_ntile(df, text, 5, "q", partitions=3, rows=rows).collect()}
+    want = {r.merchant_id: r.q for r in df.withColumn("q", F.ntile(5).over(Window.orderBy(*cols))).collect()}
+    assert got == want
