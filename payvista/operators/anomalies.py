@@ -140,7 +140,7 @@ def merchant_anomalies(events, record: DailyRecord, merchants: DataFrame, as_of,
     completed = (record.partials(today - _dt.timedelta(days=days), today)
                  .groupBy("merchant_id")
                  .agg(F.expr("sum(txn_count) AS m7"), F.expr("sum(failed_count) AS g7")))
-    dim = merchants.select("merchant_id", "industry", "decline_rate")
+    dim = merchants.selectExpr("merchant_id", "industry", "decline_rate")
     j = (per.join(completed, "merchant_id", "left").join(dim, "merchant_id", "left")
          .selectExpr("merchant_id", "industry", "decline_rate", "txns_15m", "failed_15m",
                      "ni + coalesce(m7, 0) AS m", "fi + coalesce(g7, 0) AS g"))

@@ -35,7 +35,7 @@ class EventLog:
         return cls(table, False)
 
     def conform(self, df: DataFrame) -> DataFrame:
-        return valid_events(df) if self.raw else df.select(*EVENT_COLUMNS)
+        return valid_events(df) if self.raw else df.selectExpr(*EVENT_COLUMNS)
 
     def all(self) -> DataFrame:
         """Every conformed event."""

@@ -40,7 +40,7 @@ def rfm_metrics(merchants: DataFrame, record: DailyRecord, snapshot=None) -> Dat
                 .agg(F.expr("max(CASE WHEN txn_count > failed_count THEN day END) AS last_success_day"),
                      F.expr("CAST(sum(txn_count) - sum(failed_count) AS BIGINT) AS frequency"),
                      F.expr(f"CAST(sum(success_amount) AS {money}) AS monetary")))
-    return (merchants.select("merchant_id", "industry", "signup_date")
+    return (merchants.selectExpr("merchant_id", "industry", "signup_date")
             .join(lifetime, "merchant_id", "left")
             .select("merchant_id", "industry", "last_success_day",
                     F.datediff(snap, F.expr("coalesce(last_success_day, signup_date)"))
