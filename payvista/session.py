@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,7 +41,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting points at shared storage and is read as is. Only
-    when it is unset (a local session, a test) is a fresh local folder chosen.
+    when it is unset is a fresh folder chosen, on Hadoop's default file system
+    (a path without a scheme), which all executors share.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,7 +50,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not conf:
-        conf = tempfile.mkdtemp(prefix="payvista-ckpt-")
+        conf = f"/tmp/payvista-scratch/{uuid.uuid4().hex}"
     sc.setCheckpointDir(conf)
     return (sc.getCheckpointDir() or conf).rstrip("/")
 
