@@ -32,7 +32,8 @@ _SYMBOLS = "#*$%&|<>"
 _CLASS = np.array([4 if b == 10 else 3 if chr(b) in _SPACES else 7 if b > 127 else 0 if chr(b).islower()
                    else 1 if chr(b).isupper() else 2 if chr(b).isdigit() else 5 if chr(b) in ".,;:?'\"-()" else 6
                    for b in range(256)], dtype=np.uint8)
-LETTER_LIMIT, WORD_LIMIT = 0.25, 0.45
+LETTER_LIMIT = 0.25
+WORD_LIMIT = "0.18 + 0.8 / sqrt(n_words)"  # few words scatter more
 _COLUMNS = ("doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
             "n_repeat_words long, classes array<long>, common array<long>")
 
@@ -102,7 +103,7 @@ def quality(docs: DataFrame) -> DataFrame:
             .withColumn("letter_distance", js_distance("classes", "all_classes"))
             .withColumn("word_distance", js_distance("common", "all_common"))
             .withColumn("kept", ~F.col("base_failed") & (F.col("letter_distance") <= LETTER_LIMIT)
-                        & (F.col("word_distance") <= WORD_LIMIT))
+                        & (F.col("word_distance") <= F.expr(WORD_LIMIT)))
             .drop("lang", "classes", "common", "all_classes", "all_common"))
 
 
