@@ -9,7 +9,8 @@ import numpy as np
 from tokenizers import Tokenizer
 
 END_OF_TEXT = 2
-_MOST_WORDS = 600_000
+_MOST_WORDS = 1_200_000
+_MARK = b"\x01"  # a character that is one token by itself
 
 
 def tokenizer_path(name: str) -> str:
@@ -28,16 +29,29 @@ class WordTokens:
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[bytes, bytes] = {}
+        (self._mark,) = self._encode([_MARK])[0]
+
+    def _encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        found = self._tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+        return [np.array(f.ids, "<u2") for f in found]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode many words in one text, with a mark between them: a call for each would take twice as long."""
+        for at in range(0, len(words), 500):
+            part = words[at:at + 500]
+            (ids,) = self._encode([b" \x01 ".join(part)])
+            ends = np.flatnonzero(ids == self._mark).tolist()
+            for word, start, end in zip(part, [0, *(e + 1 for e in ends)], [*ends, len(ids)], strict=True):
+                self._known[word] = ids[start:end].tobytes()
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
         split = [(text or "").encode().lower().split() for text in texts]
         if len(self._known) > _MOST_WORDS:
             self._known = {}
-        missing = list(set().union(*split) - self._known.keys())
-        for at in range(0, len(missing), 10_000):
-            part = missing[at:at + 10_000]
-            found = self._tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self._known.update((w, np.array(f.ids, "<u2").tobytes()) for w, f in zip(part, found))
+        missing = set().union(*split) - self._known.keys()
+        marked = [w for w in missing if _MARK in w]
+        self._known.update(zip(marked, (ids.tobytes() for ids in self._encode(marked))))
+        self._learn(list(missing.difference(marked)))
         return [b"".join(map(self._known.__getitem__, ws)) for ws in split]
 
 
