@@ -7,9 +7,11 @@ another one chosen by a fixed hash (optimal densification). Runs of four values
 are the keys of 32 buckets: of two sets with similarity 0.8, one pair in 20
 million shares none. In every bucket one member is the centre, and only the pairs of
 a member with the centre are compared, on their full sets. A bucket whose other
-members then lie in several components gets four times as many centres in the
-next turn, until everything in it is linked or compared. Members of one component
-are never paired again, so a large group of copies costs a star of pairs, not all.
+members then lie in several components gets up to four other centres, chosen by a
+hash that differs between buckets. Members of one component are never paired
+again. The pairs therefore grow with the documents, not with the square of a
+group's size. Two similar texts share 13 buckets on average; their
+link is missed only if neither is a centre in any of them and no third text joins them.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from payvista.llm.staging import small, staged, texts
 from payvista.llm.words import mix, shingles, words
 
 BINS, ROWS = 128, 4
+TURNS = (1, 4)  # centres of a bucket in each turn
 _EDGES = (np.arange(BINS, dtype=np.uint64) << np.uint64(57))
 # Where an empty bin looks for a value: attempt by bin.
 _PROBES = (mix(np.arange(1, 64 * BINS + 1, dtype=np.uint64)) % np.uint64(BINS)).astype(np.int64).reshape(64, BINS)
@@ -120,10 +123,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     ids = staged(buckets.selectExpr("member AS doc_id").distinct(), "candidates")
     sets = staged(docs.join(small(ids), "doc_id", "left_semi")
                   .mapInArrow(_sets(shingle_words), "doc_id long, shingles binary"), "sets")
-    links, groups, slots = None, None, 1
-    while True:
-        centres = staged(buckets.groupBy("key", F.expr(f"pmod(xxhash64(member), {slots})").alias("slot"))
-                         .agg(F.min(F.struct("member", "component")).alias("centre"))
+    links, groups = None, None
+    for centres_of_bucket in TURNS:
+        first = F.min(F.struct("member", "component")) if centres_of_bucket == 1 else \
+            F.min_by(F.struct("member", "component"), F.xxhash64("key", "member"))
+        centres = staged(buckets.groupBy("key", F.expr(f"pmod(xxhash64(member), {centres_of_bucket})").alias("slot"))
+                         .agg(first.alias("centre"))
                          .selectExpr("key", "centre.member AS b", "centre.component AS own"), "centres")
         pairs = staged(buckets.join(centres, "key").where("component <> own")
                        .selectExpr("greatest(member, b) AS a", "least(member, b) AS b").distinct(), "pairs")
@@ -135,11 +140,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             groups = staged(components(links), "components")
             rest = rest.drop("component").join(groups, F.col("member") == F.col("node"), "left") \
                 .selectExpr("key", "member", "coalesce(component, member) AS component")
-        # what is left of a bucket is done when it lies in one component: the centres were compared with all
         open_keys = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
             .where("low < high").select("key")
         buckets = staged(rest.join(open_keys, "key"), "members")
-        slots *= 4
         if buckets.isEmpty():
             break
     out = signed.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left")
