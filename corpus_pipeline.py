@@ -3,7 +3,7 @@
 Every stage takes what the one before it kept and returns the columns of
 ``documents``; the last one returns the pieces of the packed sequences. A stage's
 result is written before the next one starts, so a run can be followed and
-resumed by its tables.
+resumed by its tables, and the scratch tables of the stage before can go.
 """
 
 from __future__ import annotations
@@ -15,34 +15,40 @@ from payvista.llm.decontamination import without_benchmark
 from payvista.llm.near_duplicates import near_duplicates
 from payvista.llm.packing import packed
 from payvista.llm.repeated_passages import without_repeats
-from payvista.llm.staging import small, staged, texts
+from payvista.llm.staging import release, small, staged, texts
 from payvista.llm.toxicity import toxicity, train_outside_test
+from payvista.session import scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the documents that the toxicity classifier doesn't reject."""
+    release(spark)
     model = train_outside_test(docs, texts(spark, root, "labels"))
     return toxicity(docs, model).where("predicted = 0").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first document of each group of near-identical ones."""
+    release(spark)
     dropped = staged(near_duplicates(docs).where("NOT kept").select("doc_id"), "duplicates")
     return docs.join(small(dropped), "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that an earlier text holds."""
+    release(spark)
     return without_repeats(docs)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the documents that hold no benchmark item."""
+    release(spark)
     return without_benchmark(docs, texts(spark, root, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pack the texts into training sequences, related ones together."""
+    release(spark)
     return packed(docs)
 
 
@@ -59,5 +65,7 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the documents under ``root``."""
     docs = texts(spark, root)
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, root), name.replace(" ", "-"))
+        path = scratch_path(spark, name.replace(" ", "-"))
+        stage(spark, docs, root).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payvista.session import scratch_path
@@ -11,6 +11,9 @@ from payvista.session import scratch_path
 BROADCAST_ROWS = 1_000_000
 
 
+_made: list[str] = []
+
+
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to shared storage and read it back.
 
@@ -19,14 +22,26 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, label)
     df.write.option("compression", "zstd").parquet(path)
+    _made.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release(spark: SparkSession) -> None:
+    """Delete the tables that :func:`staged` has made in this process so far.
+
+    Call it only when every result that was built on them has been written.
+    """
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    while _made:
+        path = path_of(_made.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a staged table of few narrow rows for broadcast; beyond ``limit`` it is joined by shuffle."""
     return F.broadcast(df) if df.count() <= limit else df
 
 
-def texts(spark, root: str, table: str = "documents") -> DataFrame:
+def texts(spark: SparkSession, root: str, table: str = "documents") -> DataFrame:
     """One of the text tables under ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
