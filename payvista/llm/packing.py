@@ -52,9 +52,7 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen = np.zeros(_IDS, np.int64)
     for batch in batches:
         for ids in batch.column(0):
-            here = np.zeros(_IDS, bool)
-            here[np.frombuffer(ids.as_buffer(), "<u2")] = True
-            seen += here
+            seen[np.unique(np.frombuffer(ids.as_buffer(), "<u2"))] += 1
     found = np.flatnonzero(seen)
     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[found])], ["token", "documents"])
 

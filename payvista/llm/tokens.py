@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -48,7 +49,7 @@ class WordTokens:
         split = [(text or "").encode().lower().split() for text in texts]
         if len(self._known) > _MOST_WORDS:
             self._known = {}
-        missing = set().union(*split) - self._known.keys()
+        missing = set(filterfalse(self._known.__contains__, chain.from_iterable(split)))
         marked = [w for w in missing if _MARK in w]
         self._known.update(zip(marked, (ids.tobytes() for ids in self._encode(marked))))
         self._learn(list(missing.difference(marked)))
