@@ -14,12 +14,9 @@ VALID_STATUSES = ("Success", "Failed")
 # Raw events and the minute rollup keep this many days; the daily rollup is kept forever.
 RETENTION_DAYS = 90
 
-# Segment names, in the order their rules are tried.
-SEGMENTS = ("Champions", "Loyal", "New", "At Risk", "Dormant", "Needs Attention")
-
-# Largest row count that a global order statistic (quintiles, running totals)
-# may sort inside one task; above it the distributed ranking is used.
-SINGLE_TASK_SORT_ROWS = 2_000_000
-
 # Target rows per written data file (about 50-100 MB of Parquet for events).
 ROWS_PER_FILE = 2_000_000
+
+# Months of transaction history that the backfill loads, and the day on which live events begin.
+BACKFILL_MONTHS = ("2024-08", "2026-07")
+LIVE_SINCE = "2026-08-01"

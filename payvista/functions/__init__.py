@@ -1,14 +1 @@
 """Column expressions shared by the operators (all JVM-side built-ins)."""
-
-from payvista.functions.columns import (
-    as_timestamp,
-    month_key,
-    month_start,
-    readable_size,
-    round_half_even,
-    trailing,
-    valid_status,
-)
-
-__all__ = ["as_timestamp", "month_key", "month_start", "readable_size", "round_half_even", "trailing",
-           "valid_status"]

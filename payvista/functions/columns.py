@@ -14,15 +14,6 @@ from pyspark.sql import functions as F
 from payvista.config import VALID_STATUSES
 
 
-def as_timestamp(value) -> Column:
-    """A literal UTC timestamp from text, a datetime, or a Column."""
-    if isinstance(value, Column):
-        return value
-    if isinstance(value, _dt.datetime):
-        value = value.strftime("%Y-%m-%d %H:%M:%S")
-    return F.to_timestamp(F.lit(str(value)))
-
-
 def parse_ts(value) -> _dt.datetime:
     """Parse a clock value given as text or datetime into a naive UTC datetime."""
     if isinstance(value, _dt.datetime):
@@ -35,6 +26,11 @@ def sql_ts(value) -> str:
     return f"TIMESTAMP '{parse_ts(value).isoformat(sep=' ')}'"
 
 
+def clock(value) -> Column:
+    """A clock value as a timestamp literal; unlike ``F.lit(datetime)`` it doesn't depend on the host's time zone."""
+    return F.expr(sql_ts(value))
+
+
 def sql_date(value: _dt.date) -> str:
     """A SQL date literal."""
     return f"DATE '{value.isoformat()}'"
@@ -61,23 +57,6 @@ def month_key(ts_col) -> Column:
     return (F.year(c) * 100 + F.month(c)).cast("int")
 
 
-def month_start(day_col) -> Column:
-    """First day of the calendar month of a date."""
-    c = F.col(day_col) if isinstance(day_col, str) else day_col
-    return F.trunc(c, "month")
-
-
-def trailing(col: str, as_of, span_seconds: int, upper_inclusive: bool = True) -> Column:
-    """``as_of - span < col <= as_of``: a trailing window ending at the clock."""
-    end = as_of_ts = parse_ts(as_of)
-    start = as_of_ts - _dt.timedelta(seconds=span_seconds)
-    c = F.col(col)
-    cond = c > F.lit(start)
-    if upper_inclusive:
-        cond = cond & (c <= F.lit(end))
-    return cond
-
-
 def month_bounds(start: _dt.datetime, end: _dt.datetime) -> list[int]:
     """All ``yyyymm`` keys touched by [start, end]; used to prune month partitions."""
     keys, y, m = [], start.year, start.month
@@ -87,12 +66,6 @@ def month_bounds(start: _dt.datetime, end: _dt.datetime) -> list[int]:
     return keys
 
 
-def round_half_even(col, places: int) -> Column:
-    """Round a double to ``places`` decimals with ties to even (banker's rounding)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.bround(c, places)
-
-
 # Units for human-readable byte sizes, powers of 1024.
 SIZE_UNITS = ("B", "KiB", "MiB", "GiB", "TiB")
 

@@ -21,7 +21,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payvista.functions.columns import parse_ts, sorted_result, sql_double, sql_ts
+from payvista.functions.columns import clock, parse_ts, sorted_result, sql_double, sql_ts
 from payvista.operators.events import as_event_log
 from payvista.operators.rollups import DailyRecord
 
@@ -63,7 +63,7 @@ def failure_baseline(events, record: DailyRecord, as_of, days: int = 7,
     completed = record.partials(today - _dt.timedelta(days=days), today) \
         .select("merchant_id", "txn_count", "failed_count")
     intraday = (as_event_log(events).between(midnight, cut)
-                .filter((F.col("event_time") >= F.lit(midnight)) & (F.col("event_time") <= F.lit(cut)))
+                .filter((F.col("event_time") >= clock(midnight)) & (F.col("event_time") <= clock(cut)))
                 .select("merchant_id", F.lit(1).cast("long").alias("txn_count"),
                         (F.col("status") == "Failed").cast("long").alias("failed_count")))
     return (completed.unionByName(intraday)

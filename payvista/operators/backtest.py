@@ -25,7 +25,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payvista.functions.columns import parse_ts
+from payvista.functions.columns import clock, parse_ts
 from payvista.operators.anomalies import WATCHLIST_COLUMNS, apply_thresholds
 from payvista.operators.events import as_event_log
 from payvista.operators.rollups import DailyRecord, merge_daily_partials
@@ -54,7 +54,7 @@ def _slots(events, grid: Grid, lookback_seconds: int) -> DataFrame:
     """Per (merchant, event date, slot): events and failures, for events up to the grid's end."""
     lo = grid.start - _dt.timedelta(seconds=lookback_seconds)
     df = as_event_log(events).between(lo, grid.end)
-    df = df.filter((F.col("event_time") > F.lit(lo)) & (F.col("event_time") <= F.lit(grid.end)))
+    df = df.filter((F.col("event_time") >= clock(lo)) & (F.col("event_time") <= clock(grid.end)))
     k = F.ceil((F.unix_seconds("event_time") - F.lit(grid.t0)) / F.lit(float(grid.step))).cast("long")
     return (df.groupBy("merchant_id", F.to_date("event_time").alias("d"), k.alias("k"))
             .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") == "Failed").alias("f")))

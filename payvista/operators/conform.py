@@ -60,14 +60,4 @@ def conform_events(raw: DataFrame) -> Conformed:
     return Conformed(valid, rejected)
 
 
-def require_valid_status(raw: DataFrame) -> DataFrame:
-    """Strict variant: the job fails on the first row whose status is not storable."""
-    return raw.withColumn(
-        "status",
-        F.when(valid_status("status"), F.col("status"))
-        .otherwise(F.raise_error(F.concat(F.lit("rejected event status: "),
-                                          F.coalesce(F.col("status"), F.lit("null"))))))
-
-
-__all__ = ["Conformed", "conform_events", "valid_events", "conformed_columns",
-           "require_valid_status", "EVENT_COLUMNS"]
+__all__ = ["Conformed", "conform_events", "valid_events", "conformed_columns", "EVENT_COLUMNS"]

@@ -81,14 +81,8 @@ def global_position(df: DataFrame, order: list[Column], weight: str | None = Non
 
 
 def running_total(df: DataFrame, order: list[Column], weight: str, out_col: str,
-                  partitions: int | None = None, rows: int | None = None) -> DataFrame:
-    """Running sum of ``weight`` in the total order ``order`` (including the row itself).
-
-    ``rows`` works as in :func:`global_ntile`.
-    """
-    if fits_one_task(rows):
-        w = Window.orderBy(*_sort_columns(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumn(out_col, F.sum(weight).over(w).cast("long"))
+                  partitions: int | None = None) -> DataFrame:
+    """Running sum of ``weight`` in the total order ``order`` (including the row itself)."""
     return global_position(df, order, weight=weight, partitions=partitions, running_col=out_col) \
         .drop("_pos", "_total")
 
@@ -106,27 +100,12 @@ def ntile_of_position(position: Column, total: Column, buckets: int) -> Column:
             .otherwise(r + F.floor((position - big - 1) / F.greatest(q, F.lit(1))) + 1)).cast("long")
 
 
-def fits_one_task(rows: int | None) -> bool:
-    """True when a known row count is small enough to sort inside one task."""
-    from payvista.config import SINGLE_TASK_SORT_ROWS
-    return rows is not None and rows <= SINGLE_TASK_SORT_ROWS
-
-
 def global_ntile(df: DataFrame, order: list[Column], buckets: int, out_col: str,
-                 partitions: int | None = None, rows: int | None = None) -> DataFrame:
-    """``ntile(buckets) OVER (ORDER BY order)`` over the whole frame.
-
-    ``rows`` is an upper bound of the frame's row count when the caller knows
-    one cheaply (for example from the dimension it was built from). Under the
-    single-task limit Spark's own window runs in one task; otherwise, or when
-    the size is unknown, the distributed ranking is used. Sort keys are Columns
-    or SQL text such as ``"recency_days DESC"``.
+                 partitions: int | None = None) -> DataFrame:
+    """``ntile(buckets) OVER (ORDER BY order)`` over the whole frame, without moving it into one task.
+
+    Sort keys are Columns or SQL text such as ``"recency_days DESC"``.
     """
-    if fits_one_task(rows):
-        if all(isinstance(item, str) for item in order):
-            return df.selectExpr("*", f"CAST(ntile({int(buckets)}) OVER (ORDER BY {', '.join(order)}) AS BIGINT) "
-                                      f"AS {out_col}")
-        return df.withColumn(out_col, F.ntile(buckets).over(Window.orderBy(*order)).cast("long"))
     pos = global_position(df, order, partitions=partitions, position_col="_pos")
     return (pos.withColumn(out_col, ntile_of_position(F.col("_pos"), F.col("_total"), buckets))
             .drop("_pos", "_total"))

@@ -49,16 +49,12 @@ def rfm_metrics(merchants: DataFrame, record: DailyRecord, snapshot=None) -> Dat
                     F.expr(f"CAST(coalesce(monetary, 0) AS {money}) AS monetary")))
 
 
-def rfm_scores(metrics: DataFrame, partitions: int | None = None, rows: int | None = None) -> DataFrame:
-    """R, F and M quintile scores (1-5, 5 best) over all merchants.
-
-    ``rows`` bounds the number of merchants when known (the dimension's row
-    count); see :func:`payvista.operators.ranking.global_ntile`.
-    """
+def rfm_scores(metrics: DataFrame, partitions: int | None = None) -> DataFrame:
+    """R, F and M quintile scores (1-5, 5 best) over all merchants."""
     scored = global_ntile(metrics, ["recency_days DESC", "frequency", "monetary", "merchant_id"],
-                          5, "R_score", partitions, rows)
-    scored = global_ntile(scored, ["frequency", "monetary", "merchant_id"], 5, "F_score", partitions, rows)
-    scored = global_ntile(scored, ["monetary", "frequency", "merchant_id"], 5, "M_score", partitions, rows)
+                          5, "R_score", partitions)
+    scored = global_ntile(scored, ["frequency", "monetary", "merchant_id"], 5, "F_score", partitions)
+    scored = global_ntile(scored, ["monetary", "frequency", "merchant_id"], 5, "M_score", partitions)
     return scored.select("merchant_id", "industry", "recency_days", "frequency", "monetary",
                          "R_score", "F_score", "M_score")
 
@@ -73,11 +69,6 @@ SEGMENT_RULE = """CASE
     ELSE 'Needs Attention' END"""
 
 
-def segment_rule() -> F.Column:
-    """First matching segment rule over R_score and FM_score."""
-    return F.expr(SEGMENT_RULE)
-
-
 def merchant_segments(scores: DataFrame) -> DataFrame:
     """One of six value segments per merchant from its three scores."""
     return (scores.selectExpr("*", "CAST((F_score + M_score) / 2 AS DOUBLE) AS FM_score")
@@ -86,12 +77,8 @@ def merchant_segments(scores: DataFrame) -> DataFrame:
 
 
 def segments_from_record(merchants: DataFrame, record: DailyRecord, partitions: int | None = None) -> DataFrame:
-    """Segments straight from the dimension and the daily record.
-
-    The dimension's row count (cheap: Parquet footers) bounds the ranking's size.
-    """
-    rows = merchants.count()
-    return merchant_segments(rfm_scores(rfm_metrics(merchants, record), partitions, rows))
+    """Segments straight from the dimension and the daily record."""
+    return merchant_segments(rfm_scores(rfm_metrics(merchants, record), partitions))
 
 
 def segment_sizes(segments: DataFrame) -> DataFrame:

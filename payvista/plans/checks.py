@@ -11,34 +11,20 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payvista.functions.columns import parse_ts, readable_size, sorted_result, valid_status
+from payvista.functions.columns import clock, parse_ts, readable_size, sorted_result, valid_status
 from payvista.operators.events import as_event_log
 
 
 # -- ingestion ---------------------------------------------------------------
 
-def ingestion_lag(events, as_of, max_lag_seconds: int = 30, lookback_seconds: int = 86400) -> DataFrame:
-    """Seconds from the newest stored event (at or before the clock) to the clock.
-
-    The newest event is first looked for in the ``lookback_seconds`` before the
-    clock, which prunes the scan to the last partitions and row groups; only
-    when that span is empty is the whole table searched, so the answer is
-    exact either way.
-    """
+def ingestion_lag(events, as_of, max_lag_seconds: int = 30) -> DataFrame:
+    """Seconds from the newest stored event (at or before the clock) to the clock."""
     end = parse_ts(as_of)
     log = as_event_log(events)
-
-    def newest_between(start):
-        df = log.between(start, end) if start is not None else \
-            log.conform(log.df.filter(F.col("event_time") < F.lit(end + _dt.timedelta(seconds=1))))
-        if start is not None:
-            df = df.filter(F.col("event_time") >= F.lit(start))
-        return df.filter(F.col("event_time") <= F.lit(end)).agg(F.max("event_time").alias("newest_event"))
-
-    newest = newest_between(end - _dt.timedelta(seconds=lookback_seconds))
-    if newest.first()[0] is None:
-        newest = newest_between(None)
-    lag = (F.unix_seconds(F.lit(end).cast("timestamp")) - F.unix_seconds(F.col("newest_event"))).cast("long")
+    # conformed times drop their fraction, so the raw filter reaches one second further
+    newest = (log.conform(log.df.filter(F.col("event_time") < clock(end + _dt.timedelta(seconds=1))))
+              .filter(F.col("event_time") <= clock(end)).agg(F.max("event_time").alias("newest_event")))
+    lag = (F.unix_seconds(clock(end)) - F.unix_seconds(F.col("newest_event"))).cast("long")
     return newest.select("newest_event", lag.alias("lag_seconds")) \
         .withColumn("passed", F.coalesce(F.col("lag_seconds") < max_lag_seconds, F.lit(False)))
 
@@ -48,7 +34,7 @@ def event_flow(events, as_of, span_seconds: int = 45) -> DataFrame:
     end = parse_ts(as_of)
     start = end - _dt.timedelta(seconds=span_seconds)
     n = (as_event_log(events).between(start, end)
-         .filter((F.col("event_time") > F.lit(start)) & (F.col("event_time") <= F.lit(end)))
+         .filter((F.col("event_time") > clock(start)) & (F.col("event_time") <= clock(end)))
          .agg(F.count(F.lit(1)).alias("events")))
     return n.select(F.col("events").cast("long"), (F.col("events") / F.lit(float(span_seconds))).alias("events_per_second"),
                     (F.col("events") > 0).alias("passed"))
@@ -110,8 +96,8 @@ def slow_queries(log: DataFrame, as_of, span_seconds: int = 3600, k: int = 10, t
     """The ``k`` slowest finished queries of the trailing span, with shortened text."""
     end = parse_ts(as_of)
     start = end - _dt.timedelta(seconds=span_seconds)
-    return (log.filter((F.col("type") == "QueryFinish") & (F.col("event_time") > F.lit(start))
-                       & (F.col("event_time") <= F.lit(end)))
+    return (log.filter((F.col("type") == "QueryFinish") & (F.col("event_time") > clock(start))
+                       & (F.col("event_time") <= clock(end)))
             .select("event_time", "query_id", F.substring("query", 1, text_chars).alias("query_text"),
                     "query_duration_ms", "read_rows", "read_bytes")
             .orderBy(F.col("query_duration_ms").desc(), F.col("event_time"), F.col("query_id"))

@@ -98,7 +98,7 @@ def rfm_metrics(spark: SparkSession, root: str) -> DataFrame:
 def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     merchants = i.merchants
-    return S.rfm_scores(S.rfm_metrics(merchants, i.record), rows=merchants.count())
+    return S.rfm_scores(S.rfm_metrics(merchants, i.record))
 
 
 def merchant_segments(spark: SparkSession, root: str) -> DataFrame:

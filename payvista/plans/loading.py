@@ -7,15 +7,14 @@ directory is used, so that a dry run never touches a live warehouse.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 from payvista.operators.conform import conform_events as _conform
 from payvista.plans import maintenance as M
-from payvista.schemas import DAILY_COLUMNS, HISTORY, MERCHANTS_EXPORT
+from payvista.config import BACKFILL_MONTHS, LIVE_SINCE
+from payvista.schemas import DAILY_COLUMNS, HISTORY
 from payvista.session import ensure_utc, scratch_path
 from payvista.sources.csv import read_csv, write_csv
 from payvista.sources.raw import RawInputs, table_path
@@ -58,49 +57,26 @@ def csv_roundtrip(spark: SparkSession, root: str, dest: str | None = None) -> Da
     return read_csv(spark, f"{dest}/history_txns", HISTORY)
 
 
-def read_merchants_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A merchant export written by :func:`csv_roundtrip`, with its declared schema."""
-    return read_csv(spark, path, MERCHANTS_EXPORT)
-
-
 def import_daily_rollup(daily: DataFrame, wh: Warehouse, batch_id: str = "seed") -> None:
     """Store existing daily rollup rows as they are (partial rows stay partial)."""
     write_batch(with_month(daily.select(*DAILY_COLUMNS), "daily_merchant_stats"), wh,
                 "daily_merchant_stats", batch_id, replace=True)
 
 
-def history_months(history: DataFrame) -> list[int]:
-    """Every month from the first to the last history date (one aggregate)."""
-    lo, hi = history.agg(F.min("transaction_date"), F.max("transaction_date")).first()
-    if lo is None:
-        return []
-    return M.month_list(lo.isoformat()[:7], hi.isoformat()[:7])
-
-
 def backfill_daily(spark: SparkSession, root: str, dest: str | None = None,
-                   months: list[int] | None = None) -> DataFrame:
-    """Import the old daily rollup, then backfill the history months; returns the rollup read back."""
+                   months: tuple[str, str] = BACKFILL_MONTHS) -> DataFrame:
+    """Import the old daily rollup, then backfill the history of ``months`` (first and last); returns the rollup."""
     wh = _warehouse(spark, dest, "backfill")
     raw = RawInputs(spark, root)
     import_daily_rollup(raw.daily_merchant_stats, wh)
-    history = raw.history_txns
-    return M.backfill_daily(history, wh, months or history_months(history))
-
+    return M.backfill_daily(raw.history_txns, wh, M.month_list(*months))
 
-def backfill_reconciliation(spark: SparkSession, root: str, dest: str | None = None,
-                            before: str | None = None) -> DataFrame:
-    """Backfill, then compare the rollup total before ``before`` with the source row count.
 
-    ``before`` defaults to the day after the last history date.
-    """
-    raw = RawInputs(spark, root)
-    history = raw.history_txns
-    months = history_months(history)
+def backfill_reconciliation(spark: SparkSession, root: str, dest: str | None = None, before: str = LIVE_SINCE,
+                            months: tuple[str, str] = BACKFILL_MONTHS) -> DataFrame:
+    """Backfill, then compare the rollup total before ``before`` with the source row count."""
     daily = backfill_daily(spark, root, dest, months)
-    if before is None:
-        last = history.agg(F.max("transaction_date")).first()[0]
-        before = (last + _dt.timedelta(days=1)).isoformat()
-    return M.backfill_reconciliation(history, daily, before, months)
+    return M.backfill_reconciliation(RawInputs(spark, root).history_txns, daily, before, M.month_list(*months))
 
 
 def bootstrap_warehouse(spark: SparkSession, root: str, dest: str) -> Warehouse:
@@ -109,8 +85,7 @@ def bootstrap_warehouse(spark: SparkSession, root: str, dest: str) -> Warehouse:
     raw = RawInputs(spark, root)
     M.load_merchants(table_path(root, "merchants"), wh)
     import_daily_rollup(raw.daily_merchant_stats, wh)
-    history = raw.history_txns
-    M.backfill_daily(history, wh, history_months(history))
+    M.backfill_daily(raw.history_txns, wh, M.month_list(*BACKFILL_MONTHS))
     return wh
 
 

@@ -8,19 +8,21 @@ a job that dies half way can simply be run again.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payvista.config import ROWS_PER_FILE
-from payvista.functions.columns import month_key, parse_ts
+from payvista.functions.columns import clock, month_key, parse_ts
 from payvista.operators.conform import conform_events
 from payvista.operators.rollups import (compact_minute_partials, daily_rollup, history_to_daily,
                                         merge_daily_partials, minute_rollup)
 from payvista.plans.inputs import parse_merchants
 from payvista.schemas import DAILY_COLUMNS, EVENT_COLUMNS, HISTORY, MERCHANTS_EXPORT
 from payvista.session import ensure_utc, scratch_path
-from payvista.sources.store import TABLE_SCHEMAS, Warehouse, replace_month, with_month, write_batch
+from payvista.sources.csv import read_csv
+from payvista.sources.store import SORT_COLUMNS, TABLE_SCHEMAS, Warehouse, replace_month, with_month, write_batch
 
 __all__ = ["ingest_batch", "append_events", "read_events", "load_merchants", "backfill_daily",
            "backfill_reconciliation", "rebuild_rollups", "compact_events", "compact_rollups",
@@ -36,8 +38,12 @@ def ingest_batch(raw: DataFrame, wh: Warehouse, batch_id: str, replace: bool = T
     Sinks, in order: quarantine (rejected rows with their reason), events,
     minute partials, daily partials. Each sink writes its own ``batch_id``
     partitions; with ``replace`` a retried batch overwrites them, so the four
-    tables end up exactly as after one clean run.
+    tables end up exactly as after one clean run. A batch that was completed
+    before is skipped: compaction may have folded it into other files since.
     """
+    if _marked(wh, "done", batch_id):
+        return
+    _mark(wh, "open", batch_id)
     owned = not raw.is_cached
     if owned:
         raw = raw.persist()
@@ -53,6 +59,7 @@ def ingest_batch(raw: DataFrame, wh: Warehouse, batch_id: str, replace: bool = T
                     "platform_minute_stats", batch_id, replace, rows)
         write_batch(with_month(daily_rollup(c.valid), "daily_merchant_stats"), wh,
                     "daily_merchant_stats", batch_id, replace, rows)
+        _mark(wh, "done", batch_id)
     finally:
         if owned:
             raw.unpersist()
@@ -99,9 +106,9 @@ def month_list(first: str, last: str) -> list[int]:
 
 
 def read_history(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """History transactions with the declared schema (Parquet or CSV with a header)."""
+    """History transactions with the declared schema (Parquet, or CSV as ``write_csv`` exports it)."""
     if fmt == "csv":
-        return spark.read.schema(HISTORY).option("header", True).csv(path)
+        return read_csv(spark, path, HISTORY)
     return spark.read.schema(HISTORY).parquet(path)
 
 
@@ -121,7 +128,7 @@ def backfill_daily(history: DataFrame, wh: Warehouse, months: list[int]) -> Data
         raise ValueError(f"{outside} history rows fall outside the months being backfilled")
     staging = scratch_path(spark, "backfill-staging")
     (with_month(history_to_daily(history), "daily_merchant_stats")
-     .repartition("month").write.partitionBy("month").parquet(staging))
+     .repartitionByRange("month", "merchant_id").write.partitionBy("month").parquet(staging))
     staged = spark.read.schema("day date, merchant_id string, txn_count bigint, failed_count bigint, "
                                "success_amount decimal(38,2), month int").parquet(staging)
     for m in months:
@@ -154,7 +161,7 @@ def rebuild_rollups(wh: Warehouse, months: list[int]) -> DataFrame:
     months = sorted(set(int(m) for m in months))
     events = wh.events().filter(F.col("month").isin(months))
     have = {r[0] for r in events.select("month").distinct().collect()}
-    backfilled = {r[0] for r in wh.daily().filter(F.col("month").isin(months) & (F.col("batch_id") == "backfill"))
+    backfilled = {r[0] for r in wh.daily().filter(F.col("month").isin(months) & F.col("batch_id").startswith("backfill"))
                   .select("month").distinct().collect()}
     bad = [m for m in months if m not in have or m in backfilled]
     if bad:
@@ -172,70 +179,85 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def _resumable_staging(spark: SparkSession, parent: str, prefix: str) -> str | None:
-    """A complete, not yet consumed staging copy left by an interrupted run, if any."""
-    fs, p, jvm = _fs(spark, parent)
-    if not fs.exists(p):
-        return None
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith(prefix) and st.isDirectory():
-            done = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            used = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_CONSUMED")
-            if fs.exists(done) and not fs.exists(used):
-                return st.getPath().toString()
-    return None
+def _marked(wh: Warehouse, state: str, batch_id: str) -> bool:
+    fs, p, _ = _fs(wh.spark, f"{wh.root}/_batches/{state}/{batch_id}")
+    return fs.exists(p)
 
 
-def _mark_consumed(spark: SparkSession, path: str) -> None:
-    fs, p, jvm = _fs(spark, path)
-    fs.create(jvm.org.apache.hadoop.fs.Path(p, "_CONSUMED"), True).close()
+def _mark(wh: Warehouse, state: str, batch_id: str) -> None:
+    """Note that a batch is ``open`` (its first write may begin) or ``done`` (all sinks are written)."""
+    fs, p, _ = _fs(wh.spark, f"{wh.root}/_batches/{state}/{batch_id}")
+    fs.create(p, True).close()
+
+
+def _finish_swaps(wh: Warehouse, table: str) -> None:
+    """Complete the compactions of a table that have a plan: drop what was folded, move the result in.
+
+    A plan names the folders that were read, so batches that arrived later stay.
+    """
+    fs, parent, jvm = _fs(wh.spark, f"{wh.root}/_staging/{table}")
+    Path = jvm.org.apache.hadoop.fs.Path
+    for found in fs.listStatus(parent) if fs.exists(parent) else []:
+        plan = Path(found.getPath(), "plan.txt")
+        if not fs.exists(plan):
+            continue  # the run died before its copy was complete; nothing was changed
+        month, target, *folded = (r[0] for r in wh.spark.read.text(plan.toString()).collect())
+        for batch_id in folded:
+            fs.delete(Path(f"{wh.month_path(table, int(month))}/batch_id={batch_id}"), True)
+        data = Path(found.getPath(), "data")
+        if fs.exists(data) and not fs.rename(data, Path(f"{wh.month_path(table, int(month))}/batch_id={target}")):
+            raise OSError(f"cannot move the compacted month {month} of {table} into place")
+        fs.delete(found.getPath(), True)
 
 
 def _compact_month(wh: Warehouse, table: str, month: int, fold) -> None:
-    """Rewrite one month through a staging copy so the swap starts only from complete data.
+    """Fold the completed batches of one month into one, beside those that are still being written.
 
-    The staging copy lives under the warehouse's ``_staging`` folder and is
-    marked complete by Spark's ``_SUCCESS`` file. If a run dies while the month
-    is being replaced, the next run resumes the swap from that complete copy
-    instead of compacting the half-replaced month again.
+    The folded copy is written first, then a plan of the swap, then the swap is
+    made. A run that dies after the plan is finished by the next one.
     """
-    import uuid
-    spark = wh.spark
-    parent = f"{wh.root}/_staging"
-    prefix = f"compact-{table}-{int(month)}-"
-    staging = _resumable_staging(spark, parent, prefix)
-    made_here = staging is None
-    if made_here:
-        staging = f"{parent}/{prefix}{uuid.uuid4().hex[:12]}"
-        cols = [f.name for f in TABLE_SCHEMAS[table].fields if f.name not in ("month", "batch_id")]
-        fold(wh.read(table).filter(F.col("month") == month).select(*cols)).write.parquet(staging)
-    replace_month(spark.read.parquet(staging), wh, table, month, "compacted")
-    if made_here:
-        _remove_own(spark, staging)
-    else:
-        _mark_consumed(spark, staging)
+    rows = wh.read(table).filter(F.col("month") == month)
+    folded = [b for (b,) in rows.select("batch_id").distinct().orderBy("batch_id").collect()
+              if _marked(wh, "done", b) or not _marked(wh, "open", b)]
+    if not folded:
+        return
+    run = uuid.uuid4().hex[:12]
+    # the name keeps the origin of history, which has no raw events to rebuild it from
+    target = f"{'backfill-' if any(b.startswith('backfill') for b in folded) else ''}compacted-{run}"
+    staging = f"{wh.root}/_staging/{table}/{run}"
+    cols = [f.name for f in TABLE_SCHEMAS[table].fields if f.name not in ("month", "batch_id")]
+    keys = SORT_COLUMNS[table]
+    (fold(rows.filter(F.col("batch_id").isin(folded)).select(*cols)).repartitionByRange(*keys)
+     .sortWithinPartitions(*keys).write.parquet(f"{staging}/data"))
+    fs, plan, jvm = _fs(wh.spark, f"{staging}/plan.txt")
+    out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{staging}/plan.part"), True)
+    out.write(bytearray("\n".join([str(int(month)), target, *folded]).encode()))
+    out.close()
+    fs.rename(jvm.org.apache.hadoop.fs.Path(f"{staging}/plan.part"), plan)
+    _finish_swaps(wh, table)
 
 
 def _months(wh: Warehouse, table: str) -> list[int]:
+    _finish_swaps(wh, table)
     return sorted(r[0] for r in wh.read(table).select("month").distinct().collect())
 
 
 def compact_events(wh: Warehouse, months: list[int] | None = None) -> DataFrame:
     """Rewrite each month of events as few files sorted by merchant and time; rows unchanged.
 
-    Run it with the ingest stream stopped: it folds only committed batches.
+    Only completed batches are folded; one that is being written, or that failed
+    half-way and will be written again, stays as it is.
     """
-    for m in (months or _months(wh, "events")):
+    for m in (set(_months(wh, "events")) & set(months) if months else _months(wh, "events")):
         _compact_month(wh, "events", m, lambda df: df)
     return read_events(wh)
 
 
 def compact_rollups(wh: Warehouse, months: list[int] | None = None) -> DataFrame:
     """Fold the partial rows of both rollups into one row per key; answers unchanged."""
-    for m in (months or _months(wh, "daily_merchant_stats")):
+    for m in (set(_months(wh, "daily_merchant_stats")) & set(months) if months else _months(wh, "daily_merchant_stats")):
         _compact_month(wh, "daily_merchant_stats", m, merge_daily_partials)
-    for m in (months or _months(wh, "platform_minute_stats")):
+    for m in (set(_months(wh, "platform_minute_stats")) & set(months) if months else _months(wh, "platform_minute_stats")):
         _compact_month(wh, "platform_minute_stats", m, compact_minute_partials)
     return wh.daily().select(*DAILY_COLUMNS)
 
@@ -246,16 +268,19 @@ def expired_months(table: DataFrame, time_col: str, as_of, days: int = 90) -> Da
     """Months whose newest row is at least ``days`` older than ``as_of``."""
     limit = parse_ts(as_of) - _dt.timedelta(days=days)
     return (table.groupBy("month").agg(F.max(time_col).alias("newest"))
-            .filter(F.col("newest") <= F.lit(limit)).select("month"))
+            .filter(F.col("newest") <= clock(limit)).select("month"))
 
 
-def apply_retention(wh: Warehouse, as_of, days: int = 90) -> DataFrame:
+def apply_retention(wh: Warehouse, as_of, days: int | None = None) -> DataFrame:
     """Drop whole months of events and of the minute rollup once all their rows expired.
 
+    Without ``days`` the warehouse's declared policy holds.
+
     A month with a single unexpired row stays whole; rows are never filtered one
     by one. The daily rollup and the dimension are never touched.
     """
     ensure_utc(wh.spark)
+    days = days or wh.retention_days()
     for table in ("events", "platform_minute_stats"):
         tcol = {"events": "event_time", "platform_minute_stats": "minute"}[table]
         months = [r[0] for r in expired_months(wh.read(table), tcol, as_of, days).collect()]
@@ -272,7 +297,7 @@ def retention_audit(wh: Warehouse, as_of, days: int = 90) -> DataFrame:
             .groupBy("month")
             .agg(F.count(F.lit(1)).alias("rows"), F.min("event_time").alias("oldest"),
                  F.max("event_time").alias("newest"), F.count_distinct("_file").alias("files"))
-            .select("month", "rows", "oldest", "newest", (F.col("newest") <= F.lit(limit)).alias("due"),
+            .select("month", "rows", "oldest", "newest", (F.col("newest") <= clock(limit)).alias("due"),
                     F.col("files").cast("long"))
             .orderBy("month"))
 

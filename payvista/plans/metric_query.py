@@ -9,10 +9,10 @@ of four shapes:
 * raw columns: ``columns`` selected row by row, no aggregation;
 * single number: metrics only, one row.
 
-An axis takes precedence over ``group_by``. Filters are Spark SQL predicates,
+An axis takes precedence over ``columns`` and ``group_by``. Filters are Spark SQL predicates,
 all ANDed, applied before aggregation so that they can reach the scan. Results
 are ordered (by ``order_by``, else by the axis or the first metric descending)
-and capped at ``row_limit``.
+and whole unless the chart sets a ``row_limit``.
 """
 
 from __future__ import annotations
@@ -32,19 +32,19 @@ def _bucket(col: str, grain: str | None) -> F.Column:
 def metric_query(df: DataFrame, metrics: dict[str, str] | None = None, axis: str | None = None,
                  grain: str | None = None, group_by: list[str] | None = None, columns: list[str] | None = None,
                  where: list[str] | None = None, order_by: list[tuple[str, bool]] | None = None,
-                 row_limit: int | None = 10000) -> DataFrame:
+                 row_limit: int | None = None) -> DataFrame:
     """Build the chart's DataFrame; ``order_by`` items are (expression, ascending)."""
     metrics = metrics or {}
     for predicate in where or []:
         df = df.filter(F.expr(predicate))
     aggs = [F.expr(e).alias(name) for name, e in metrics.items()]
-    if columns:
-        out = df.select(*[F.expr(c) for c in columns])
-        default_order = [F.expr(columns[0])]
-    elif axis:
+    if axis:
         out = df.groupBy(_bucket(axis, grain).alias(axis)).agg(*aggs) if aggs else \
             df.select(_bucket(axis, grain).alias(axis)).distinct()
         default_order = [F.col(axis)]
+    elif columns:
+        out = df.select(*[F.expr(c) for c in columns])
+        default_order = [F.expr(columns[0])]
     elif group_by:
         out = df.groupBy(*group_by).agg(*aggs)
         default_order = ([F.col(next(iter(metrics))).desc()] if metrics else []) + [F.col(g) for g in group_by]

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from payvista.config import RETENTION_DAYS
 from payvista.functions.columns import month_key
 from payvista.schemas import DAILY, EVENTS, MERCHANTS, MINUTE
 
@@ -64,17 +65,21 @@ class Warehouse:
             fs = p.getFileSystem(conf)
             if not fs.exists(p):
                 fs.mkdirs(p)
-        self.declare_retention()
+        policy = jvm.org.apache.hadoop.fs.Path(self.path("_retention"))
+        if not policy.getFileSystem(conf).exists(policy):
+            self.declare_retention()
         return self
 
-    def declare_retention(self, days: int = 90) -> None:
+    def declare_retention(self, days: int = RETENTION_DAYS) -> None:
         """Record that raw events and the minute rollup expire after ``days`` days."""
-        from payvista.config import RETENTION_DAYS
-        days = days or RETENTION_DAYS
         (self.spark.createDataFrame([("events", days), ("platform_minute_stats", days)],
                                     "table_name string, days int")
          .coalesce(1).write.mode("overwrite").json(self.path("_retention")))
 
+    def retention_days(self) -> int:
+        """The declared number of days after which raw events expire."""
+        return self.spark.read.schema("table_name string, days int").json(self.path("_retention")).first()[1]
+
     def read(self, table: str) -> DataFrame:
         """Typed scan of a stored table (partition columns included)."""
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from payvista.functions.columns import parse_ts
+from payvista.functions.columns import clock
 from payvista.operators.anomalies import WATCHLIST_COLUMNS, merchant_anomalies
 from payvista.operators.events import EventLog
 from payvista.operators.rollups import DailyRecord
@@ -53,7 +53,7 @@ def _guard_fresh_checkpoint(spark: SparkSession, wh: Warehouse, checkpoint: str,
         started = Path(f"{checkpoint}/{marker}")
         if started.getFileSystem(conf).exists(started):
             return
-    pattern = Path(f"{wh.path('events')}/month=*/batch_id={prefix}[0-9]*")
+    pattern = Path(f"{wh.root}/_batches/*/{prefix}[0-9]*")
     found = pattern.getFileSystem(conf).globStatus(pattern)
     if found is not None and len(found) > 0:
         raise ValueError(f"events already hold stream batches '{prefix}…' but checkpoint {checkpoint} is new; "
@@ -76,7 +76,7 @@ def refresh_watchlist(wh: Warehouse, as_of) -> DataFrame:
     """
     listed = merchant_anomalies(EventLog.from_table(wh.events()), DailyRecord(stored=wh.daily()),
                                 wh.merchants(), as_of)
-    (listed.withColumn("as_of", F.lit(parse_ts(as_of)))
+    (listed.withColumn("as_of", clock(as_of))
      .coalesce(1).write.mode("overwrite").parquet(wh.path("watchlist")))
     return read_watchlist(wh)
 
@@ -96,12 +96,10 @@ class WatchlistRefresher:
         self.refreshed: list[_dt.datetime] = []
 
     def after_batch(self, batch: DataFrame) -> None:
-        clock = batch.agg(F.max("received_at")).first()[0]
-        if clock is None:
+        newest = batch.agg(F.unix_seconds(F.max("received_at"))).first()[0]
+        if newest is None:
             return
-        clock = clock.replace(tzinfo=None)
-        epoch = _dt.datetime(1970, 1, 1)
-        slot = epoch + _dt.timedelta(seconds=((clock - epoch).total_seconds() // self.every) * self.every)
+        slot = _dt.datetime(1970, 1, 1) + _dt.timedelta(seconds=newest // self.every * self.every)
         if self.last is None or slot >= self.last + _dt.timedelta(seconds=self.every):
             refresh_watchlist(self.wh, slot)
             self.last = slot

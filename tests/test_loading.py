@@ -54,7 +54,6 @@ def test_csv_roundtrip_keeps_text(spark, scratch):
     write_csv(df, scratch + "/h")
     back = sorted(tuple(r) for r in read_csv(spark, scratch + "/h", HISTORY).collect())
     assert back[0] == rows[0] and back[1] == rows[1]
-    # an empty string reads back as null, like a missing value
-    assert back[2][4] is None and back[2][6] is None
+    assert back[2] == rows[2]  # an empty text stays apart from a null
     text = "".join(open(os.path.join(scratch, "h", f)).read() for f in os.listdir(scratch + "/h") if f.endswith(".csv"))
     assert "10.50" in text and "2025-01-02" in text

@@ -74,7 +74,7 @@ def test_both_paths_agree(spark, rows):
     order = [F.col("f").desc(), F.col("merchant_id")]
     from payvista.operators.ranking import running_total
     got = {r.merchant_id: (r.q, r.cum) for r in
-           running_total(global_ntile(df, order, 5, "q", partitions=4, rows=rows), order, "w", "cum", 4, rows).collect()}
+           running_total(global_ntile(df, order, 5, "q", partitions=4), order, "w", "cum", 4).collect()}
     want = {r.merchant_id: (r.q, r.cum) for r in df.select(
         "merchant_id", F.ntile(5).over(Window.orderBy(*order)).alias("q"),
         F.sum("w").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)).alias("cum")).collect()}
@@ -89,6 +89,6 @@ def test_sql_text_sort_keys(spark, rows):
     df = spark.createDataFrame(data, "merchant_id string, f long, m long")
     text = ["f DESC", "m", "merchant_id"]
     cols = [F.col("f").desc(), F.col("m"), F.col("merchant_id")]
-    got = {r.merchant_id: r.q for r in global_ntile(df, text, 5, "q", partitions=3, rows=rows).collect()}
+    got = {r.merchant_id: r.q for r in global_ntile(df, text, 5, "q", partitions=3).collect()}
     want = {r.merchant_id: r.q for r in df.withColumn("q", F.ntile(5).over(Window.orderBy(*cols))).collect()}
     assert got == want

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import time
 from decimal import Decimal
 
 import pytest
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from payvista.operators.conform import conform_events
 from payvista.operators.rollups import merge_daily_partials, merge_minute_partials
 from payvista.plans import checks as C
+from payvista.plans import jobs
 from payvista.plans import maintenance as M
 from payvista.plans import snapshots as SN
 from payvista.plans.loading import import_daily_rollup
 from payvista.schemas import DAILY_COLUMNS, HISTORY, RAW_EVENTS
+from payvista.sources.csv import read_csv, write_csv
 from payvista.sources.raw import RawInputs
 from payvista.sources.store import Warehouse
 from payvista.streaming.ingest import read_landing, start_ingest
@@ -145,24 +148,83 @@ def test_sql_views(spark, scratch):
     assert merged.count() == 0
 
 
-def test_compaction_resumes_after_a_failed_swap(spark, scratch, monkeypatch):
+def rows_of(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_compaction_that_died_keeps_later_batches_and_skips_replays(spark, scratch, monkeypatch):
     wh = Warehouse(spark, scratch + "/wh").create_tables()
     raw = RawInputs(spark, data_dir("sf0.001")).payment_events
-    M.ingest_batch(raw.filter(F.col("flush_id") % 2 == 0), wh, "e000000000")
-    M.ingest_batch(raw.filter(F.col("flush_id") % 2 == 1), wh, "e000000001")
-    before = sorted(tuple(r) for r in M.read_events(wh).collect())
-    month = sorted(r[0] for r in wh.events().select("month").distinct().collect())[-1]
-    real_replace = M.replace_month
-
-    def dies_after_clearing(df, w, table, m, batch_id):
-        # made-up failure for the test: the month is emptied, then the job dies
-        real_replace(df.limit(0), w, table, m, batch_id)
-        raise RuntimeError("made-up failure during the swap")
-
-    monkeypatch.setattr(M, "replace_month", dies_after_clearing)
-    with pytest.raises(RuntimeError):
-        M.compact_events(wh, [month])
-    monkeypatch.setattr(M, "replace_month", real_replace)
-    assert len(M.read_events(wh).collect()) < len(before)
-    M.compact_events(wh, [month])
-    assert sorted(tuple(r) for r in M.read_events(wh).collect()) == before
+    parts = [raw.filter(F.col("flush_id") % 3 == i) for i in range(3)]
+    M.ingest_batch(parts[0], wh, "e000000000")
+    M.ingest_batch(parts[1], wh, "e000000001")
+
+    def dies(wh, table):
+        if M._fs(spark, f"{wh.root}/_staging/{table}")[0].exists(M._fs(spark, f"{wh.root}/_staging/{table}")[1]):
+            raise RuntimeError("made-up failure before the swap")
+
+    with monkeypatch.context() as m:
+        m.setattr(M, "_finish_swaps", dies)
+        with pytest.raises(RuntimeError):
+            M.compact_events(wh)
+    M.ingest_batch(parts[2], wh, "e000000002")
+    before = rows_of(M.read_events(wh))
+    M.compact_events(wh)
+    M.compact_rollups(wh)
+    M.ingest_batch(parts[0], wh, "e000000000")  # a replay after the compaction
+    assert rows_of(M.read_events(wh)) == before
+    assert wh.daily().agg(F.sum("txn_count")).first()[0] == len(before)
+
+
+def test_compaction_leaves_unfinished_batches(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch + "/wh").create_tables()
+    raw = RawInputs(spark, data_dir("sf0.001")).payment_events.limit(500)
+    with monkeypatch.context() as m:
+        m.setattr(M, "minute_rollup", lambda df: 1 / 0)  # made-up failure after the events were written
+        with pytest.raises(ZeroDivisionError):
+            M.ingest_batch(raw, wh, "e000000000")
+    n = M.read_events(wh).count()
+    M.compact_events(wh)
+    M.ingest_batch(raw, wh, "e000000000")
+    assert M.read_events(wh).count() == n == wh.daily().agg(F.sum("txn_count")).first()[0]
+
+
+def test_backfilled_months_are_not_rebuilt_after_compaction(spark, scratch):
+    wh = Warehouse(spark, scratch + "/wh").create_tables()
+    history = RawInputs(spark, data_dir("sf0.001")).history_txns.filter("transaction_date >= '2026-07-01'")
+    M.backfill_daily(history, wh, [202607])
+    late = RawInputs(spark, data_dir("sf0.001")).payment_events.limit(5) \
+        .withColumn("event_time", F.expr("TIMESTAMP '2026-07-31 12:00:00'"))  # made up: events in a backfilled month
+    M.ingest_batch(late, wh, "e000000000")
+    M.compact_rollups(wh)
+    with pytest.raises(ValueError):
+        M.rebuild_rollups(wh, [202607])
+    with pytest.raises(ValueError):
+        M.backfill_daily(history, wh, [202606])
+
+
+def test_retention_policy_survives_a_restart(spark, scratch):
+    Warehouse(spark, scratch + "/wh").create_tables().declare_retention(30)
+    assert Warehouse(spark, scratch + "/wh").create_tables().retention_days() == 30
+
+
+def test_csv_keeps_line_breaks_quotes_and_empty_text(spark, scratch):
+    # Text made up for the test.
+    rows = [(1, 'a "quoted", text'), (2, "two\nlines"), (3, ""), (4, None), (5, " spaces ")]
+    df = spark.createDataFrame(rows, "id int, text string")
+    write_csv(df, scratch + "/csv")
+    assert rows_of(read_csv(spark, scratch + "/csv", df.schema)) == rows
+
+
+def test_results_do_not_depend_on_the_host_time_zone(spark, monkeypatch):
+    root, clock = data_dir("sf0.001"), "2026-11-30 18:00:00"
+    names = ("ingestion_lag", "event_flow", "failure_baseline", "slow_queries", "merchant_anomalies")
+    expected = {n: rows_of(getattr(jobs, n)(spark, root, as_of=clock).select(F.expr("to_json(struct(*))"))) for n in names}
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        for n in names:
+            assert rows_of(getattr(jobs, n)(spark, root, as_of=clock).select(F.expr("to_json(struct(*))"))) == expected[n]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
