@@ -71,8 +71,8 @@ def _measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def js_distance(one: str, other: str) -> Column:
-    """Jensen-Shannon distance (0 to 1) of two histograms with the same bins; null if one is empty."""
-    share = "transform({0}, x -> x / aggregate({0}, 0D, (s, y) -> s + y))"
+    """Jensen-Shannon distance (0 to 1) of two histograms with the same bins; an empty one lies sqrt(1/2) from others."""
+    share = "transform({0}, x -> x / greatest(1D, aggregate({0}, 0D, (s, y) -> s + y)))"
     half = "aggregate(zip_with({0}, {1}, (p, q) -> IF(p > 0, p * log2(2 * p / (p + q)), 0D)), 0D, (s, x) -> s + x)"
     p, q = share.format(one), share.format(other)
     return F.expr(f"sqrt(greatest(0D, ({half.format(p, q)} + {half.format(q, p)}) / 2))")

@@ -75,6 +75,7 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     w, mean, square = np.zeros(len(used) + 1), 0.0, 0.0
     w[-1] = np.log(prior / (1 - prior))
     for step in range(1, steps + 1):
+        left = 1 - step / (steps + 1)  # steps shrink, so that the end doesn't depend on the last one
         at_p, at_u = margin(p, w), margin(u, w)
         chance_p, chance_u = 1 / (1 + np.exp(-at_p)), 1 / (1 + np.exp(-at_u))
         negative = np.logaddexp(0, at_u).mean() - prior * np.logaddexp(0, at_p).mean()
@@ -82,8 +83,8 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
         gradient = prior * slope(p, chance_p - 1) + excess if negative >= 0 else -excess
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.999 * square + 0.001 * gradient**2
-        w -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-        w[:-1] = np.sign(w[:-1]) * np.maximum(np.abs(w[:-1]) - decay, 0)  # small weights are noise
+        w -= rate * left * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+        w[:-1] = np.sign(w[:-1]) * np.maximum(np.abs(w[:-1]) - decay * left, 0)  # small weights are noise
     weights[used], weights[-1] = w[:-1], w[-1]
     return weights
 
