@@ -58,7 +58,9 @@ def token_counts(docs: DataFrame, cache: str, model: str | None = None) -> DataF
     sizes = staged(docs.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes")), "digests")
     misses = staged(sizes.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
                     .join(known, "digest", "left_anti"), "misses")
-    counted = docs.join(small(misses), ["doc_id", "digest"], "left_semi").select("digest", "text") \
+    one = small(misses.selectExpr("doc_id AS chosen", "digest AS missing"))
+    counted = docs.join(one, F.col("doc_id").eqNullSafe(F.col("chosen")) & (F.col("digest") == F.col("missing")),
+                        "left_semi").select("digest", "text") \
         .mapInArrow(_counted(path), "digest binary, n_tokens long")
     (counted.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
      .select("digest", F.lit(version).alias("version"), "n_tokens").write.mode("append").parquet(cache))
