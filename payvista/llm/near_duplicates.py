@@ -5,13 +5,11 @@ class, and one document stands for each class. A set is hashed once; its smalles
 hash in each of 128 ranges is its signature, and an empty range borrows from
 another one chosen by a fixed hash (optimal densification). Runs of four values
 are the keys of 32 buckets: of two sets with similarity 0.8, one pair in 20
-million shares none. In every bucket one member is the centre, and only the pairs of
-a member with the centre are compared, on their full sets. A bucket whose other
-members then lie in several components gets up to four other centres, chosen by a
-hash that differs between buckets. Members of one component are never paired
-again. The pairs therefore grow with the documents, not with the square of a
-group's size. Two similar texts share 13 buckets on average; their
-link is missed only if neither is a centre in any of them and no third text joins them.
+million shares none. In every bucket the first member is the centre, and only the pairs of
+a member with the centre are compared, on their full sets. So the pairs grow with
+the documents, not with the square of a group's size. Where the other members of a
+bucket then lie in several components, they are joined exactly on their rarest
+shingles: two sets of similarity 0.8 share one of the rarest fifth of each.
 """
 
 from __future__ import annotations
@@ -29,7 +27,6 @@ from payvista.llm.staging import small, staged, texts
 from payvista.llm.words import mix, shingles, words
 
 BINS, ROWS = 128, 4
-TURNS = (1, 4)  # centres of a bucket in each turn
 _EDGES = (np.arange(BINS, dtype=np.uint64) << np.uint64(57))
 # Where an empty bin looks for a value: attempt by bin.
 _PROBES = (mix(np.arange(1, 64 * BINS + 1, dtype=np.uint64)) % np.uint64(BINS)).astype(np.int64).reshape(64, BINS)
@@ -102,6 +99,40 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(_similar(percent), "a long, b long"))
 
 
+def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc, group, found in zip(*batch.columns):
+            shingle = np.frombuffer(found.as_buffer(), np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(doc, len(shingle)), pa.repeat(group, len(shingle)),
+                 pa.repeat(pa.scalar(len(shingle), pa.int64()), len(shingle)), pa.array(shingle)],
+                ["doc_id", "component", "n", "shingle"])
+
+
+def _by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that can be similar enough, none left out.
+
+    ``members`` has ``doc_id`` and ``component``. Shingles are ordered from rare to
+    frequent. Similar sets share one within the first part of both, and from the
+    first shared one on, both must be long enough to hold all that they need to share.
+    """
+    rows = staged(members.join(sets, "doc_id").select("doc_id", "component", "shingles")
+                  .mapInArrow(_exploded, "doc_id long, component long, n long, shingle long"), "shingles")
+    common = rows.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1")
+    firsts = staged(
+        rows.join(common, "shingle").groupBy("doc_id", "component", "n")
+        .agg(F.sort_array(F.collect_list(F.struct("documents", "shingle"))).alias("shared"))
+        .withColumn("alone", F.expr("n - size(shared)"))
+        .withColumn("first", F.expr(f"n - ({percent} * n + 99) DIV 100 + 1 - alone")).where("first > 0")
+        .selectExpr("doc_id", "component", "n", "alone", "posexplode(slice(shared, 1, CAST(first AS int))) AS (at, s)")
+        .selectExpr("doc_id", "component", "n", "n - alone - at AS rest", "s.shingle"), "rare")
+    one, other = firsts.alias("one"), firsts.alias("other")
+    return one.join(other, F.expr(f"""one.shingle = other.shingle AND one.doc_id > other.doc_id
+        AND one.component <> other.component
+        AND {100 + percent} * least(one.rest, other.rest) >= {percent} * (one.n + other.n)""")) \
+        .selectExpr("one.doc_id AS a", "other.doc_id AS b").distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group the documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -119,37 +150,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     keys = signed.join(classes, F.col("doc_id") == F.col("member"), "left_semi") \
         .select(F.col("doc_id").alias("member"), F.explode("keys").alias("key"))
     shared = staged(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "buckets")
-    buckets = staged(keys.join(shared, "key").withColumn("component", F.col("member")), "members")
+    buckets = staged(keys.join(shared, "key"), "members")
     ids = staged(buckets.selectExpr("member AS doc_id").distinct(), "candidates")
     sets = staged(docs.join(small(ids), "doc_id", "left_semi")
                   .mapInArrow(_sets(shingle_words), "doc_id long, shingles binary"), "sets")
-    links, groups = None, None
-    for centres_of_bucket in TURNS:
-        first = F.min(F.struct("member", "component")) if centres_of_bucket == 1 else \
-            F.min_by(F.struct("member", "component"), F.xxhash64("key", "member"))
-        centres = staged(buckets.groupBy("key", F.expr(f"pmod(xxhash64(member), {centres_of_bucket})").alias("slot"))
-                         .agg(first.alias("centre"))
-                         .selectExpr("key", "centre.member AS b", "centre.component AS own"), "centres")
-        pairs = staged(buckets.join(centres, "key").where("component <> own")
-                       .selectExpr("greatest(member, b) AS a", "least(member, b) AS b").distinct(), "pairs")
-        found = staged(_confirmed(pairs, sets, percent), "similar")
-        rest = buckets.join(centres, (buckets.key == centres.key) & (buckets.member == centres.b), "left_anti") \
-            .select("key", "member", "component")
-        if not found.isEmpty():
-            links = found if links is None else links.unionAll(found)
-            groups = staged(components(links), "components")
-            rest = rest.drop("component").join(groups, F.col("member") == F.col("node"), "left") \
-                .selectExpr("key", "member", "coalesce(component, member) AS component")
-        open_keys = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-            .where("low < high").select("key")
-        buckets = staged(rest.join(open_keys, "key"), "members")
-        if buckets.isEmpty():
-            break
-    out = signed.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left")
-    if links is not None:
-        out = out.join(groups, F.col("member") == F.col("node"), "left")
-    else:
-        out = out.withColumn("component", F.lit(None).cast("long"))
+    centres = buckets.groupBy("key").agg(F.min("member").alias("b"))
+    pairs = staged(buckets.join(centres, "key").where("member > b").selectExpr("member AS a", "b").distinct(), "pairs")
+    links = staged(_confirmed(pairs, sets, percent), "similar")
+    groups = components(links)
+    # The centre of a bucket is done with it: it has been compared with all the others.
+    rest = staged(buckets.join(centres, "key").where("member > b")
+                  .join(groups, F.col("member") == F.col("node"), "left")
+                  .selectExpr("key", "member AS doc_id", "coalesce(component, member) AS component"), "rest")
+    mixed = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        .where("low < high").select("key")
+    members = staged(rest.join(mixed, "key", "left_semi").select("doc_id", "component").distinct(), "unlinked")
+    pairs = staged(_by_rare_shingles(members, sets, percent), "pairs")
+    found = staged(_confirmed(pairs, sets, percent), "similar")
+    if not found.isEmpty():
+        groups = components(links.unionAll(found))
+    out = signed.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left") \
+        .join(groups, F.col("member") == F.col("node"), "left")
     return out.selectExpr("doc_id", "n_shingles", "coalesce(component, member, doc_id) AS component_id") \
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
 

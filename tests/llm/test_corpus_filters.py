@@ -57,6 +57,24 @@ def test_near_duplicates_equal_all_pairs(spark, size):
     assert near_duplicates(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_texts_from_one_template_equal_all_pairs(spark):
+    """Most pairs of these texts miss the similarity narrowly, so they fill buckets without being linked."""
+    rng, texts = random.Random(3), []
+    for i in range(150):
+        own = prose(1000 + i // 2, 12) if rng.random() < 0.7 else prose(1000 + i, 12)
+        texts.append(" ".join(prose(9, 60) + edited(own, i, i % 3)))
+    sets = [set(shingles(words(t.lower().encode())[0], 2).tolist()) for t in texts]
+    first = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((first[a], first[b]))
+                first = [low if f == high else f for f in first]
+    assert 50 < len(set(first)) < 150
+    found = {r.doc_id: r.component_id for r in near_duplicates(frame(spark, texts), 2).collect()}
+    assert [found[i] for i in range(len(texts))] == first
+
+
 def test_components_of_a_chain_and_a_star(spark):
     pairs = [(i, i + 1) for i in range(20)] + [(100 + i, 100) for i in range(1, 9)] + [(7, 7), (3, 2)]
     found = {tuple(r) for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()}
