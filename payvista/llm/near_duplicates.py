@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payvista.llm.links import components
-from payvista.llm.staging import small, staged, texts
+from payvista.llm.staging import in_short_batches, small, staged, texts
 from payvista.llm.words import mix, shingles, words
 
 BINS, ROWS = 128, 4
@@ -142,7 +142,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     Null, empty and blank texts have no shingles and are linked with nothing.
     Repeated rows stay repeated. An empty table gives an empty result.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = in_short_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = staged(docs.mapInArrow(_signatures(shingle_words),
                                     "doc_id long, n_shingles long, digest binary, keys array<long>"), "signatures")
     classes = staged(signed.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("member")),

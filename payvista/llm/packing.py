@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payvista.llm.staging import staged, texts
+from payvista.llm.staging import in_short_batches, staged, texts
 from payvista.llm.tokens import END_OF_TEXT, tokenizer_path, word_tokens
 from payvista.llm.words import mix
 
@@ -161,7 +161,7 @@ def packed(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW)
     (little-endian 32-bit numbers). Repeated rows are packed as often as they occur.
     """
     path = tokenizer or tokenizer_path("word_bpe_49k.json")
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = in_short_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     tokens = staged(docs.mapInArrow(_tokenized(path), "doc_id long, least long, ids binary"), "tokens")
     documents, total = tokens.selectExpr("count(*)", "coalesce(sum(octet_length(ids)) DIV 2, 0)").first()
     seen = np.zeros(_IDS, np.int64)

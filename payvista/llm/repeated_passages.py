@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payvista.llm.staging import small, staged, texts
+from payvista.llm.staging import in_short_batches, small, staged, texts
 from payvista.llm.words import spans_hash, words
 
 REACH = 2          # words on either side that a cut is compared with
@@ -80,7 +80,7 @@ def repeated_spans(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataF
     ``first_doc_id``, the first document that holds some of the passage (perhaps
     the same one). Null and empty texts, and those under 16 words, have none.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = in_short_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = staged(docs.mapInArrow(_chunk_rows, "doc_id long, digest long, start int, end int, again boolean"),
                    "chunks")
     firsts = staged(found.groupBy("digest").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc_id"))
@@ -120,7 +120,7 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
                 ("doc_id", pa.int64()), ("first_doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()),
                 ("passage", pa.string())]))
 
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = in_short_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return _with_spans(docs, repeated_spans(docs, passage_words), "inner").mapInArrow(
         run, "doc_id long, first_doc_id long, start int, end int, passage string")
 

@@ -9,7 +9,8 @@ from payvista.session import scratch_path
 
 # Rows of two or three numbers that may be sent to every executor (some tens of MB).
 BROADCAST_ROWS = 1_000_000
-
+# Texts that a Python worker gets at once.
+BATCH_TEXTS = 500
 
 _made: list[str] = []
 
@@ -42,6 +43,18 @@ def small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= limit else df
 
 
+def in_short_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, in a session that hands rows to Python at most 500 at a time.
+
+    Spark's own 10,000 suit short rows; as many whole texts would take a large part
+    of an executor's memory, on both sides of the transfer.
+    """
+    setting, conf = "spark.sql.execution.arrow.maxRecordsPerBatch", docs.sparkSession.conf
+    if not 0 < int(conf.get(setting)) <= BATCH_TEXTS:
+        conf.set(setting, str(BATCH_TEXTS))
+    return docs
+
+
 def texts(spark: SparkSession, root: str, table: str = "documents") -> DataFrame:
     """One of the text tables under ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")

@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payvista.llm.staging import small, staged, texts
+from payvista.llm.staging import in_short_batches, small, staged, texts
 from payvista.llm.tokens import tokenizer_path
 from payvista.session import scratch_path
 
@@ -51,7 +51,7 @@ def token_counts(docs: DataFrame, cache: str, model: str | None = None) -> DataF
     """
     spark, path = docs.sparkSession, model or tokenizer_path("piece_bpe_32k.model")
     version = sha256(Path(path).read_bytes()).hexdigest()
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")) \
+    docs = in_short_batches(docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text")) \
         .withColumn("digest", F.unhex(F.sha2("text", 256)))
     spark.createDataFrame([], _CACHE).write.mode("append").parquet(cache)
     known = spark.read.schema(_CACHE).parquet(cache).where(F.col("version") == version)

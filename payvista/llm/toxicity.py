@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payvista.llm.staging import texts
+from payvista.llm.staging import in_short_batches, texts
 from payvista.llm.words import mix, words
 
 BUCKETS = 1 << 20
@@ -109,7 +109,7 @@ def train(docs: DataFrame, labels: DataFrame, positives: int = 4000, unlabelled:
     """
     known = labels.where("toxic IS NOT NULL").select("doc_id", "toxic")
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0
-    docs = docs.select("doc_id", "text")
+    docs = in_short_batches(docs).select("doc_id", "text")
     confirmed = docs.join(known.where("toxic = 1"), "doc_id", "left_semi")
     return fit(_sample(confirmed, positives), _sample(docs, unlabelled), min(max(prior, 1e-3), 0.9))
 
@@ -126,7 +126,7 @@ def toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             margin = column.map(lambda t: float(model.value[features(t)].sum())) + model.value[-1]
             yield 1 / (1 + np.exp(-margin.astype(float)))
 
-    scored = docs.withColumn("score", F.pandas_udf(score, "double")("text"))
+    scored = in_short_batches(docs).withColumn("score", F.pandas_udf(score, "double")("text"))
     return scored.withColumn("predicted", F.when(F.col("score") >= THRESHOLD, 1).otherwise(0))
 
 
