@@ -143,6 +143,20 @@ def test_quality_measures(spark):
     assert all(r.kept for r in rows[9:29] if r.doc_id % 9) and not rows[29].kept
 
 
+def test_quality_reference_is_not_moved_by_junk_or_rare_scripts(spark):
+    def lines(seed, n, letters="etaoinshr", others=("the", "of", "and", "to")):
+        rng = random.Random(seed)
+        return " ".join(rng.choice(others) if i % 4 == 0 else "".join(rng.choices(letters, k=5)) for i in range(n))
+
+    # made-up texts: clean ones of two sources, and number tables, a third of the rows but most of the characters
+    rows = [(lines(i, 200), "en", f"s{i % 2}") for i in range(40)]
+    rows += [(" ".join(str(random.Random(i * 5000 + k).randrange(10**6)) for k in range(2000)), "en", "tables") for i in range(20)]
+    rows += [(lines(i, 200), None, "s0") for i in range(30)] + [(lines(i, 200, "абвгдежз", ("и", "не")), None, "s0") for i in range(3)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    for given in (docs, docs.drop("source")):
+        assert [r.doc_id for r in sorted(quality(given).collect()) if not r.kept] == list(range(40, 60))
+
+
 def test_url_rules_and_classifier(spark):
     urls = ["https://WWW.Example.ORG/es/1", "http://example.org/en/12?x#y", "http://a.org", "http://a.org/", "x://b.com/de/",
             "notexample.org/es/", None, "", "://", "https://win-casino.example.net/slots", "https://botany.example.net/en/ferns"]
