@@ -32,9 +32,12 @@ _INLINE = set("a abbr b bdi bdo br cite code data dfn em font i img kbd mark q s
 _SECTIONS = set("html body main article section div table tbody tr td center".split())
 _ASIDE = set("head nav header footer aside form script style noscript template button select textarea iframe svg "
              "dialog menu".split())
-_ASIDE_NAMES = re.compile(r"(^|[\s_-])(ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|sidebar|footer|header|cookie\w*|"
-                          r"consent|notice|popup|modal|newsletter|subscribe|share|social|related|comments?|disqus|"
-                          r"breadcrumbs?)($|[\s_-])", re.IGNORECASE)
+_WHOLE = set("html body main article".split())  # their names describe the page, such as "has-sidebar"
+_ASIDE_NAME = (r"(ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|sidebar|footer|header|cookies?|consent|notice|popup|"
+               r"modal|newsletter|subscribe|share|social|related|comments?|disqus|breadcrumbs?)")
+_PLACE = r"(site|main|top|bottom|global|bar|box|list|links)"
+# Whole names only, alone or with a place: "site-footer" and "cookie-notice", but not "no-sidebar" or "entry-header".
+_ASIDE_NAMES = re.compile(rf"(?<!\S)({_PLACE}[_-])*{_ASIDE_NAME}([_-]({_ASIDE_NAME}|{_PLACE}))*(?!\S)", re.IGNORECASE)
 # An open element of the second kind ends where one of the first kind begins.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}, "option": {"option"}}
@@ -69,7 +72,7 @@ class Node:
 
     @property
     def aside(self) -> bool:
-        return self.tag in _ASIDE or bool(_ASIDE_NAMES.search(self.name))
+        return self.tag in _ASIDE or self.tag not in _WHOLE and bool(_ASIDE_NAMES.search(self.name))
 
 
 class _Tree(HTMLParser):

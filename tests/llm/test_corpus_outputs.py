@@ -92,6 +92,19 @@ def test_page_texts(spark):
     assert main_text(frame.limit(0)).count() == 0
 
 
+def region_texts(spark, bodies):
+    """Texts of pages of one host; the pages of these tests are made up."""
+    frame = spark.createDataFrame([(i, "http://a.example/", b) for i, b in enumerate(bodies)],
+                                  "page_id long, url string, html string")
+    return [r.text for r in sorted(main_text(frame).collect())]
+
+
+def test_names_of_whole_pages_and_parts_of_names_are_no_asides(spark):
+    page = ("<body class='has-sidebar sidebar'><article class='post no-sidebar comments'><div class=entry-header>Title {0}</div>"
+            "<p>Text {0}</p><div class='box cookie-notice'>Cookies {0}</div></article></body>")
+    assert region_texts(spark, [page.format(i) for i in range(2)]) == [f"Title {i}\nText {i}" for i in range(2)]
+
+
 def test_checksums_are_of_32_bit_ids(spark):
     row = packed(documents(spark).where("doc_id = 3")).first()
     assert zlib.crc32(np.array(encoded("One text."), "<u4").tobytes()) == zlib.crc32(bytes(row.ids))
