@@ -1,20 +1,17 @@
-"""Main text of web pages, by wrappers inferred for each host.
-
-The pages of a site share a template. A few pages of every host are aligned, one
-after the other, into a wrapper: a union-free regular expression over tags and
-text. Neighbouring elements of one kind fold into a repeated group, an element
-that some pages lack becomes optional, and text that differs becomes a slot. The
-slots say where a site's own text stands: the main region is the innermost
-section that holds most of the text in slots. Every page of the host is then read there.
+"""Main text of web pages, by a template inferred for each host.
+
+The pages of a site share a template. A few pages of every host are compared: text that stands at
+the same place on all of them belongs to the template. The main region of a
+page is the innermost section that holds all of its other text, so only menus,
+notices and the like, and text of the template, can be left out.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from difflib import SequenceMatcher
-from functools import reduce
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -25,7 +22,7 @@ from pyspark.sql import functions as F
 from payvista.llm.staging import small, staged, texts
 from payvista.llm.url_filter import host_and_path
 
-SAMPLE = 8  # pages of a host that its wrapper is inferred from
+SAMPLE = 8  # pages of a host that its template is inferred from
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = set("a abbr b bdi bdo br cite code data dfn em font i img kbd mark q s samp small span strong sub sup time u "
               "var wbr".split())
@@ -45,30 +42,21 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 
 @dataclass
 class Text:
-    """A text of a page or wrapper; a slot has no value. ``chars`` counts the text that isn't part of the template."""
+    """A text of a page; ``chars`` counts it if it isn't part of the template."""
 
-    value: str | None
-    chars: int
-    key = "#text"
+    value: str
+    chars: int = 0
+    aside = False
 
 
 @dataclass
 class Node:
-    """An element of a page, or of a wrapper, where it stands for those of several pages."""
+    """An element of a page; ``chars`` counts the text in it that isn't part of the template."""
 
     tag: str
     name: str = ""
     children: list = field(default_factory=list)
-    repeated: bool = False
-    optional: bool = False
-
-    @property
-    def key(self) -> str:
-        return f"{self.tag}.{self.name}" if self.name else self.tag
-
-    @property
-    def chars(self) -> int:
-        return sum(child.chars for child in self.children)
+    chars: int = 0
 
     @property
     def aside(self) -> bool:
@@ -107,7 +95,7 @@ class _Tree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        self.open[-1].children.append(Text(data, len(data.strip())))
+        self.open[-1].children.append(Text(data))
 
 
 def parse(html: str | None) -> Node:
@@ -118,60 +106,36 @@ def parse(html: str | None) -> Node:
     return tree.root
 
 
-def fold(node: Node) -> Node:
-    """The wrapper of one page: neighbouring elements of one kind are a repeated group."""
-    out = Node(node.tag, node.name)
+def weigh(node: Node, template: set[int], place: str = "") -> set[int]:
+    """Count the characters of a page's own text in every element; returns the hashes of all texts with their places."""
+    found = set()
     for child in node.children:
         if isinstance(child, Text):
-            if child.chars:
-                out.children.append(child)
-            continue
-        child = fold(child)
-        if out.children and out.children[-1].key == child.key:
-            child = align(out.children.pop(), child)
-            child.repeated = True
-        out.children.append(child)
-    return out
-
-
-def align(one: Node | Text, other: Node | Text) -> Node | Text:
-    """The wrapper that matches what two wrappers of one kind of element, or two texts, match."""
-    if isinstance(one, Text):
-        return Text(one.value, 0) if one.value == other.value else Text(None, one.chars + other.chars)
-    out = Node(one.tag, one.name, [], one.repeated or other.repeated, one.optional or other.optional)
-    left, right = one.children, other.children
-    matched = SequenceMatcher(None, [c.key for c in left], [c.key for c in right], False)
-    for kind, a, b, c, d in matched.get_opcodes():
-        if kind == "equal":
-            out.children += map(align, left[a:b], right[c:d])
-        else:
-            for child in left[a:b] + right[c:d]:
-                if isinstance(child, Node):
-                    child.optional = True
-                out.children.append(child)
-    return out
-
-
-def main_region(wrapper: Node) -> list[str]:
-    """Keys of the elements from the root down to the section with most of the text in slots."""
-    path, node = [], wrapper
-    while True:
-        inner = [c for c in node.children if isinstance(c, Node) and not c.aside]
-        best = max(inner, key=lambda c: c.chars, default=None)
-        if best is None or best.repeated or best.tag not in _SECTIONS or 2 * best.chars < sum(
-                c.chars for c in inner):
-            return path
-        path.append(best.key)
-        node = best
-
-
-def region_text(page: Node, path: list[str]) -> str | None:
-    """Text of a page's elements at ``path``, a line for each block; null if there is no such element."""
-    found = [page]
-    for key in path:
-        found = [c for node in found for c in node.children if isinstance(c, Node) and c.key == key]
-    if not found:
-        return None
+            value = child.value.strip()
+            if value:
+                digest = hashlib.blake2b(f"{place}\n{value}".encode("utf-8", "replace"), digest_size=8).digest()
+                text = int.from_bytes(digest, "big", signed=True)
+                found.add(text)
+                child.chars = 0 if text in template else len(value)
+        elif not child.aside:
+            found |= weigh(child, template, f"{place}/{child.tag}")
+        node.chars += child.chars
+    return found
+
+
+def main_region(page: Node) -> Node:
+    """The innermost section with all of a weighed page's own text, but nothing inside an article."""
+    node = page
+    while node.tag not in ("main", "article"):
+        own = [c for c in node.children if c.chars]
+        if len(own) != 1 or isinstance(own[0], Text) or own[0].tag not in _SECTIONS:
+            break
+        node = own[0]
+    return node
+
+
+def region_text(region: Node) -> str:
+    """Text of a region, a line for each block."""
     blocks, run = [], []
 
     def end() -> None:
@@ -193,29 +157,29 @@ def region_text(page: Node, path: list[str]) -> str | None:
                 if child.tag not in _INLINE:
                     end()
 
-    for node in found:
-        read(node)
-        end()
+    read(region)
+    end()
     return "\n".join(blocks)
 
 
-def infer(pages: list[str | None]) -> list[str]:
-    """Main region of the pages of one host."""
-    return main_region(reduce(align, (fold(parse(page)) for page in pages)))
+def infer(pages: list[str | None]) -> list[int]:
+    """Hashes of the texts that all pages have at the same place; none if the pages don't differ."""
+    found = [weigh(parse(page), set()) for page in pages]
+    shared = set.intersection(*found)
+    return sorted(shared) if any(texts_of_page != shared for texts_of_page in found) else []
 
 
-def _wrapper(pages: pd.DataFrame) -> pd.DataFrame:
-    pages = pages.sort_values("page_id")
-    return pd.DataFrame({"host": pages.host.iloc[:1], "region": [infer(list(pages.html))]})
+def _template(pages: pd.DataFrame) -> pd.DataFrame:
+    return pages[["host"]].head(1).assign(template=[infer(list(pages.html))])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
-        for html, region in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+        for html, template in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
             page = parse(html)
-            text = region_text(page, region) if region is not None else None
-            found.append(region_text(page, main_region(fold(page))) if text is None else text)
+            weigh(page, set(template or ()))
+            found.append(region_text(main_region(page)))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.string())],
                                          ["page_id", "url", "text"])
 
@@ -224,16 +188,20 @@ def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every page.
 
     ``pages`` needs ``page_id`` (long, a key), ``url`` and ``html``; other columns are
-    not read. The text is what stands in the host's main region, without menus, notices,
-    adverts, forms and comments there. A page that lacks the region is read by a wrapper of its own.
-    Null and empty pages have an empty text; pages without a host share a wrapper.
+    not read. The text is what stands in the page's main region, without menus, notices,
+    adverts, forms and comments there. Null and empty pages have an empty text; pages
+    without a host count as one host.
     """
     pages = pages.select("page_id", "url", "html").withColumn("host", host_and_path("url")[0])
-    chosen = staged(pages.groupBy("host", F.expr(f"pmod(xxhash64(page_id), {SAMPLE})").alias("slot"))
-                    .agg(F.min("page_id").alias("page_id")).select("page_id"), "sample")
-    wrappers = staged(pages.join(small(chosen), "page_id", "left_semi").select("host", "page_id", "html")
-                      .groupBy("host").applyInPandas(_wrapper, "host string, region array<string>"), "wrappers")
-    return pages.join(small(wrappers, 100_000), "host", "left").select("page_id", "url", "html", "region") \
+    keys = staged(pages.select("page_id", "host"), "hosts")
+    chosen = (keys.groupBy("host", F.expr(f"pmod(xxhash64(page_id), {SAMPLE})").alias("slot"))
+              .agg(F.min("page_id").alias("page_id"))
+              .groupBy("host").agg(F.collect_list("page_id").alias("ids"))
+              .where("size(ids) > 1").select(F.explode("ids").alias("page_id")))  # one page alone has no template
+    templates = staged(pages.join(small(staged(chosen, "sample")), "page_id", "left_semi").select("host", "html")
+                       .groupBy("host")
+                       .applyInPandas(_template, "host string, template array<long>"), "templates")
+    return pages.join(small(templates, 100_000), "host", "left").select("page_id", "url", "html", "template") \
         .mapInArrow(_extract, "page_id long, url string, text string")
 
 

@@ -99,6 +99,18 @@ def region_texts(spark, bodies):
     return [r.text for r in sorted(main_text(frame).collect())]
 
 
+def test_text_beside_the_largest_section_is_kept(spark):
+    page = "<body><article><h1>Title {0}</h1><p>Lead {0}</p><div class=body>{1}</div></article></body>"
+    parts = "<body><div id=one>Short {0}</div><div id=two>{1}</div></body>"
+    copy = "<body><div class=logo>Us</div><div class=content><p>Always the same</p></div></body>"
+    words = ["long text " * (20 + i) for i in range(3)]
+    assert region_texts(spark, [page.format(i, w) for i, w in enumerate(words)]) == \
+        [f"Title {i}\nLead {i}\n{w.strip()}" for i, w in enumerate(words)]
+    assert region_texts(spark, [parts.format(i, w) for i, w in enumerate(words)]) == \
+        [f"Short {i}\n{w.strip()}" for i, w in enumerate(words)]
+    assert region_texts(spark, [copy] * 3) == ["Us\nAlways the same"] * 3
+
+
 def test_names_of_whole_pages_and_parts_of_names_are_no_asides(spark):
     page = ("<body class='has-sidebar sidebar'><article class='post no-sidebar comments'><div class=entry-header>Title {0}</div>"
             "<p>Text {0}</p><div class='box cookie-notice'>Cookies {0}</div></article></body>")
