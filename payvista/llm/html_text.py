@@ -1,6 +1,7 @@
-"""Main text of web pages, by a template inferred for each host.
+"""Main text of web pages, by templates inferred for each host.
 
-The pages of a site share a template. A few pages of every host are compared: text that stands at
+The pages of a site are made from a few templates. Pages of a host with the same sections
+form a group, and a few pages of each group are compared: text that stands at
 the same place on all of them belongs to the template. The main region of a
 page is the innermost section that holds all of its other text, so only menus,
 notices and the like, and text of the template, can be left out.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from payvista.llm.staging import small, staged, texts
 from payvista.llm.url_filter import host_and_path
 
-SAMPLE = 8  # pages of a host that its template is inferred from
+SAMPLE = 8  # pages of a group that its template is inferred from
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = set("a abbr b bdi bdo br cite code data dfn em font i img kbd mark q s samp small span strong sub sup time u "
               "var wbr".split())
@@ -39,6 +40,10 @@ _ASIDE_NAMES = re.compile(rf"(?<!\S)({_PLACE}[_-])*{_ASIDE_NAME}([_-]({_ASIDE_NA
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}, "option": {"option"}}
 
+# The different sections of a page, whatever their order and the numbers in their names.
+_SKELETON = r"""xxhash64(array_sort(array_distinct(regexp_extract_all(regexp_replace(lower(html), '[0-9]+', ''),
+    r'<(?:body|main|article|section|div|table)\b[^>]*>', 0))))"""
+
 
 @dataclass
 class Text:
@@ -170,7 +175,7 @@ def infer(pages: list[str | None]) -> list[int]:
 
 
 def _template(pages: pd.DataFrame) -> pd.DataFrame:
-    return pages[["host"]].head(1).assign(template=[infer(list(pages.html))])
+    return pages[["host", "skeleton"]].head(1).assign(template=[infer(list(pages.html))])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,16 +197,17 @@ def main_text(pages: DataFrame) -> DataFrame:
     adverts, forms and comments there. Null and empty pages have an empty text; pages
     without a host count as one host.
     """
-    pages = pages.select("page_id", "url", "html").withColumn("host", host_and_path("url")[0])
-    keys = staged(pages.select("page_id", "host"), "hosts")
-    chosen = (keys.groupBy("host", F.expr(f"pmod(xxhash64(page_id), {SAMPLE})").alias("slot"))
+    pages = pages.select("page_id", "url", "html").withColumns(
+        {"host": host_and_path("url")[0], "skeleton": F.expr(_SKELETON)})
+    keys = staged(pages.select("page_id", "host", "skeleton"), "skeletons")
+    chosen = (keys.groupBy("host", "skeleton", F.expr(f"pmod(xxhash64(page_id), {SAMPLE})").alias("slot"))
               .agg(F.min("page_id").alias("page_id"))
-              .groupBy("host").agg(F.collect_list("page_id").alias("ids"))
+              .groupBy("host", "skeleton").agg(F.collect_list("page_id").alias("ids"))
               .where("size(ids) > 1").select(F.explode("ids").alias("page_id")))  # one page alone has no template
-    templates = staged(pages.join(small(staged(chosen, "sample")), "page_id", "left_semi").select("host", "html")
-                       .groupBy("host")
-                       .applyInPandas(_template, "host string, template array<long>"), "templates")
-    return pages.join(small(templates, 100_000), "host", "left").select("page_id", "url", "html", "template") \
+    templates = staged(pages.join(small(staged(chosen, "sample")), "page_id", "left_semi").select("host", "skeleton", "html")
+                       .groupBy("host", "skeleton")
+                       .applyInPandas(_template, "host string, skeleton long, template array<long>"), "templates")
+    return pages.join(small(templates, 100_000), ["host", "skeleton"], "left").select("page_id", "url", "html", "template") \
         .mapInArrow(_extract, "page_id long, url string, text string")
 
 

@@ -117,6 +117,13 @@ def test_names_of_whole_pages_and_parts_of_names_are_no_asides(spark):
     assert region_texts(spark, [page.format(i) for i in range(2)]) == [f"Title {i}\nText {i}" for i in range(2)]
 
 
+def test_pages_of_a_rare_template_are_read_by_it(spark):
+    common = "<body><div class=top>Shop</div><div class=text>Article {}</div></body>"
+    rare = "<body><div class=top>Forum</div><div class=text>Rules</div><div class=thread>Question {}</div></body>"
+    bodies = [common.format(i) for i in range(60)] + [rare.format(i) for i in range(60, 63)]
+    assert region_texts(spark, bodies) == [f"{'Article' if i < 60 else 'Question'} {i}" for i in range(63)]
+
+
 def test_checksums_are_of_32_bit_ids(spark):
     row = packed(documents(spark).where("doc_id = 3")).first()
     assert zlib.crc32(np.array(encoded("One text."), "<u4").tobytes()) == zlib.crc32(bytes(row.ids))
