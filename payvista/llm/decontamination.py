@@ -4,8 +4,8 @@ Everything here is DataFrame and SQL functions. An item can only be similar to a
 window of a document that shares a word shingle with it. Each shared shingle says where the
 window lies: it starts as far before the shingle as the item does and has the
 item's length. Windows and items get 64-bit SimHash fingerprints of their words. Two
-fingerprints within 15 bits agree within 3 bits on one of four 16-bit blocks;
-so every item is indexed under all blocks within 3 bits of its own, and an equality
+fingerprints within 19 bits agree within 4 bits on one of four 16-bit blocks;
+so every item is indexed under all blocks within 4 bits of its own, and an equality
 join finds all fingerprints within the radius. Weighted shingle similarity then
 decides: the shingles that both texts have, counted as often as they occur in
 both, over those that either has.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from payvista.llm.staging import small, staged, texts
 
-RADIUS = 15
+RADIUS = 19
 _SPACES = " \t\n\v\f\r"
 
 
@@ -74,15 +74,15 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, leas
                              "fingerprint": _fingerprint("words")}).drop("words"))
     near = items.selectExpr("item_id", "item_shingles", "fingerprint AS item_fingerprint", "fingerprint") \
         .withColumn("block", F.explode(F.expr("sequence(0, 3)"))) \
-        .withColumn("flips", F.explode(F.expr("filter(sequence(0, 65535), m -> bit_count(m) <= 3)"))) \
+        .withColumn("flips", F.explode(F.expr("filter(sequence(0, 65535), m -> bit_count(m) <= 4)"))) \
         .selectExpr("item_id", "item_fingerprint", "block", f"{_block('block')} ^ flips AS key")
     windows = staged(windows, "windows")
-    candidates = (windows.select("doc_id", "start", "fingerprint", F.posexplode(F.array(
+    pairs = (windows.select("fingerprint").distinct().select("fingerprint", F.posexplode(F.array(
         *(F.expr(_block(str(k))) for k in range(4)))).alias("block", "key"))
         .join(small(staged(near, "blocks")), ["block", "key"])
         .where(f"bit_count(fingerprint ^ item_fingerprint) <= {RADIUS}")
-        .select("doc_id", "start", "fingerprint", "item_id").distinct())
-    return (candidates.join(windows, ["doc_id", "start", "fingerprint"])
+        .select("fingerprint", "item_id").distinct())
+    return (windows.join(small(staged(pairs, "pairs")), "fingerprint")
             .join(small(items.select("item_id", "item_shingles"), 10_000), "item_id")
             .withColumn("shared", F.expr(_SIMILARITY))
             .withColumn("similarity", F.expr("shared / (size(window_shingles) + size(item_shingles) - shared)"))

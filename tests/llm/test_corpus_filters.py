@@ -118,6 +118,18 @@ def test_benchmark_items_are_found(spark):
     assert without_benchmark(frame(spark, texts), bench.limit(0)).count() == len(texts)
 
 
+def test_near_copies_of_items_at_the_limit_are_found(spark):
+    items = [prose(400 + i, 23 + i) for i in range(40)]
+    texts = []
+    for i in range(1200):
+        item = items[i % 40]
+        changes = (len(item) - 4) // 9  # so many other words at the end leave a similarity of 0.8 or more
+        texts.append(" ".join(item[:-changes] + prose(5000 + i, changes)))
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated(frame(spark, texts), bench).collect()}
+    assert found == {(i, i % 40) for i in range(1200)}
+
+
 def test_toxicity_is_learnt_from_positives_and_unlabelled_text(spark):
     # "vile" stands for the words that mark toxic text
     texts = [" ".join(prose(i, 60) + ["vile", "viler"] * (i % 5 == 0)) for i in range(600)]
