@@ -26,7 +26,7 @@ from payvista.llm.words import spans_hash, words
 
 REACH = 2          # words on either side that a cut is compared with
 CHUNK_WORDS = 16   # least length of a chunk
-PASSAGE_WORDS = 30 # least length of a passage
+PASSAGE_WORDS = 20 # least length of what cuts enclose of a passage; a repeat of over 50 words has that
 
 
 def cuts(hashes: np.ndarray) -> np.ndarray:

@@ -104,6 +104,13 @@ def test_repeats_stand_once(spark):
     assert without_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeats_of_just_over_fifty_words_are_found(spark):
+    passages = [prose(10_000 + i, 51) for i in range(1500)]
+    texts = [" ".join(w for i, p in enumerate(passages) for w in p + prose(seed + i, 30)) for seed in (20_000, 30_000)]
+    found = {r.start // 81 for r in repeated_spans(frame(spark, texts)).collect()}
+    assert found == set(range(1500))
+
+
 def test_benchmark_items_are_found(spark):
     items = [" ".join(prose(200 + i, 30 + i)) for i in range(12)]
     texts = ODD[:7] + [" ".join(prose(i, 80)) for i in range(4)]
