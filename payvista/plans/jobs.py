@@ -226,7 +226,7 @@ def dashboard_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
 
 
 def metric_query(spark: SparkSession, root: str) -> DataFrame:
-    """Example chart of the declarative builder: monthly failure rate per value segment.
+    """Example chart of the declarative builder: monthly failure rate without dormant merchants.
 
     Declared over the daily record labelled with segments: a one-month time
     axis, two metrics, a filter, and the default ordering by the axis.
