@@ -15,14 +15,14 @@ BATCH_TEXTS = 500
 _made: list[str] = []
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to shared storage and read it back.
+def staged(df: DataFrame, label: str, *folders: str) -> DataFrame:
+    """Write ``df`` to shared storage, with a folder for each value of ``folders``, and read it back.
 
     This cuts the lineage, so a table that several later steps read is made once
     and a lost executor costs only the tasks that were running on it.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.partitionBy(*folders).option("compression", "zstd").parquet(path)
     _made.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
