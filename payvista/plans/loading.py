@@ -58,9 +58,9 @@ def csv_roundtrip(spark: SparkSession, root: str, dest: str | None = None) -> Da
 
 
 def import_daily_rollup(daily: DataFrame, wh: Warehouse, batch_id: str = "seed") -> None:
-    """Store existing daily rollup rows as they are (partial rows stay partial)."""
+    """Store existing daily rollup rows as they are (partial rows stay partial); the batch's name marks them as imported."""
     write_batch(with_month(daily.select(*DAILY_COLUMNS), "daily_merchant_stats"), wh,
-                "daily_merchant_stats", batch_id, replace=True)
+                "daily_merchant_stats", f"import-{batch_id}", replace=True)
 
 
 def backfill_daily(spark: SparkSession, root: str, dest: str | None = None,

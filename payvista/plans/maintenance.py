@@ -8,6 +8,7 @@ a job that dies half way can simply be run again.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +17,16 @@ from pyspark.sql import functions as F
 from payvista.config import ROWS_PER_FILE
 from payvista.functions.columns import clock, month_key, parse_ts
 from payvista.operators.conform import conform_events
-from payvista.operators.rollups import (compact_minute_partials, daily_rollup, history_to_daily,
+from payvista.operators.rollups import (HLL_LG_K, compact_minute_partials, daily_rollup, history_to_daily,
                                         merge_daily_partials, minute_rollup)
 from payvista.plans.inputs import parse_merchants
-from payvista.schemas import DAILY_COLUMNS, EVENT_COLUMNS, HISTORY, MERCHANTS_EXPORT
+from payvista.schemas import DAILY_COLUMNS, EVENT_COLUMNS, HISTORY, MERCHANTS_EXPORT, MONEY_SUM
 from payvista.session import ensure_utc, scratch_path
 from payvista.sources.csv import read_csv
-from payvista.sources.store import SORT_COLUMNS, TABLE_SCHEMAS, Warehouse, replace_month, with_month, write_batch
+from payvista.sources.store import FROM_HISTORY, SORT_COLUMNS, TABLE_SCHEMAS, Warehouse, replace_month, with_month, write_batch
 
 __all__ = ["ingest_batch", "append_events", "read_events", "load_merchants", "backfill_daily",
-           "backfill_reconciliation", "rebuild_rollups", "compact_events", "compact_rollups",
+           "backfill_reconciliation", "rebuild_rollups", "remove_resent_events", "compact_events", "compact_rollups",
            "apply_retention", "retention_audit", "expired_months", "month_list", "read_history",
            "with_month", "write_batch", "replace_month"]
 
@@ -153,23 +154,26 @@ def rebuild_rollups(wh: Warehouse, months: list[int]) -> DataFrame:
     """Recompute both rollups of the listed months from the stored raw events.
 
     A month is refused when it holds no raw events or when its daily rows came
-    from a history backfill (raw events never existed for it). Returns the daily
-    rollup read back merged.
+    from a history backfill or an imported rollup (raw events never existed for
+    them). A batch that is still being written, or that failed half-way and will be
+    written again, keeps its own rows. Returns the daily rollup read back merged.
     """
-    spark = wh.spark
-    ensure_utc(spark)
+    ensure_utc(wh.spark)
+    _finish_swaps(wh)
     months = sorted(set(int(m) for m in months))
-    events = wh.events().filter(F.col("month").isin(months))
-    have = {r[0] for r in events.select("month").distinct().collect()}
-    backfilled = {r[0] for r in wh.daily().filter(F.col("month").isin(months) & F.col("batch_id").startswith("backfill"))
-                  .select("month").distinct().collect()}
-    bad = [m for m in months if m not in have or m in backfilled]
+    events, daily, minute = (_finished(wh, t) for t in ("events", "daily_merchant_stats", "platform_minute_stats"))
+    have = {r[0] for r in events.filter(F.col("month").isin(months)).select("month").distinct().collect()}
+    imported = {r[0] for r in daily.filter(F.col("month").isin(months) & F.col("batch_id").rlike(FROM_HISTORY))
+                .select("month").distinct().collect()}
+    bad = [m for m in months if m not in have or m in imported]
     if bad:
         raise ValueError(f"months without complete raw events: {bad}")
+    swap = _Swap(wh)
     for m in months:
-        month_events = wh.events().filter(F.col("month") == m).select(*EVENT_COLUMNS)
-        replace_month(daily_rollup(month_events), wh, "daily_merchant_stats", m, "rebuild")
-        replace_month(minute_rollup(month_events), wh, "platform_minute_stats", m, "rebuild")
+        month_events = events.filter(F.col("month") == m).select(*EVENT_COLUMNS)
+        swap.add("daily_merchant_stats", m, daily, daily_rollup(month_events), "rebuild")
+        swap.add("platform_minute_stats", m, minute, minute_rollup(month_events), "rebuild")
+    swap.apply()
     return merge_daily_partials(wh.daily())
 
 
@@ -190,56 +194,116 @@ def _mark(wh: Warehouse, state: str, batch_id: str) -> None:
     fs.create(p, True).close()
 
 
-def _finish_swaps(wh: Warehouse, table: str) -> None:
-    """Complete the compactions of a table that have a plan: drop what was folded, move the result in.
+def _marks(wh: Warehouse, state: str) -> set[str]:
+    fs, folder, _ = _fs(wh.spark, f"{wh.root}/_batches/{state}")
+    return {f.getPath().getName() for f in fs.listStatus(folder)} if fs.exists(folder) else set()
+
+
+def _finished(wh: Warehouse, table: str) -> DataFrame:
+    """Rows of the batches that were complete when this is called; files that appear later are not among them."""
+    done = _marks(wh, "done")
+    rows = wh.read(table)  # lists the files
+    return rows.filter(~F.col("batch_id").isin(sorted(_marks(wh, "open") - done)))
+
+
+class _Swap:
+    """Replaces batches of several months and tables together.
 
-    A plan names the folders that were read, so batches that arrived later stay.
+    The new rows are written beside the tables first, then a plan of all changes, then
+    the changes are made. A run that dies before the plan has changed nothing; one
+    that dies after it is finished by the next job. Batches that arrive in between stay.
     """
-    fs, parent, jvm = _fs(wh.spark, f"{wh.root}/_staging/{table}")
+
+    def __init__(self, wh: Warehouse):
+        self.wh, self.run, self.plan = wh, uuid.uuid4().hex[:12], []
+        self.staging = f"{wh.root}/_staging/{self.run}"
+
+    def add(self, table: str, month: int, replaced: DataFrame | None, rows: DataFrame, name: str) -> None:
+        """Put ``rows`` in the place of a month's batches in ``replaced``, or beside what is there."""
+        old = [] if replaced is None else \
+            [r[0] for r in replaced.filter(F.col("month") == month).select("batch_id").distinct().orderBy("batch_id").collect()]
+        cols = [f.name for f in TABLE_SCHEMAS[table].fields if f.name not in ("month", "batch_id")]
+        keys = SORT_COLUMNS[table]
+        (rows.select(*cols).repartitionByRange(*keys).sortWithinPartitions(*keys)
+         .write.parquet(f"{self.staging}/{table}-{month}"))
+        # the name keeps the origin of history, which has no raw events to rebuild it from
+        origin = "import-" if name == "compacted" and any(re.match(FROM_HISTORY, b) for b in old) else ""
+        self.plan.append("\t".join([table, str(month), f"{origin}{name}-{self.run}", *old]))
+
+    def apply(self) -> None:
+        if not self.plan:
+            return
+        fs, part, jvm = _fs(self.wh.spark, f"{self.staging}/plan.part")
+        out = fs.create(part, True)
+        out.write(bytearray("\n".join(self.plan).encode()))
+        out.close()
+        fs.rename(part, jvm.org.apache.hadoop.fs.Path(f"{self.staging}/plan.txt"))
+        _finish_swaps(self.wh)
+
+
+def _finish_swaps(wh: Warehouse) -> None:
+    """Make the changes of every swap that has a plan: drop what was replaced, move the new rows in."""
+    fs, parent, jvm = _fs(wh.spark, f"{wh.root}/_staging")
     Path = jvm.org.apache.hadoop.fs.Path
     for found in fs.listStatus(parent) if fs.exists(parent) else []:
         plan = Path(found.getPath(), "plan.txt")
         if not fs.exists(plan):
-            continue  # the run died before its copy was complete; nothing was changed
-        month, target, *folded = (r[0] for r in wh.spark.read.text(plan.toString()).collect())
-        for batch_id in folded:
-            fs.delete(Path(f"{wh.month_path(table, int(month))}/batch_id={batch_id}"), True)
-        data = Path(found.getPath(), "data")
-        if fs.exists(data) and not fs.rename(data, Path(f"{wh.month_path(table, int(month))}/batch_id={target}")):
-            raise OSError(f"cannot move the compacted month {month} of {table} into place")
+            continue
+        for line in wh.spark.read.text(plan.toString()).collect():
+            table, month, target, *old = line[0].split("\t")
+            folder = wh.month_path(table, int(month))
+            for batch_id in old:
+                fs.delete(Path(f"{folder}/batch_id={batch_id}"), True)
+            data = Path(found.getPath(), f"{table}-{month}")
+            fs.mkdirs(Path(folder))
+            if fs.exists(data) and not fs.rename(data, Path(f"{folder}/batch_id={target}")):
+                raise OSError(f"cannot move the new rows of month {month} of {table} into place")
         fs.delete(found.getPath(), True)
 
 
-def _compact_month(wh: Warehouse, table: str, month: int, fold) -> None:
-    """Fold the completed batches of one month into one, beside those that are still being written.
+def _compact(wh: Warehouse, table: str, months: list[int] | None, fold) -> None:
+    """Fold the completed batches of each month into one, beside those that are still being written."""
+    _finish_swaps(wh)
+    rows = _finished(wh, table)
+    found = sorted(r[0] for r in rows.select("month").distinct().collect())
+    for m in found if months is None else sorted(set(found) & set(months)):
+        swap = _Swap(wh)
+        swap.add(table, m, rows, fold(rows.filter(F.col("month") == m)), "compacted")
+        swap.apply()
+
+
+def remove_resent_events(wh: Warehouse) -> DataFrame:
+    """Keep every payment once where flushes were sent, and stored, more than once.
 
-    The folded copy is written first, then a plan of the swap, then the swap is
-    made. A run that dies after the plan is finished by the next one.
+    Rows that are equal in all stored columns are one payment, whichever batches brought
+    them. Only months with such rows are written again. The rollups get partial rows
+    with negative counts for what was removed, so nothing else in them is touched;
+    the distinct merchants of a minute stay the same, as one copy of each payment stays. Returns
+    the number of removed rows per month (``month``, ``removed``).
     """
-    rows = wh.read(table).filter(F.col("month") == month)
-    folded = [b for (b,) in rows.select("batch_id").distinct().orderBy("batch_id").collect()
-              if _marked(wh, "done", b) or not _marked(wh, "open", b)]
-    if not folded:
-        return
-    run = uuid.uuid4().hex[:12]
-    # the name keeps the origin of history, which has no raw events to rebuild it from
-    target = f"{'backfill-' if any(b.startswith('backfill') for b in folded) else ''}compacted-{run}"
-    staging = f"{wh.root}/_staging/{table}/{run}"
-    cols = [f.name for f in TABLE_SCHEMAS[table].fields if f.name not in ("month", "batch_id")]
-    keys = SORT_COLUMNS[table]
-    (fold(rows.filter(F.col("batch_id").isin(folded)).select(*cols)).repartitionByRange(*keys)
-     .sortWithinPartitions(*keys).write.parquet(f"{staging}/data"))
-    fs, plan, jvm = _fs(wh.spark, f"{staging}/plan.txt")
-    out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{staging}/plan.part"), True)
-    out.write(bytearray("\n".join([str(int(month)), target, *folded]).encode()))
-    out.close()
-    fs.rename(jvm.org.apache.hadoop.fs.Path(f"{staging}/plan.part"), plan)
-    _finish_swaps(wh, table)
-
-
-def _months(wh: Warehouse, table: str) -> list[int]:
-    _finish_swaps(wh, table)
-    return sorted(r[0] for r in wh.read(table).select("month").distinct().collect())
+    spark = wh.spark
+    ensure_utc(spark)
+    _finish_swaps(wh)
+    events, path = _finished(wh, "events"), scratch_path(spark, "repeats")
+    (events.groupBy("month", *EVENT_COLUMNS).agg(F.expr("count(1) - 1 AS extra")).filter("extra > 0")
+     .write.parquet(path))
+    repeats = spark.read.parquet(path)
+    removed = repeats.groupBy("month").agg(F.sum("extra").alias("removed")).orderBy("month")
+    swap, money = _Swap(wh), MONEY_SUM.simpleString()
+    for m, _ in removed.collect():
+        gone = repeats.filter(F.col("month") == m)
+        daily = gone.selectExpr("to_date(event_time) AS day", "merchant_id", "-extra AS txn_count",
+                                "IF(status = 'Failed', -extra, 0) AS failed_count",
+                                f"IF(status = 'Success', CAST(-extra * amount AS {money}), 0) AS success_amount")
+        minute = gone.groupBy(F.date_trunc("minute", "event_time").alias("minute")).agg(
+            F.expr("-sum(extra) AS txn_count"), F.expr("-sum(IF(status = 'Failed', extra, 0)) AS failed_count"),
+            F.expr(f"CAST(-sum(extra * amount) AS {money}) AS amount_sum"),
+            F.hll_sketch_agg("merchant_id", HLL_LG_K).alias("active_merchants"))
+        swap.add("events", m, events, events.filter(F.col("month") == m).dropDuplicates(EVENT_COLUMNS), "compacted")
+        swap.add("daily_merchant_stats", m, None, merge_daily_partials(daily), "repair")
+        swap.add("platform_minute_stats", m, None, minute, "repair")
+    swap.apply()
+    return removed
 
 
 def compact_events(wh: Warehouse, months: list[int] | None = None) -> DataFrame:
@@ -248,17 +312,14 @@ def compact_events(wh: Warehouse, months: list[int] | None = None) -> DataFrame:
     Only completed batches are folded; one that is being written, or that failed
     half-way and will be written again, stays as it is.
     """
-    for m in (set(_months(wh, "events")) & set(months) if months else _months(wh, "events")):
-        _compact_month(wh, "events", m, lambda df: df)
+    _compact(wh, "events", months, lambda df: df)
     return read_events(wh)
 
 
 def compact_rollups(wh: Warehouse, months: list[int] | None = None) -> DataFrame:
     """Fold the partial rows of both rollups into one row per key; answers unchanged."""
-    for m in (set(_months(wh, "daily_merchant_stats")) & set(months) if months else _months(wh, "daily_merchant_stats")):
-        _compact_month(wh, "daily_merchant_stats", m, merge_daily_partials)
-    for m in (set(_months(wh, "platform_minute_stats")) & set(months) if months else _months(wh, "platform_minute_stats")):
-        _compact_month(wh, "platform_minute_stats", m, compact_minute_partials)
+    _compact(wh, "daily_merchant_stats", months, merge_daily_partials)
+    _compact(wh, "platform_minute_stats", months, compact_minute_partials)
     return wh.daily().select(*DAILY_COLUMNS)
 
 

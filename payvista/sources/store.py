@@ -43,6 +43,10 @@ SORT_COLUMNS = {"events": ["merchant_id", "event_time"], "platform_minute_stats"
                 "daily_merchant_stats": ["merchant_id", "day"]}
 
 
+# Batches of daily rows that have no raw events to rebuild them from: backfilled history and imported rollups.
+FROM_HISTORY = "^(backfill|import)"
+
+
 class Warehouse:
     """Paths and typed readers of the stored tables under ``root``."""
 

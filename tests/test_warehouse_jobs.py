@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payvista.operators.conform import conform_events
-from payvista.operators.rollups import merge_daily_partials, merge_minute_partials
+from payvista.operators.rollups import daily_rollup, merge_daily_partials, merge_minute_partials, minute_rollup
 from payvista.plans import checks as C
 from payvista.plans import jobs
 from payvista.plans import maintenance as M
@@ -159,8 +159,8 @@ def test_compaction_that_died_keeps_later_batches_and_skips_replays(spark, scrat
     M.ingest_batch(parts[0], wh, "e000000000")
     M.ingest_batch(parts[1], wh, "e000000001")
 
-    def dies(wh, table):
-        if M._fs(spark, f"{wh.root}/_staging/{table}")[0].exists(M._fs(spark, f"{wh.root}/_staging/{table}")[1]):
+    def dies(wh):
+        if os.path.exists(f"{wh.root}/_staging"):
             raise RuntimeError("made-up failure before the swap")
 
     with monkeypatch.context() as m:
@@ -228,3 +228,69 @@ def test_results_do_not_depend_on_the_host_time_zone(spark, monkeypatch):
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def _rollups(wh):
+    return rows_of(merge_daily_partials(wh.daily())), rows_of(merge_minute_partials(wh.minute()))
+
+
+def _fresh(wh):
+    """Both rollups as a new aggregation of the stored events gives them."""
+    events = M.read_events(wh)
+    return rows_of(daily_rollup(events)), rows_of(merge_minute_partials(minute_rollup(events)))
+
+
+def test_rebuild_before_a_failed_batch_is_written_again(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch + "/wh").create_tables()
+    raw = RawInputs(spark, data_dir("sf0.001")).payment_events
+    M.ingest_batch(raw.filter("flush_id % 2 = 0"), wh, "e000000000")
+    failed = raw.filter("flush_id % 2 = 1")
+    with monkeypatch.context() as m:
+        m.setattr(M, "minute_rollup", lambda df: 1 / 0)  # made-up failure after the events were written
+        with pytest.raises(ZeroDivisionError):
+            M.ingest_batch(failed, wh, "e000000001")
+    M.rebuild_rollups(wh, [r[0] for r in wh.events().select("month").distinct().collect()])
+    M.ingest_batch(failed, wh, "e000000001")
+    assert _rollups(wh) == _fresh(wh)
+
+
+def test_imported_months_are_not_rebuilt(spark, scratch):
+    wh = Warehouse(spark, scratch + "/wh").create_tables()
+    # made-up rollup rows, and one late event in their month
+    old = spark.createDataFrame([(dt.date(2024, 1, 5), "A", 31, 1, Decimal("2.00"))], wh.daily().select(*DAILY_COLUMNS).schema)
+    import_daily_rollup(old, wh)
+    _ingest_rows(spark, wh, [_ev("t1", dt.datetime(2024, 1, 9))], "e000000000")
+    for _ in range(2):
+        with pytest.raises(ValueError):
+            M.rebuild_rollups(wh, [202401])
+        M.compact_rollups(wh)
+    assert wh.daily().agg(F.sum("txn_count")).first()[0] == 32
+
+
+def test_resent_events_are_removed_once(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch + "/wh").create_tables()
+    history = RawInputs(spark, data_dir("sf0.001")).history_txns.filter("transaction_date >= '2026-07-01'")
+    M.backfill_daily(history, wh, [202607])
+    backfilled = _sorted_daily(wh.daily())
+    raw = RawInputs(spark, data_dir("sf0.001")).payment_events
+    M.ingest_batch(raw, wh, "e000000000")
+    M.ingest_batch(raw.filter("flush_id % 5 = 0"), wh, "e000000001")  # made up: flushes that are sent again
+    changed = raw.limit(20).withColumn("amount", F.expr("amount + 1"))  # same ids, other payments
+    M.ingest_batch(changed, wh, "e000000002")
+    distinct = sorted(set(rows_of(M.read_events(wh))), key=str)
+    n = M.read_events(wh).count()
+    with monkeypatch.context() as m:  # a run that dies before its plan changes nothing
+        m.setattr(M._Swap, "apply", lambda self: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            M.remove_resent_events(wh)
+    assert M.read_events(wh).count() == n
+    removed = M.remove_resent_events(wh).collect()
+    assert sum(r.removed for r in removed) == n - len(distinct)
+    assert sorted(rows_of(M.read_events(wh)), key=str) == distinct
+    daily, minute = _rollups(wh)
+    fresh_daily, fresh_minute = _fresh(wh)
+    assert minute == fresh_minute
+    assert daily == sorted(fresh_daily + backfilled)
+    assert M.remove_resent_events(wh).count() == 0
+    M.compact_rollups(wh)
+    assert _rollups(wh) == (daily, minute)
