@@ -109,3 +109,19 @@ def global_ntile(df: DataFrame, order: list[Column], buckets: int, out_col: str,
     pos = global_position(df, order, partitions=partitions, position_col="_pos")
     return (pos.withColumn(out_col, ntile_of_position(F.col("_pos"), F.col("_total"), buckets))
             .drop("_pos", "_total"))
+
+
+def grouped_ntile(df: DataFrame, group: str, order: list, buckets: int, out_col: str,
+                  partitions: int | None = None) -> DataFrame:
+    """``ntile(buckets) OVER (PARTITION BY group ORDER BY order)`` for few large groups.
+
+    All groups are ranked in one order, so a group may span many tasks; a row's position
+    in its group follows from the sizes of the groups before it. ``group`` must have few values.
+    """
+    before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)  # one row per group
+    sizes = (df.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
+             .withColumn("_before", F.coalesce(F.sum("_size").over(before), F.lit(0))))
+    pos = global_position(df, [group, *order], partitions=partitions)
+    return (pos.join(F.broadcast(sizes), group)
+            .withColumn(out_col, ntile_of_position(F.col("_pos") - F.col("_before"), F.col("_size"), buckets))
+            .drop("_pos", "_total", "_size", "_before"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payvista.config import DEFAULT_AS_OF
 from payvista.operators import anomalies as A
+from payvista.operators import migration as G
 from payvista.operators import rollups as R
 from payvista.operators import segments as S
 from payvista.plans import reports as P
@@ -125,6 +126,12 @@ def segment_monthly_volume(spark: SparkSession, root: str) -> DataFrame:
     return S.segment_monthly_volume(i.record, S.segments_from_record(i.merchants, i.record))
 
 
+def segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants that moved from one value segment to another, or stayed, month by month."""
+    i = Inputs(spark, root)
+    return G.segment_migration(G.monthly_segments(i.merchants, i.record))
+
+
 # -- watchlist ---------------------------------------------------------------
 
 def recent_failure_stats(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -201,6 +208,15 @@ def watchlist_backtest(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days
     return watchlist_replay(i.events, i.record, i.merchants, end - _dt.timedelta(days=days), end)
 
 
+def incident_log(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 3) -> DataFrame:
+    """Failure incidents of the ``days`` before ``as_of``: how long, how bad, what failed and why."""
+    import datetime as _dt
+    from payvista.functions.columns import parse_ts
+    from payvista.operators.incidents import incident_log as log
+    end = parse_ts(as_of)
+    return log(watchlist_backtest(spark, root, as_of, days), Inputs(spark, root).events, end - _dt.timedelta(days=days), end)
+
+
 def detector_check_backtest(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 3) -> DataFrame:
     """The detector check at every 30-second refresh of the ``days`` before ``as_of``."""
     import datetime as _dt

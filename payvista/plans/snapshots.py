@@ -4,15 +4,19 @@ A snapshot is a distributed Parquet copy of each table (partition layout
 kept) plus a manifest with the row count of every copied table. Restore
 copies tables back into a warehouse, all of them or one under a new name, and
 :func:`restore_report` checks counts and row multisets.
+
+With the ingest stream's checkpoint, a snapshot also holds the stream's position. After
+:func:`recover` the stream continues from there, so every payment is stored once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payvista.sources.store import TABLE_SCHEMAS, Warehouse
 
+INGEST_NAME = "payvista_ingest"
 STORED_TABLES = ("merchants", "events", "platform_minute_stats", "daily_merchant_stats")
 
 
@@ -23,9 +27,41 @@ def _copy(df: DataFrame, table: str, dest: str) -> None:
     w.parquet(dest)
 
 
-def snapshot(wh: Warehouse, dest: str, tables=STORED_TABLES) -> DataFrame:
-    """Copy ``tables`` to ``dest`` and write a manifest of their row counts; returns the manifest."""
+def _copy_folder(spark: SparkSession, src: str, dest: str) -> None:
+    """Copy a folder of small files, such as a checkpoint, if there is one."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    a, b = (jvm.org.apache.hadoop.fs.Path(p) for p in (src, dest))
+    if b.getFileSystem(conf).exists(b):
+        raise FileExistsError(f"{dest} exists already")
+    if a.getFileSystem(conf).exists(a):
+        jvm.org.apache.hadoop.fs.FileUtil.copy(a.getFileSystem(conf), a, b.getFileSystem(conf), b, False, conf)
+
+
+def _refuse_during_ingest(spark: SparkSession) -> None:
+    if any(q.name == INGEST_NAME for q in spark.streams.active):
+        raise RuntimeError("stop the ingest stream first; its position must match the tables")
+
+
+def stored_totals(wh: Warehouse) -> DataFrame:
+    """Per stored table (``table_name``) what it stands for, as ``total``: its rows, or the payments in a rollup."""
+    out = None
+    for t in STORED_TABLES:
+        count = F.sum("txn_count") if "txn_count" in TABLE_SCHEMAS[t].names else F.count(F.lit(1))
+        row = wh.read(t).agg(F.coalesce(count, F.lit(0)).cast("long").alias("total")).select(F.lit(t).alias("table_name"), "total")
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def snapshot(wh: Warehouse, dest: str, tables=STORED_TABLES, checkpoint: str | None = None) -> DataFrame:
+    """Copy ``tables`` to ``dest`` and write a manifest of their row counts; returns the manifest.
+
+    With the ingest stream's ``checkpoint`` its position is saved too; the stream must be stopped.
+    """
     spark = wh.spark
+    if checkpoint:
+        _refuse_during_ingest(spark)
+        _copy_folder(spark, checkpoint, f"{dest}/_position")
+        _copy_folder(spark, f"{wh.root}/_batches", f"{dest}/_batches")
     counts = None
     for t in tables:
         _copy(wh.read(t), t, f"{dest}/{t}")
@@ -52,6 +88,26 @@ def restore(spark, src: str, target: Warehouse, table: str | None = None, as_nam
     return written
 
 
+def recover(spark: SparkSession, src: str, target: Warehouse, checkpoint: str) -> DataFrame:
+    """Bring back all tables and the ingest position of snapshot ``src`` after they were lost.
+
+    ``target`` and ``checkpoint`` must not hold an earlier state. The row counts are compared with the
+    manifest before the position is restored, so ingest can't resume on tables that are incomplete.
+    Returns :func:`stored_totals` as of the restore.
+    """
+    _refuse_during_ingest(spark)
+    target.create_tables()
+    restore(spark, src, target)
+    wrong = [f"{r.table_name}: {n} of {r.rows} rows" for r in read_manifest(spark, src).collect()
+             if (n := target.read(r.table_name).count()) != r.rows]
+    if wrong:
+        raise ValueError(f"the restored tables differ from the snapshot: {', '.join(wrong)}")
+    stored_totals(target).coalesce(1).write.json(f"{target.root}/_restored")
+    _copy_folder(spark, f"{src}/_batches", f"{target.root}/_batches")
+    _copy_folder(spark, f"{src}/_position", checkpoint)
+    return spark.read.schema("table_name string, total long").json(f"{target.root}/_restored")
+
+
 def restore_report(wh: Warehouse, src: str, restored: Warehouse, renamed: dict[str, str] | None = None) -> DataFrame:
     """Per table: manifest rows, restored rows, and whether the restored rows equal the originals.
 

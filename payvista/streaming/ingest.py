@@ -30,6 +30,7 @@ from payvista.operators.anomalies import WATCHLIST_COLUMNS, merchant_anomalies
 from payvista.operators.events import EventLog
 from payvista.operators.rollups import DailyRecord
 from payvista.plans.maintenance import ingest_batch
+from payvista.plans.snapshots import INGEST_NAME
 from payvista.schemas import RAW_EVENTS
 from payvista.session import ensure_utc
 from payvista.sources.store import Warehouse
@@ -138,4 +139,4 @@ def start_ingest(spark: SparkSession, source: DataFrame, wh: Warehouse, checkpoi
         writer = writer.trigger(availableNow=True)
     elif trigger_seconds:
         writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    return writer.queryName("payvista_ingest").start()
+    return writer.queryName(INGEST_NAME).start()
