@@ -54,7 +54,7 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, leas
 
     ``docs`` needs ``doc_id`` (long, a key) and ``text``, ``items`` needs
     ``item_id`` and ``text``; other columns are not read. Returns ``doc_id``,
-    ``item_id``, ``start`` (word position of the most similar window) and
+    ``item_id``, ``start`` (word position of the most similar window, the first of equals) and
     ``similarity``. Null, empty and blank texts match nothing.
     """
     docs = docs.select(F.col("doc_id").cast("long"), _words("text").alias("words"))
@@ -63,8 +63,13 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, leas
              .selectExpr("item_id", "size(words) AS n_words", "item_shingles", "fingerprint"))
     items = staged(items, "items")
     parts = staged(items.selectExpr("n_words", "posexplode(item_shingles) AS (offset, shingle)").distinct(), "shingles")
-    hits = (docs.select("doc_id", F.posexplode(_shingles("words", shingle_words)).alias("at", "shingle"))
-            .join(small(parts), "shingle")
+    runs = docs.select("doc_id", F.posexplode(_shingles("words", shingle_words)).alias("at", "shingle"))
+    # an item shorter than a shingle is one run, so runs of its length are looked up as well
+    for (size,) in items.where(f"n_words < {shingle_words}").select("n_words").distinct().collect():
+        run = ", ".join(f"words[i + {k}]" for k in range(size))
+        runs = runs.unionAll(docs.where(f"size(words) > {size}").select("doc_id", F.posexplode(F.expr(
+            f"transform(sequence(0, size(words) - {size}), i -> xxhash64(concat_ws(' ', {run})))")).alias("at", "shingle")))
+    hits = (runs.join(small(parts), "shingle")
             .selectExpr("doc_id", "greatest(at - offset, 0) AS start", "n_words + least(at - offset, 0) AS length")
             .distinct())
     places = staged(hits.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("places")), "places")
@@ -87,7 +92,7 @@ def contaminated(docs: DataFrame, items: DataFrame, shingle_words: int = 5, leas
             .withColumn("shared", F.expr(_SIMILARITY))
             .withColumn("similarity", F.expr("shared / (size(window_shingles) + size(item_shingles) - shared)"))
             .where(F.col("similarity") >= least)
-            .groupBy("doc_id", "item_id").agg(F.max_by("start", "similarity").alias("start"),
+            .groupBy("doc_id", "item_id").agg(F.expr("max_by(start, struct(similarity, -start)) AS start"),
                                               F.max("similarity").alias("similarity")))
 
 

@@ -25,10 +25,12 @@ from payvista.llm.url_filter import host_and_path
 
 SAMPLE = 8  # pages of a group that its template is inferred from
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
+_HEAD = set("html head title meta link base style script noscript template".split())
 _INLINE = set("a abbr b bdi bdo br cite code data dfn em font i img kbd mark q s samp small span strong sub sup time u "
               "var wbr".split())
 _SECTIONS = set("html body main article section div table tbody tr td center".split())
-_ASIDE = set("head nav header footer aside form script style noscript template button select textarea iframe svg "
+_DEEPEST = 200  # levels of the tree; what is nested deeper is read as if it stood in the last one
+_ASIDE = set("head title nav header footer aside form script style noscript template button select textarea iframe svg "
              "dialog menu".split())
 _WHOLE = set("html body main article".split())  # their names describe the page, such as "has-sidebar"
 _ASIDE_NAME = (r"(ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|sidebar|footer|header|cookies?|consent|notice|popup|"
@@ -75,6 +77,8 @@ class _Tree(HTMLParser):
         self.open = [self.root]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in _HEAD and len(self.open) > 1 and any(n.tag == "head" for n in self.open[1:3]):
+            self.handle_endtag("head")  # the end tag may be left out
         ended = _ENDS.get(tag, set() if tag in _INLINE else {"p"})
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag in ended:
@@ -85,6 +89,8 @@ class _Tree(HTMLParser):
         found = dict(attrs)
         node = Node(tag, " ".join(filter(None, (found.get("class"), found.get("id"), found.get("role")))))
         self.open[-1].children.append(node)
+        if len(self.open) > _DEEPEST and not node.aside:  # the empty element still ends the block before it
+            node = Node(tag, children=self.open[-1].children)
         if tag not in _VOID:
             self.open.append(node)
 
@@ -97,9 +103,13 @@ class _Tree(HTMLParser):
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag == tag:
                 del self.open[at:]
+                if at > _DEEPEST:
+                    self.open[-1].children.append(Node(tag))
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self.handle_endtag("head")
         self.open[-1].children.append(Text(data))
 
 
@@ -194,7 +204,7 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     ``pages`` needs ``page_id`` (long, a key), ``url`` and ``html``; other columns are
     not read. The text is what stands in the page's main region, without menus, notices,
-    adverts, forms and comments there. Null and empty pages have an empty text; pages
+    adverts, forms, comments and the ``header`` and ``footer`` elements there. Repeated rows stay repeated. Null and empty pages have an empty text; pages
     without a host count as one host.
     """
     pages = pages.select("page_id", "url", "html").withColumns(

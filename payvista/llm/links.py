@@ -15,14 +15,14 @@ def components(links: DataFrame) -> DataFrame:
     don't matter. Nodes without links don't appear. Each pass hangs the larger
     neighbours of every node, then the smaller ones, on its smallest neighbour,
     until the links form stars. The passes needed grow with the logarithm of the
-    number of nodes; only sums leave the executors.
+    number of nodes; only a count and a checksum leave the executors.
 
     Returns ``node`` and ``component``.
     """
     edges = staged(links.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct(), "links")
     before = None
     while True:
-        now = edges.agg(F.count("*"), F.sum("b"), F.expr("sum(xxhash64(a, b) >> 20)")).first()
+        now = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
         if now == before:
             return edges.selectExpr("a AS node", "b AS component").unionAll(
                 edges.selectExpr("b AS node", "b AS component").distinct())

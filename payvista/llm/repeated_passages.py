@@ -2,7 +2,8 @@
 
 A gear hash rolls over the words of a text: for each word it is shifted by one
 bit and the word's hash is added, over the last three words. A cut falls at every
-word whose value is the smallest among its neighbours. So cuts depend on a few
+word whose value is the smallest among its neighbours, and at every 17th word where that
+leaves a longer gap, as in a word repeated over and over. So cuts depend on a few
 words around them, and text inserted elsewhere doesn't move them. A chunk runs
 from a cut to the first cut at least 16 words on. Chunks with equal digests are
 equal, and each but the first in document order is a repeat. Overlapping and
@@ -26,6 +27,7 @@ from payvista.llm.words import spans_hash, words
 
 REACH = 2          # words on either side that a cut is compared with
 CHUNK_WORDS = 16   # least length of a chunk
+GAP_WORDS = 17     # greatest distance of two cuts; odd, so that the chunks of two alternating words begin with either
 PASSAGE_WORDS = 20 # least length of what cuts enclose of a passage; a repeat of over 50 words has that
 
 
@@ -40,7 +42,9 @@ def cuts(hashes: np.ndarray) -> np.ndarray:
     lowest = np.ones(n, dtype=bool)
     for step in range(1, REACH + 1):
         lowest &= (here < gear[REACH - step:REACH - step + n]) & (here <= gear[REACH + step:REACH + step + n])
-    return np.unique(np.concatenate(([0], np.flatnonzero(lowest), [n])))
+    at = np.unique(np.concatenate(([0], np.flatnonzero(lowest), [n])))
+    wide = np.flatnonzero(np.diff(at) > GAP_WORDS)
+    return np.unique(np.concatenate([at, *(np.arange(at[i], at[i + 1], GAP_WORDS) for i in wide)]))
 
 
 def chunks(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -27,14 +27,17 @@ def staged(df: DataFrame, label: str, *folders: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def release(spark: SparkSession) -> None:
-    """Delete the tables that :func:`staged` has made in this process so far.
+def made() -> list[str]:
+    """The tables that :func:`staged` has made in this process and that still exist, in order."""
+    return list(_made)
 
-    Call it only when every result that was built on them has been written.
-    """
+
+def release(spark: SparkSession, tables: list[str]) -> None:
+    """Delete ``tables`` of :func:`made`; every result that was built on them must have been written."""
     path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    while _made:
-        path = path_of(_made.pop())
+    for table in set(tables).intersection(_made):
+        _made.remove(table)
+        path = path_of(table)
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 

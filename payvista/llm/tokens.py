@@ -46,7 +46,13 @@ class WordTokens:
                 self._known[word] = ids[start:end].tobytes()
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
-        split = [(text or "").encode().lower().split() for text in texts]
+        # the vocabulary's special markers are found before a text is lower-cased
+        marked = {i: text for i, text in enumerate(texts) if text and "<|" in text}
+        known = dict(zip(marked, (ids.tobytes() for ids in self._encode([t.encode() for t in marked.values()]))))
+        split = [b"" if i in marked else (text or "").encode().lower() for i, text in enumerate(texts)]
+        return [known.get(i, ids) for i, ids in enumerate(self._looked_up([data.split() for data in split]))]
+
+    def _looked_up(self, split: list[list[bytes]]) -> list[bytes]:
         if len(self._known) > _MOST_WORDS:
             self._known = {}
         missing = set(filterfalse(self._known.__contains__, chain.from_iterable(split)))

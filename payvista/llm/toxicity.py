@@ -95,8 +95,8 @@ def _sample(docs: DataFrame, size: int) -> list[np.ndarray]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array([features(t.as_py()).tobytes() for t in batch.column(0)],
                                                        pa.binary())], ["features"])
-    total = docs.count()
-    chosen = docs.where(F.expr(f"pmod(xxhash64(doc_id), 1000000) < {int(1e6 * min(1, size / max(total, 1)))}"))
+    limit = -2**63 + 2**64 * size // max(docs.count(), size) - 1  # over all 64 bits, so no share is too small
+    chosen = docs.where(F.xxhash64("doc_id") <= F.lit(limit))
     return [np.frombuffer(r[0], np.int32) for r in chosen.select("text").mapInArrow(run, "features binary")
             .limit(2 * size).collect()]
 

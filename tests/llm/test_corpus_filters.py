@@ -5,12 +5,13 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from payvista.llm.decontamination import contaminated, without_benchmark
 from payvista.llm.links import components
 from payvista.llm.near_duplicates import near_duplicates
 from payvista.llm.quality import quality
 from payvista.llm.repeated_passages import repeated_spans, without_repeats
-from payvista.llm.toxicity import BUCKETS, features, fit, toxicity
+from payvista.llm.toxicity import BUCKETS, _sample, features, fit, toxicity
 from payvista.llm.url_filter import example_urls, filter_urls, train
 from payvista.llm.words import shingles, words
 
@@ -186,3 +187,47 @@ def test_url_rules_and_classifier(spark):
         ("a.org", "/", "org/"), ("b.com", "/de/", "com/de/"), ("", "", None), ("", "", None), ("", "", None), ("", "", None),
         ("win-casino.example.net", "/slots", None), ("botany.example.net", "/en/ferns", None)]
     assert [rows[i].verdict for i in (0, 1, 3, 4, 9, 10)] == ["block", "block", "allow", "block", "block", "allow"]
+
+
+def test_repeats_of_few_words_are_found(spark):
+    texts = [" ".join(prose(1, 40) + ["and"] * 60 + prose(2, 40)), " ".join(prose(3, 30) + ["and"] * 55),
+             " ".join(prose(4, 31) + ["x", "y"] * 40), " ".join(["y", "x"] * 30 + prose(5, 30))]
+    found = {r.doc_id: r.end - r.start for r in repeated_spans(frame(spark, texts)).collect() if r.doc_id in (1, 3)}
+    assert found[1] >= 50 and found[3] >= 50
+
+
+def test_items_under_five_words_are_found(spark):
+    texts = ["Some text that holds a Short  item here", "short item", "an item that is short", None, "a b c d e one f"]
+    items = spark.createDataFrame([(1, "short item"), (2, "one"), (3, ""), (4, "text that holds a")], "item_id int, text string")
+    found = {(r.doc_id, r.item_id, r.start) for r in contaminated(frame(spark, texts), items).collect()}
+    assert found == {(0, 1, 5), (1, 1, 0), (4, 2, 5), (0, 4, 1)}
+
+
+def test_large_ids_are_linked(spark):
+    ids = [2**62 + i for i in range(5)]
+    links = spark.createDataFrame([(ids[i], ids[i + 1]) for i in range(4)], "a long, b long")
+    assert {tuple(r) for r in components(links).collect()} == {(i, ids[0]) for i in ids}
+
+
+def test_a_tiny_share_still_gives_a_sample(spark):
+    many = spark.range(200_000).selectExpr("id AS doc_id", "'some text' AS text")
+    assert 0 < len(_sample(many, 40)) <= 80
+    assert len(_sample(many.limit(30), 40)) == 30
+
+
+def test_pipeline_on_odd_rows(spark, scratch):
+    """Every stage keeps the columns of the documents, whatever they are called."""
+    texts = ODD + [" ".join(prose(i, 80)) for i in range(12)] * 2
+    docs = spark.createDataFrame([(i, t, "mine", 5, None) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, score string, predicted int, lang string")
+    for table, schema in (("labels", "doc_id long, quality int, toxic int"), ("benchmark", "item_id long, text string")):
+        spark.createDataFrame([(1, None, 0) if table == "labels" else (1, "no such item")], schema).write.parquet(f"{scratch}/{table}.parquet")
+    for rows in (docs, docs.limit(0)):
+        kept = rows
+        for number, (_, stage) in enumerate(corpus_pipeline.STAGES):
+            stage(spark, kept, scratch).write.mode("overwrite").parquet(f"{scratch}/stage-{number}")
+            after = spark.read.parquet(f"{scratch}/stage-{number}")
+            assert number == 4 or after.columns == docs.columns
+            assert number == 4 or after.where("score <> 'mine' OR predicted <> 5").count() == 0
+            kept = after
+        assert (kept.count() > 0) == (rows is docs)

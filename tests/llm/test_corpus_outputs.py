@@ -15,7 +15,7 @@ from payvista.llm.token_counts import token_counts
 from payvista.llm.training_order import in_training_order, permuted
 
 # Made up for the tests: nulls, empty and repeated texts, odd characters, and a long text.
-TEXTS = [None, "", "  \n ", "One text.", "One text.", "Don't\x01stop <|endoftext|> it's 3.5€   é", "É́ ﬁ 漢字かな 🙂",
+TEXTS = [None, "", "  \n ", "One text.", "One text.", "One <|ENDOFTEXT|> two<|endoftext|>x <|Startoftext|>", "Don't\x01stop <|endoftext|> it's 3.5€   é", "É́ ﬁ 漢字かな 🙂",
          "a" * 5000, " ".join(f"word{i % 700}" for i in range(9000))]
 
 
@@ -124,6 +124,14 @@ def test_pages_of_a_rare_template_are_read_by_it(spark):
     assert region_texts(spark, bodies) == [f"{'Article' if i < 60 else 'Question'} {i}" for i in range(63)]
 
 
+def test_pages_without_an_end_of_the_head_and_deep_ones(spark):
+    deep = "<div>" * 5000 + "<p>Deep {0}<p>Two</p>" + "</div>" * 5000 + "After {0}"
+    pages = ["<html><head><title>T</title><meta charset=utf-8><body><p>Text {0}", "<head><title>T</title><p>Text {0}",
+             "<title>T</title>Text {0}", "<head><style>p</style>Text {0}"]
+    assert region_texts(spark, [p.format(i) for i, p in enumerate(pages)]) == [f"Text {i}" for i in range(4)]
+    assert region_texts(spark, [deep.format(i) for i in range(2)]) == [f"Deep {i}\nTwo\nAfter {i}" for i in range(2)]
+
+
 def test_checksums_are_of_32_bit_ids(spark):
     row = packed(documents(spark).where("doc_id = 3")).first()
     assert zlib.crc32(np.array(encoded("One text."), "<u4").tobytes()) == zlib.crc32(bytes(row.ids))
