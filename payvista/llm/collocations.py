@@ -15,6 +15,7 @@ early or in vain, but never wrongly: its first scan depends on nothing else.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -173,29 +174,37 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     docs = in_short_batches(docs).select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                                          F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     dealt = staged(docs.mapInArrow(_dealt, _ENCODED), "shards", "shard")
-    known = staged(dealt.where("shard = -1").groupBy("id", "lang", "word").agg(F.sum("n").alias("n"))
-                   .where(F.col("n") >= least), "words")
+    often = staged(dealt.where("shard = -1").groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "often")
+    known = staged(dealt.where("shard = -1").select("id", "lang", "word").join(small(often), "id").distinct(), "words")
     totals = dealt.where("shard >= 0").groupBy("lang").agg(F.sum("n").alias("total"))
     bits = min(26, max(16, (16 * known.count()).bit_length()))  # at most 64 MB
     since = np.full(1 << bits, _NEVER, np.uint8)
     _mark(since, known.select(F.col("id").alias("key")), 0)
 
-    counts, step, last = None, 0, SHARDS
+    counts, strong, settled, step, last = [], [], [], 0, SHARDS
     while step < last:
         sent = spark.sparkContext.broadcast(since)
         now = staged(dealt.where(F.col("shard") == step % SHARDS).select("ids")
                      .mapInArrow(_counted(sent, step, longest), "key long, size int, n long")
-                     .groupBy("key", "size").agg(F.sum("n").alias("n")), "counts")
-        counts = now if counts is None else counts.unionAll(now)
+                     .groupBy("key", "size").agg(F.sum("n").alias("n")), "counts", "size")
+        counts.append(now)
+        # what reaches the threshold has an equal share of it in one of the scans at least
+        strong.append(staged(now.where(F.col("n") >= -(-least // SHARDS)).select("key", "size"), "strong", "size"))
         step += 1
-        # what has reached the threshold has an equal share of it in one of the scans at least
-        strong = staged(counts.where(F.col("n") >= -(-least // min(step, SHARDS))).select("key").distinct(), "strong")
-        reached = counts.join(small(strong), "key", "left_semi").groupBy("key", "size").agg(F.sum("n").alias("n")) \
-            .where(F.col("n") >= least)
+        # phrases of ``size`` words and fewer have been counted in every shard
+        size = 1 + step // SHARDS
+        keys, rows = (reduce(DataFrame.unionAll, tables).where(F.col("size") >= size) for tables in (strong, counts))
+        reached = staged(rows.join(small(keys.select("key").distinct()), "key", "left_semi").groupBy("key", "size")
+                         .agg(F.sum("n").alias("n")).where(F.col("n") >= least), "reached")
         if _mark(since, reached.where(F.col("size") < longest), step):
             last = step + SHARDS  # longer phrases may have become due
+        if step % SHARDS == 0:
+            settled.append(reached.where(F.col("size") == size))
+            counts = [c.where(F.col("size") > size) for c in counts]
+            strong = [k.where(F.col("size") > size) for k in strong]
         sent.destroy()
-    reached = staged(reached.select("key", "n"), "reached")
+    settled.append(reached.where(F.col("size") > size) if step % SHARDS == 0 else reached)
+    reached = reduce(DataFrame.unionAll, settled).select("key", "n")
     _mark(since, reached, step)
     sent = spark.sparkContext.broadcast(since)
     spelled = (dealt.where("shard >= 0").select("ids").mapInArrow(
