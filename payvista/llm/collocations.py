@@ -124,29 +124,51 @@ def _counted(since, step: int, longest: int):
     return run
 
 
-def _spelled(since, longest: int):
-    """Words and parts of the frequent phrases: what stands before and after each cut, and every shorter phrase inside."""
-    names = ["key", "words", "before", "after", "inside"]
+def _spelled(since, wanted, longest: int):
+    """The words of the ``wanted`` phrases in these rows, with zeros after the last one."""
+    names = ["key", *_word_columns(longest)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids in _rows_of(batches):
             found = Phrases(ids, since.value, longest)
-            shift = np.uint64(64 - (len(since.value).bit_length() - 1))
+            shift = np.uint64(64 - (len(wanted.value).bit_length() - 1))
             for size, first in found.first.items():
-                at = np.flatnonzero((first != _NEVER) & (since.value[found.keys[size] >> shift] != _NEVER))
+                at = np.flatnonzero((first != _NEVER) & (wanted.value[found.keys[size] >> shift] != _NEVER))
                 key, one = np.unique(found.keys[size][at], return_index=True)
-                at = at[one]
+                spelled = [ids[at[one] + o] if o < size else np.zeros(len(key), np.uint64) for o in range(longest)]
+                yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in (key, *spelled)], names)
+    return run
+
+
+def _word_columns(longest: int) -> list[str]:
+    return [f"word{i}" for i in range(longest)]
+
+
+def _parted(longest: int):
+    """Adds the parts of each phrase: what stands before and after each cut, and every shorter phrase inside."""
+    names = ["key", "n", "words", "before", "after", "inside"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spelled = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns[2:]], 1).view(np.uint64)
+            sizes = (spelled != 0).sum(1)
+            for size in range(2, longest + 1):
+                rows = np.flatnonzero(sizes == size)
+                ids, start = spelled[rows, :size].reshape(-1), np.arange(len(rows)) * size
 
                 def lists(parts: list[tuple[int, int]]) -> pa.Array:
                     """For every phrase the hashes of its parts, given by their length and offset."""
-                    flat = np.stack([found.keys[n][at + o] for n, o in parts], 1).reshape(-1) if parts else np.zeros(0, np.uint64)
-                    ends = np.arange(len(at) + 1, dtype=np.int32) * len(parts)
+                    keys = [ids[start + o] if n == 1 else spans_hash(ids, start + o, start + o + n) for n, o in parts]
+                    flat = np.stack(keys, 1).reshape(-1) if parts else np.zeros(0, np.uint64)
+                    ends = np.arange(len(rows) + 1, dtype=np.int32) * len(parts)
                     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
 
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), lists([(1, o) for o in range(size)]),
-                     lists([(n, 0) for n in range(1, size)]), lists([(size - n, n) for n in range(1, size)]),
-                     lists([(n, o) for n in range(2, size) for o in range(size - n + 1)])], names)
+                if len(rows):
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)),
+                         lists([(1, o) for o in range(size)]),
+                         lists([(n, 0) for n in range(1, size)]), lists([(size - n, n) for n in range(1, size)]),
+                         lists([(n, o) for n in range(2, size) for o in range(size - n + 1)])], names)
     return run
 
 
@@ -205,12 +227,20 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
         sent.destroy()
     settled.append(reached.where(F.col("size") > size) if step % SHARDS == 0 else reached)
     reached = reduce(DataFrame.unionAll, settled).select("key", "n")
-    _mark(since, reached, step)
-    sent = spark.sparkContext.broadcast(since)
-    spelled = (dealt.where("shard >= 0").select("ids").mapInArrow(
-        _spelled(sent, longest), "key long, words array<long>, before array<long>, after array<long>, inside array<long>")
-        .dropDuplicates(["key"]))
-    return staged(reached.join(spelled, "key"), "phrases"), known, totals
+    sent, columns = spark.sparkContext.broadcast(since), _word_columns(longest)
+    spelled, left = [], reached
+    for shards in ("shard = 0", "shard > 0"):  # nearly every frequent phrase stands in the first shard already
+        wanted = np.full(len(since), _NEVER, np.uint8)
+        if not _mark(wanted, left, 0) and spelled:
+            break
+        spelled.append(staged(
+            dealt.where(shards).select("ids")
+            .mapInArrow(_spelled(sent, spark.sparkContext.broadcast(wanted), longest), ", ".join(f"{c} long" for c in ["key", *columns]))
+            .groupBy("key").agg(*(F.first(c).alias(c) for c in columns)).join(left, "key").select("key", "n", *columns), "spelled"))
+        left = left.join(spelled[-1], "key", "left_anti")
+    phrases = reduce(DataFrame.unionAll, spelled).mapInArrow(
+        _parted(longest), "key long, n long, words array<long>, before array<long>, after array<long>, inside array<long>")
+    return staged(phrases, "phrases"), known, totals
 
 
 def collocations(docs: DataFrame, best: int = 2000, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
