@@ -1,18 +1,18 @@
-"""Main text of web pages, by templates inferred for each host.
+"""Main text of web pages, by wrappers inferred for each host.
 
 The pages of a site are made from a few templates. Pages of a host with the same sections
-form a group, and a few pages of each group are compared: text that stands at
-the same place on all of them belongs to the template. The main region of a
+form a group, and a few pages of each group are aligned into a wrapper (see ``wrappers.py``). What a page has in
+common with its wrapper belongs to the template. The main region of a
 page is the innermost section that holds all of its other text, so only menus,
 notices and the like, and text of the template, can be left out.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from payvista.llm.staging import small, staged, texts
 from payvista.llm.url_filter import host_and_path
+from payvista.llm.wrappers import TEXT, Part, dump, infer, load, template_texts
 
-SAMPLE = 8  # pages of a group that its template is inferred from
+SAMPLE = 8  # pages of a group that its wrapper is inferred from
+BROADCAST_BYTES = 32 << 20  # wrappers that are sent to every executor; more are joined by shuffle
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _HEAD = set("html head title meta link base style script noscript template".split())
 _INLINE = set("a abbr b bdi bdo br cite code data dfn em font i img kbd mark q s samp small span strong sub sup time u "
@@ -42,6 +44,7 @@ _ASIDE_NAMES = re.compile(rf"(?<!\S)({_PLACE}[_-])*{_ASIDE_NAME}([_-]({_ASIDE_NA
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}, "option": {"option"}}
 
+_DIGITS = re.compile(r"\d+")
 # The different sections of a page, whatever their order and the numbers in their names.
 _SKELETON = r"""xxhash64(array_sort(array_distinct(regexp_extract_all(regexp_replace(lower(html), '[0-9]+', ''),
     r'<(?:body|main|article|section|div|table)\b[^>]*>', 0))))"""
@@ -53,6 +56,7 @@ class Text:
 
     value: str
     chars: int = 0
+    template: bool = False
     aside = False
 
 
@@ -121,21 +125,37 @@ def parse(html: str | None) -> Node:
     return tree.root
 
 
-def weigh(node: Node, template: set[int], place: str = "") -> set[int]:
-    """Count the characters of a page's own text in every element; returns the hashes of all texts with their places."""
-    found = set()
+def parts(node: Node) -> list[Part]:
+    """The elements and texts in a node, for alignment; a text goes on through links, bold words and the like."""
+    found: list[Part] = []
+
+    def read(node: Node) -> None:
+        for child in node.children:
+            if isinstance(child, Text):
+                if child.value.strip():
+                    if not found or found[-1].token != TEXT:
+                        found.append(Part(TEXT, ""))
+                    found[-1].source.append(child)
+            elif child.tag in _INLINE and not child.aside:
+                read(child)
+            elif not child.aside:
+                found.append(Part(f"{child.tag} {_DIGITS.sub('', child.name)}", inside=parts(child)))
+
+    read(node)
+    for part in found:
+        if part.token == TEXT:
+            part.text = " ".join(" ".join(text.value for text in part.source).split())
+    return found
+
+
+def weigh(node: Node) -> None:
+    """Count the characters of a page's own text in every element."""
     for child in node.children:
         if isinstance(child, Text):
-            value = child.value.strip()
-            if value:
-                digest = hashlib.blake2b(f"{place}\n{value}".encode("utf-8", "replace"), digest_size=8).digest()
-                text = int.from_bytes(digest, "big", signed=True)
-                found.add(text)
-                child.chars = 0 if text in template else len(value)
+            child.chars = 0 if child.template else len(child.value.strip())
         elif not child.aside:
-            found |= weigh(child, template, f"{place}/{child.tag}")
+            weigh(child)
         node.chars += child.chars
-    return found
 
 
 def main_region(page: Node) -> Node:
@@ -177,24 +197,28 @@ def region_text(region: Node) -> str:
     return "\n".join(blocks)
 
 
-def infer(pages: list[str | None]) -> list[int]:
-    """Hashes of the texts that all pages have at the same place; none if the pages don't differ."""
-    found = [weigh(parse(page), set()) for page in pages]
-    shared = set.intersection(*found)
-    return sorted(shared) if any(texts_of_page != shared for texts_of_page in found) else []
+def page_text(html: str | None, wrapper: list[Part]) -> str:
+    """Main text of a page, given the wrapper of its group."""
+    page = parse(html)
+    for part in template_texts(wrapper, parts(page)) if wrapper else ():
+        for text in part.source:
+            text.template = True
+    weigh(page)
+    return region_text(main_region(page))
+
+
+def _wrapper(pages: pd.DataFrame) -> pd.DataFrame:
+    ordered = pages.sort_values("page_id")
+    return ordered[["host", "skeleton"]].head(1).assign(wrapper=dump(infer([parts(parse(html)) for html in ordered.html])))
 
 
-def _template(pages: pd.DataFrame) -> pd.DataFrame:
-    return pages[["host", "skeleton"]].head(1).assign(template=[infer(list(pages.html))])
+_loaded = lru_cache(256)(load)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = []
-        for html, template in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-            page = parse(html)
-            weigh(page, set(template or ()))
-            found.append(region_text(main_region(page)))
+        found = [page_text(html, _loaded(wrapper or "[]"))
+                 for html, wrapper in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.string())],
                                          ["page_id", "url", "text"])
 
@@ -213,11 +237,13 @@ def main_text(pages: DataFrame) -> DataFrame:
     chosen = (keys.groupBy("host", "skeleton", F.expr(f"pmod(xxhash64(page_id), {SAMPLE})").alias("slot"))
               .agg(F.min("page_id").alias("page_id"))
               .groupBy("host", "skeleton").agg(F.collect_list("page_id").alias("ids"))
-              .where("size(ids) > 1").select(F.explode("ids").alias("page_id")))  # one page alone has no template
-    templates = staged(pages.join(small(staged(chosen, "sample")), "page_id", "left_semi").select("host", "skeleton", "html")
+              .where("size(ids) > 1").select(F.explode("ids").alias("page_id")))  # one page alone has no wrapper
+    wrappers = staged(pages.join(small(staged(chosen, "sample")), "page_id", "left_semi").select("page_id", "host", "skeleton", "html")
                        .groupBy("host", "skeleton")
-                       .applyInPandas(_template, "host string, skeleton long, template array<long>"), "templates")
-    return pages.join(small(templates, 100_000), ["host", "skeleton"], "left").select("page_id", "url", "html", "template") \
+                       .applyInPandas(_wrapper, "host string, skeleton long, wrapper string"), "wrappers")
+    if (wrappers.agg(F.sum(F.octet_length("wrapper"))).first()[0] or 0) <= BROADCAST_BYTES:
+        wrappers = F.broadcast(wrappers)
+    return pages.join(wrappers, ["host", "skeleton"], "left").select("page_id", "url", "html", "wrapper") \
         .mapInArrow(_extract, "page_id long, url string, text string")
 
 
