@@ -169,16 +169,11 @@ def failure_bursts(events, as_of, span_seconds: int = 600, min_txns: int = 100,
 def detector_check(bursts: DataFrame, anomalies: DataFrame, max_listed: int = 3) -> DataFrame:
     """Is every burst on the watchlist, and is the list short? One row.
 
-    Caught bursts are a semi join of the bursts with the watchlist, missed ones
-    an anti join; the three counts are scalar subqueries of one small query.
+    Both lists are stacked and folded to one row per merchant, so each is computed once.
     """
-    b = bursts.select("merchant_id").distinct()
-    w = anomalies.select("merchant_id").distinct()
-    caught = b.join(w, "merchant_id", "left_semi").agg(F.count(F.lit(1))).scalar()
-    missed = b.join(w, "merchant_id", "left_anti").agg(F.count(F.lit(1))).scalar()
-    listed = w.agg(F.count(F.lit(1))).scalar()
-    return (b.agg(F.count(F.lit(1)).alias("bursts"))
-            .select(F.col("bursts").cast("long"), caught.cast("long").alias("caught"),
-                    missed.cast("long").alias("missed"), listed.cast("long").alias("listed"))
-            .withColumn("passed", (F.col("bursts") >= 1) & (F.col("missed") == 0)
-                        & (F.col("listed") <= max_listed)))
+    merchants = (bursts.selectExpr("merchant_id", "true AS burst", "false AS listed")
+                 .unionAll(anomalies.selectExpr("merchant_id", "false", "true"))
+                 .groupBy("merchant_id").agg(F.expr("bool_or(burst) AS burst"), F.expr("bool_or(listed) AS listed")))
+    return (merchants.selectExpr("count_if(burst) AS bursts", "count_if(burst AND listed) AS caught",
+                                 "count_if(burst AND NOT listed) AS missed", "count_if(listed) AS listed")
+            .withColumn("passed", F.expr(f"bursts >= 1 AND missed = 0 AND listed <= {max_listed}")))

@@ -238,7 +238,7 @@ def dashboard_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
                             (("merchants", "merchants_export"), ("payment_events", "payment_events"),
                              ("history_txns", "history_txns"), ("daily_merchant_stats", "daily_merchant_stats"))},
                            flagged_table="payment_events")
-    return refresh(i.events, i.minute, i.record, i.merchants, storage, as_of)
+    return refresh(i.events, i.minute_window(as_of, 3 * 3600), i.record, i.merchants, storage, as_of)
 
 
 def metric_query(spark: SparkSession, root: str) -> DataFrame:

@@ -84,3 +84,12 @@ def test_just_after_midnight_counts_in_both_samples(spark):
     assert A.recent_failure_stats(events, as_of, min_txns=0, min_failed=0).count() == 1
     base = A.failure_baseline(events, record, as_of).collect()
     assert [(r.baseline_txns, r.baseline_failed) for r in base] == [(1, 1)]
+
+
+def test_detector_check_counts_merchants_once(spark):
+    def listed(*names):
+        return spark.createDataFrame([(n,) for n in names], "merchant_id string")
+
+    assert tuple(A.detector_check(listed("a", "b", "b"), listed("b", "c")).first()) == (2, 1, 1, 2, False)
+    assert tuple(A.detector_check(listed("a"), listed("a", "b")).first()) == (1, 1, 0, 2, True)
+    assert tuple(A.detector_check(listed(), listed()).first()) == (0, 0, 0, 0, False)
