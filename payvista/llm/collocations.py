@@ -9,7 +9,7 @@ be frequent. Single words are counted while the texts are dealt.
 Words and phrases are 64-bit hashes in the shards; a word's hash includes its language. Which ones
 have reached the threshold is sent to the executors as a table of bounded size, indexed by
 the first bits of the hash. Where two hashes share a place there, a phrase may be counted too
-early or in vain, but never wrongly: its first scan depends on nothing else.
+early or in vain, but never wrongly: its first scan is never dated before those of its parts.
 """
 
 from __future__ import annotations
@@ -99,7 +99,8 @@ class Phrases:
             start = np.arange(max(0, len(ids) - size + 1))
             key = self.keys[size] = spans_hash(ids, start, start + size)
             self.first[size] = np.maximum(reached[:-1], reached[1:])[:len(key)]
-            reached = np.where(self.first[size] == _NEVER, _NEVER, since[key >> shift])
+            # not before its own first scan, also where another phrase has marked its place earlier
+            reached = np.maximum(self.first[size], since[key >> shift])
         self.reached = reached
 
 

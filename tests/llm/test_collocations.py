@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from payvista.llm.collocations import collocations
+import numpy as np
+
+from payvista.llm.collocations import Phrases, collocations
 
 ODD = [(None, None), ("en", None), ("en", ""), ("en", " .,\n"), (None, "a b a b a b. a b"), ("en", "x x x x " * 5000), ("und", "a\tb A B")]
 
@@ -55,3 +57,14 @@ def test_collocations_equal_counts_of_all_phrases(spark):
 def test_nothing_frequent(spark):
     assert collocations(frame(spark, ODD[:5])).count() == 0
     assert collocations(frame(spark, ODD).limit(0)).count() == 0
+
+
+def test_first_scan_is_not_dated_back_by_a_shared_place():
+    ids = np.full(4, 0x9E3779B97F4A7C15, np.uint64)  # one word four times
+    keys, shift = Phrases(ids, np.zeros(1 << 16, np.uint8), 4).keys, np.uint64(48)
+    since = np.full(1 << 16, 255, np.uint8)
+    since[ids[0] >> shift] = 0
+    since[keys[3][0] >> shift] = 1  # by another phrase
+    assert Phrases(ids, since, 4).first[4].tolist() == [255]
+    since[keys[2][0] >> shift] = 4
+    assert Phrases(ids, since, 4).first[4].tolist() == [4]
