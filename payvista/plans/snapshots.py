@@ -108,6 +108,16 @@ def recover(spark: SparkSession, src: str, target: Warehouse, checkpoint: str) -
     return spark.read.schema("table_name string, total long").json(f"{target.root}/_restored")
 
 
+def differing_rows(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Distinct rows that don't occur equally often in both tables, with the difference as ``surplus``.
+
+    Both tables are shuffled once; nearly all rows are distinct, so nothing is aggregated before that.
+    """
+    columns = one.columns
+    return (one.withColumn("surplus", F.lit(1)).unionByName(other.withColumn("surplus", F.lit(-1)))
+            .repartition(*columns).groupBy(*columns).agg(F.sum("surplus").alias("surplus")).filter("surplus != 0"))
+
+
 def restore_report(wh: Warehouse, src: str, restored: Warehouse, renamed: dict[str, str] | None = None) -> DataFrame:
     """Per table: manifest rows, restored rows, and whether the restored rows equal the originals.
 
@@ -125,7 +135,7 @@ def restore_report(wh: Warehouse, src: str, restored: Warehouse, renamed: dict[s
             back = spark.read.schema(TABLE_SCHEMAS[t]).parquet(p)
             n = back.agg(F.count(F.lit(1))).scalar()
             rows = n if rows is None else rows
-            diff = original.exceptAll(back).unionByName(back.exceptAll(original)).agg(F.count(F.lit(1))).scalar()
+            diff = differing_rows(original, back).agg(F.count(F.lit(1))).scalar()
             same = same & (diff == 0) & (n == rows)
         row = (manifest.filter(F.col("table_name") == t)
                .select("table_name", F.col("rows").alias("rows_snapshot"), rows.cast("long").alias("rows_restored"))

@@ -294,3 +294,13 @@ def test_resent_events_are_removed_once(spark, scratch, monkeypatch):
     assert M.remove_resent_events(wh).count() == 0
     M.compact_rollups(wh)
     assert _rollups(wh) == (daily, minute)
+
+
+def test_restored_rows_are_compared_with_their_repeats_in_one_shuffle(spark):
+    one = spark.createDataFrame([("a", 1), ("a", 1), ("b", None), ("c", 3)], "k string, v int")
+    other = spark.createDataFrame([("a", 1), ("b", None), ("d", 4), ("c", 3)], "k string, v int")
+    found = SN.differing_rows(one, other)
+    assert {tuple(r) for r in found.collect()} == {("a", 1, 1), ("d", 4, -1)}
+    assert SN.differing_rows(one, one).count() == 0
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Aggregate") <= 2
+    assert found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
