@@ -284,8 +284,12 @@ def remove_resent_events(wh: Warehouse) -> DataFrame:
     spark = wh.spark
     ensure_utc(spark)
     _finish_swaps(wh)
-    events, path = _finished(wh, "events"), scratch_path(spark, "repeats")
-    (events.groupBy("month", *EVENT_COLUMNS).agg(F.expr("count(1) - 1 AS extra")).filter("extra > 0")
+    events, path, alike = _finished(wh, "events"), scratch_path(spark, "repeats"), scratch_path(spark, "alike")
+    # only rows whose hash occurs again can have a repeat; the others aren't shuffled whole
+    hashed = events.withColumn("hash", F.xxhash64(*EVENT_COLUMNS))
+    hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("hash").write.parquet(alike)
+    (hashed.join(spark.read.schema("hash long").parquet(alike), "hash", "left_semi")
+     .groupBy("month", *EVENT_COLUMNS).agg(F.expr("count(1) - 1 AS extra")).filter("extra > 0")
      .write.parquet(path))
     repeats = spark.read.parquet(path)
     removed = repeats.groupBy("month").agg(F.sum("extra").alias("removed")).orderBy("month")
