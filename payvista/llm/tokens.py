@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from itertools import chain, filterfalse
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -42,8 +41,9 @@ class WordTokens:
             part = words[at:at + 500]
             (ids,) = self._encode([b" \x01 ".join(part)])
             ends = np.flatnonzero(ids == self._mark).tolist()
+            data = ids.tobytes()
             for word, start, end in zip(part, [0, *(e + 1 for e in ends)], [*ends, len(ids)], strict=True):
-                self._known[word] = ids[start:end].tobytes()
+                self._known[word] = data[2 * start:2 * end]
 
     def ids(self, texts: list[str | None]) -> list[bytes]:
         # the vocabulary's special markers are found before a text is lower-cased
@@ -55,11 +55,17 @@ class WordTokens:
     def _looked_up(self, split: list[list[bytes]]) -> list[bytes]:
         if len(self._known) > _MOST_WORDS:
             self._known = {}
-        missing = set(filterfalse(self._known.__contains__, chain.from_iterable(split)))
+        # one lookup for each word; only the gaps are looked up again once their words are known
+        found = [list(map(self._known.get, ws)) for ws in split]
+        gaps = [[i for i, ids in enumerate(row) if ids is None] for row in found]
+        missing = {ws[i] for ws, at in zip(split, gaps) for i in at}
         marked = [w for w in missing if _MARK in w]
         self._known.update(zip(marked, (ids.tobytes() for ids in self._encode(marked))))
         self._learn(list(missing.difference(marked)))
-        return [b"".join(map(self._known.__getitem__, ws)) for ws in split]
+        for ws, row, at in zip(split, found, gaps):
+            for i in at:
+                row[i] = self._known[ws[i]]
+        return [b"".join(row) for row in found]
 
 
 @lru_cache(maxsize=2)

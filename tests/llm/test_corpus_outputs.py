@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from payvista.llm.html_text import main_text
 from payvista.llm.packing import packed
 from payvista.llm.token_counts import token_counts
+from payvista.llm.tokens import WordTokens, tokenizer_path
 from payvista.llm.training_order import in_training_order, permuted
 
 # Made up for the tests: nulls, empty and repeated texts, odd characters, and a long text.
@@ -42,6 +43,32 @@ def test_packing_places_every_token_once(spark):
         assert size <= 256 and size & (size - 1) == 0
 
 
+def test_known_words_are_looked_up_once():
+    class Counting(dict):
+        lookups = 0
+
+        def get(self, word):
+            self.lookups += 1
+            return super().get(word)
+
+        def __contains__(self, word):
+            self.lookups += 1
+            return super().__contains__(word)
+
+        def __getitem__(self, word):
+            self.lookups += 1
+            return super().__getitem__(word)
+
+    encoder = WordTokens(tokenizer_path("word_bpe_49k.json"))
+    encoder._known = Counting()
+    texts = ["One two  two", None, "three\x01 ONE \x01 é"]
+    encoder.ids(texts)
+    encoder._known.lookups = 0
+    found = encoder.ids(texts)
+    assert [np.frombuffer(ids, "<u2").tolist() + [2] for ids in found] == [encoded(t) for t in texts]
+    assert encoder._known.lookups == 7  # as many as words
+
+
 def test_packing_of_nothing(spark):
     assert packed(documents(spark).limit(0)).count() == 0
 
