@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -11,6 +13,15 @@ from tokenizers import Tokenizer
 END_OF_TEXT = 2
 _MOST_WORDS = 1_200_000
 _MARK = b"\x01"  # a character that is one token by itself
+_PLAIN = re.compile(rb"([a-z]+)([!-&(-/:-@\[-`{-~]*)").fullmatch  # letters and the marks behind them, but no apostrophe
+
+
+def _keeps_plain(tokenizer: Tokenizer) -> bool:
+    """Whether a plain word reaches the model unchanged, as its letters and its marks."""
+    letters, marks = "abcdefghijklmnopqrstuvwxyz", "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+    text, split = letters + marks, tokenizer.pre_tokenizer
+    same = tokenizer.normalizer is None or tokenizer.normalizer.normalize_str(text) == text
+    return same and split is not None and [part for part, _ in split.pre_tokenize_str(text)] == [letters, marks]
 
 
 def tokenizer_path(name: str) -> str:
@@ -28,6 +39,8 @@ class WordTokens:
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
+        self._plain = _keeps_plain(self._tokenizer)
         self._known: dict[bytes, bytes] = {}
         (self._mark,) = self._encode([_MARK])[0]
 
@@ -35,6 +48,22 @@ class WordTokens:
         found = self._tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
         return [np.array(f.ids, "<u2") for f in found]
 
+    def _learn_plain(self, words: set[bytes]) -> list[bytes]:
+        """Look up plain words in the vocabulary's model alone, which takes a third of the time; returns the others."""
+        others, known, tokenize = [], self._known, self._model.tokenize
+        for word in words:
+            plain = _PLAIN(word)
+            if plain is None:
+                others.append(word)
+                continue
+            ids = b""
+            for part in plain.groups():
+                if part and part not in known:
+                    known[part] = array("H", [t.id for t in tokenize(part.decode())]).tobytes()
+                ids += known[part] if part else b""
+            known[word] = ids
+        return others
+
     def _learn(self, words: list[bytes]) -> None:
         """Encode many words in one text, with a mark between them: a call for each would take twice as long."""
         for at in range(0, len(words), 500):
@@ -61,7 +90,8 @@ class WordTokens:
         missing = {ws[i] for ws, at in zip(split, gaps) for i in at}
         marked = [w for w in missing if _MARK in w]
         self._known.update(zip(marked, (ids.tobytes() for ids in self._encode(marked))))
-        self._learn(list(missing.difference(marked)))
+        missing.difference_update(marked)
+        self._learn(self._learn_plain(missing) if self._plain else list(missing))
         for ws, row, at in zip(split, found, gaps):
             for i in at:
                 row[i] = self._known[ws[i]]

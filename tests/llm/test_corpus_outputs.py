@@ -69,6 +69,15 @@ def test_known_words_are_looked_up_once():
     assert encoder._known.lookups == 7  # as many as words
 
 
+def test_plain_words_need_only_the_model_of_the_vocabulary():
+    encoder = WordTokens(tokenizer_path("word_bpe_49k.json"))
+    other = "don't it's, 3rd a.b größe, ($5) x|y naïve... 'tis '' é-e \x1fz end's! straße"  # these are encoded
+    plain = ["Some plain words, here... and-- more!? A~ b]", "zzyzx` unseenword;"]
+    assert np.frombuffer(encoder.ids([other])[0], "<u2").tolist() + [2] == encoded(other)
+    encoder._encode = lambda texts: [] if not texts else 1 / 0
+    assert [np.frombuffer(ids, "<u2").tolist() + [2] for ids in encoder.ids(plain)] == [encoded(t) for t in plain]
+
+
 def test_packing_of_nothing(spark):
     assert packed(documents(spark).limit(0)).count() == 0
 
