@@ -24,8 +24,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payvista.llm.staging import in_short_batches, small, staged, texts
+from payvista.llm.staging import added, in_short_batches, small, staged, texts
 from payvista.llm.words import mix, spans_hash, words
+from payvista.session import scratch_path
 
 LEAST = 30        # occurrences of a phrase
 LONGEST = 4       # words of a phrase
@@ -204,27 +205,25 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     since = np.full(1 << bits, _NEVER, np.uint8)
     _mark(since, known.select(F.col("id").alias("key")), 0)
 
-    counts, strong, settled, step, last = [], [], [], 0, SHARDS
+    counts, strong = scratch_path(spark, "counts"), scratch_path(spark, "strong")
+    settled, step, last = [], 0, SHARDS
     while step < last:
         sent = spark.sparkContext.broadcast(since)
-        now = staged(dealt.where(F.col("shard") == step % SHARDS).select("ids")
+        rows = added(dealt.where(F.col("shard") == step % SHARDS).select("ids")
                      .mapInArrow(_counted(sent, step, longest), "key long, size int, n long")
-                     .groupBy("key", "size").agg(F.sum("n").alias("n")), "counts", "size")
-        counts.append(now)
+                     .groupBy("key", "size").agg(F.sum("n").alias("n")), counts, step, "size")
         # what reaches the threshold has an equal share of it in one of the scans at least
-        strong.append(staged(now.where(F.col("n") >= -(-least // SHARDS)).select("key", "size"), "strong", "size"))
+        keys = added(rows.where((F.col("step") == step) & (F.col("n") >= -(-least // SHARDS))).select("key", "size"), strong, step, "size")
         step += 1
         # phrases of ``size`` words and fewer have been counted in every shard
         size = 1 + step // SHARDS
-        keys, rows = (reduce(DataFrame.unionAll, tables).where(F.col("size") >= size) for tables in (strong, counts))
+        keys, rows = (table.where(F.col("size") >= size) for table in (keys, rows))
         reached = staged(rows.join(small(keys.select("key").distinct()), "key", "left_semi").groupBy("key", "size")
                          .agg(F.sum("n").alias("n")).where(F.col("n") >= least), "reached")
         if _mark(since, reached.where(F.col("size") < longest), step):
             last = step + SHARDS  # longer phrases may have become due
         if step % SHARDS == 0:
             settled.append(reached.where(F.col("size") == size))
-            counts = [c.where(F.col("size") > size) for c in counts]
-            strong = [k.where(F.col("size") > size) for k in strong]
         sent.destroy()
     settled.append(reached.where(F.col("size") > size) if step % SHARDS == 0 else reached)
     reached = reduce(DataFrame.unionAll, settled).select("key", "n")
@@ -234,11 +233,14 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
         wanted = np.full(len(since), _NEVER, np.uint8)
         if not _mark(wanted, left, 0) and spelled:
             break
+        sought = spark.sparkContext.broadcast(wanted)
         spelled.append(staged(
             dealt.where(shards).select("ids")
-            .mapInArrow(_spelled(sent, spark.sparkContext.broadcast(wanted), longest), ", ".join(f"{c} long" for c in ["key", *columns]))
+            .mapInArrow(_spelled(sent, sought, longest), ", ".join(f"{c} long" for c in ["key", *columns]))
             .groupBy("key").agg(*(F.first(c).alias(c) for c in columns)).join(left, "key").select("key", "n", *columns), "spelled"))
+        sought.destroy()
         left = left.join(spelled[-1], "key", "left_anti")
+    sent.destroy()
     phrases = reduce(DataFrame.unionAll, spelled).mapInArrow(
         _parted(longest), "key long, n long, words array<long>, before array<long>, after array<long>, inside array<long>")
     return staged(phrases, "phrases"), known, totals

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from payvista.session import scratch_path
 
@@ -27,6 +28,18 @@ def staged(df: DataFrame, label: str, *folders: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def added(df: DataFrame, table: str, step: int, *folders: str) -> DataFrame:
+    """Write ``df`` as one ``step`` of the scratch table ``table`` and read back all its steps.
+
+    One scan of them keeps the plans of later steps as short as the first: over a union, Spark plans a
+    join or an aggregate for each of its tables, which takes much of the driver's memory.
+    """
+    df.write.partitionBy(*folders).option("compression", "zstd").parquet(f"{table}/step={step}")
+    if table not in _made:
+        _made.append(table)
+    return df.sparkSession.read.schema(StructType([*df.schema.fields, StructField("step", IntegerType())])).parquet(table)
+
+
 def made() -> list[str]:
     """The tables that :func:`staged` has made in this process and that still exist, in order."""
     return list(_made)

@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from payvista.llm.collocations import Phrases, collocations
+from payvista.llm.staging import added
+from payvista.session import scratch_path
 
 ODD = [(None, None), ("en", None), ("en", ""), ("en", " .,\n"), (None, "a b a b a b. a b"), ("en", "x x x x " * 5000), ("und", "a\tb A B")]
 
@@ -68,3 +70,11 @@ def test_first_scan_is_not_dated_back_by_a_shared_place():
     assert Phrases(ids, since, 4).first[4].tolist() == [255]
     since[keys[2][0] >> shift] = 4
     assert Phrases(ids, since, 4).first[4].tolist() == [4]
+
+
+def test_steps_of_a_scratch_table_are_read_by_one_scan(spark):
+    table = scratch_path(spark, "steps")
+    for step in range(3):
+        rows = added(spark.range(step).selectExpr("id AS key", "2 AS size"), table, step, "size")
+    assert sorted(map(tuple, rows.select("step", "key", "size").collect())) == [(1, 0, 2), (2, 0, 2), (2, 1, 2)]
+    assert rows._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
