@@ -169,10 +169,10 @@ def rebuild_rollups(wh: Warehouse, months: list[int]) -> DataFrame:
     if bad:
         raise ValueError(f"months without complete raw events: {bad}")
     swap = _Swap(wh)
-    for m in months:
-        month_events = events.filter(F.col("month") == m).select(*EVENT_COLUMNS)
-        swap.add("daily_merchant_stats", m, daily, daily_rollup(month_events), "rebuild")
-        swap.add("platform_minute_stats", m, minute, minute_rollup(month_events), "rebuild")
+    if months:
+        chosen = events.filter(F.col("month").isin(months)).select(*EVENT_COLUMNS)
+        swap.add("daily_merchant_stats", months, daily, daily_rollup(chosen), "rebuild")
+        swap.add("platform_minute_stats", months, minute, minute_rollup(chosen), "rebuild")
     swap.apply()
     return merge_daily_partials(wh.daily())
 
@@ -218,17 +218,21 @@ class _Swap:
         self.wh, self.run, self.plan = wh, uuid.uuid4().hex[:12], []
         self.staging = f"{wh.root}/_staging/{self.run}"
 
-    def add(self, table: str, month: int, replaced: DataFrame | None, rows: DataFrame, name: str) -> None:
-        """Put ``rows`` in the place of a month's batches in ``replaced``, or beside what is there."""
-        old = [] if replaced is None else \
-            [r[0] for r in replaced.filter(F.col("month") == month).select("batch_id").distinct().orderBy("batch_id").collect()]
+    def add(self, table: str, months: list[int], replaced: DataFrame | None, rows: DataFrame, name: str) -> None:
+        """Put ``rows`` of ``months`` in the place of those months' batches in ``replaced``, or beside what is there."""
+        old = {m: [] for m in months}
+        if replaced is not None:
+            for m, batch_id in (replaced.filter(F.col("month").isin(months)).select("month", "batch_id").distinct()
+                                .orderBy("month", "batch_id").collect()):
+                old[m].append(batch_id)
         cols = [f.name for f in TABLE_SCHEMAS[table].fields if f.name not in ("month", "batch_id")]
-        keys = SORT_COLUMNS[table]
-        (rows.select(*cols).repartitionByRange(*keys).sortWithinPartitions(*keys)
-         .write.parquet(f"{self.staging}/{table}-{month}"))
-        # the name keeps the origin of history, which has no raw events to rebuild it from
-        origin = "import-" if name == "compacted" and any(re.match(FROM_HISTORY, b) for b in old) else ""
-        self.plan.append("\t".join([table, str(month), f"{origin}{name}-{self.run}", *old]))
+        keys = ["month"] + SORT_COLUMNS[table]
+        (with_month(rows.select(*cols), table).repartitionByRange(*keys).sortWithinPartitions(*keys)
+         .write.mode("append").partitionBy("month").parquet(f"{self.staging}/{table}"))
+        for m, batches in old.items():
+            # the name keeps the origin of history, which has no raw events to rebuild it from
+            origin = "import-" if name == "compacted" and any(re.match(FROM_HISTORY, b) for b in batches) else ""
+            self.plan.append("\t".join([table, str(m), f"{origin}{name}-{self.run}", *batches]))
 
     def apply(self) -> None:
         if not self.plan:
@@ -254,7 +258,7 @@ def _finish_swaps(wh: Warehouse) -> None:
             folder = wh.month_path(table, int(month))
             for batch_id in old:
                 fs.delete(Path(f"{folder}/batch_id={batch_id}"), True)
-            data = Path(found.getPath(), f"{table}-{month}")
+            data = Path(found.getPath(), f"{table}/month={month}")
             fs.mkdirs(Path(folder))
             if fs.exists(data) and not fs.rename(data, Path(f"{folder}/batch_id={target}")):
                 raise OSError(f"cannot move the new rows of month {month} of {table} into place")
@@ -262,13 +266,17 @@ def _finish_swaps(wh: Warehouse) -> None:
 
 
 def _compact(wh: Warehouse, table: str, months: list[int] | None, fold) -> None:
-    """Fold the completed batches of each month into one, beside those that are still being written."""
+    """Fold the completed batches of each month into one, beside those that are still being written.
+
+    All months are written by one job, so its tasks follow the size of the table and not the number of months.
+    """
     _finish_swaps(wh)
     rows = _finished(wh, table)
     found = sorted(r[0] for r in rows.select("month").distinct().collect())
-    for m in found if months is None else sorted(set(found) & set(months)):
+    chosen = found if months is None else sorted(set(found) & set(months))
+    if chosen:
         swap = _Swap(wh)
-        swap.add(table, m, rows, fold(rows.filter(F.col("month") == m)), "compacted")
+        swap.add(table, chosen, rows, fold(rows.filter(F.col("month").isin(chosen))), "compacted")
         swap.apply()
 
 
@@ -303,9 +311,9 @@ def remove_resent_events(wh: Warehouse) -> DataFrame:
             F.expr("-sum(extra) AS txn_count"), F.expr("-sum(IF(status = 'Failed', extra, 0)) AS failed_count"),
             F.expr(f"CAST(-sum(extra * amount) AS {money}) AS amount_sum"),
             F.hll_sketch_agg("merchant_id", HLL_LG_K).alias("active_merchants"))
-        swap.add("events", m, events, events.filter(F.col("month") == m).dropDuplicates(EVENT_COLUMNS), "compacted")
-        swap.add("daily_merchant_stats", m, None, merge_daily_partials(daily), "repair")
-        swap.add("platform_minute_stats", m, None, minute, "repair")
+        swap.add("events", [m], events, events.filter(F.col("month") == m).dropDuplicates(EVENT_COLUMNS), "compacted")
+        swap.add("daily_merchant_stats", [m], None, merge_daily_partials(daily), "repair")
+        swap.add("platform_minute_stats", [m], None, minute, "repair")
     swap.apply()
     return removed
 

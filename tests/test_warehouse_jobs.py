@@ -176,6 +176,28 @@ def test_compaction_that_died_keeps_later_batches_and_skips_replays(spark, scrat
     assert wh.daily().agg(F.sum("txn_count")).first()[0] == len(before)
 
 
+def _payments(spark, n=300):
+    """Made-up payments, one every eight hours."""
+    return spark.range(n).selectExpr(
+        "concat('t', id) AS transaction_id", "concat('m', id % 7) AS merchant_id", "TIMESTAMP '2026-08-01' + id * INTERVAL '8' HOUR AS event_time",
+        "CAST(id AS decimal(18, 2)) AS amount", "'card' AS payment_method", "IF(id % 9 = 0, 'Failed', 'Success') AS status",
+        "CAST(NULL AS string) AS failure_reason", "TIMESTAMP '2026-08-01' + id * INTERVAL '8' HOUR AS received_at", "id AS flush_id")
+
+
+def test_compaction_writes_all_months_together(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch + "/wh").create_tables()
+    raw = _payments(spark)
+    for i in range(2):
+        M.ingest_batch(raw.filter(F.col("flush_id") % 2 == i), wh, f"e00000000{i}")
+    before, months, swaps = rows_of(M.read_events(wh)), wh.events().select("month").distinct().count(), []
+    apply = M._Swap.apply
+    monkeypatch.setattr(M._Swap, "apply", lambda self: (swaps.append(len(self.plan)), apply(self)))
+    M.compact_events(wh)
+    assert swaps == [months] and months > 1
+    assert rows_of(M.read_events(wh)) == before
+    assert wh.events().select("month", "batch_id").distinct().count() == months
+
+
 def test_compaction_leaves_unfinished_batches(spark, scratch, monkeypatch):
     wh = Warehouse(spark, scratch + "/wh").create_tables()
     raw = RawInputs(spark, data_dir("sf0.001")).payment_events.limit(500)
