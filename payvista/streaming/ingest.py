@@ -35,6 +35,8 @@ from payvista.schemas import RAW_EVENTS
 from payvista.session import ensure_utc
 from payvista.sources.store import Warehouse
 
+BATCH_BYTES = 1 << 30  # of landed files, some 20 million payments
+
 
 def epoch_batch_id(epoch: int, prefix: str = "e") -> str:
     return f"{prefix}{int(epoch):09d}"
@@ -61,12 +63,17 @@ def _guard_fresh_checkpoint(spark: SparkSession, wh: Warehouse, checkpoint: str,
                          "resume from the old checkpoint or choose another batch_prefix")
 
 
-def read_landing(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """Streaming DataFrame over raw event files dropped into ``landing``."""
+def read_landing(spark: SparkSession, landing: str, files_per_batch: int | None = None,
+                 bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+    """Streaming DataFrame over raw event files dropped into ``landing``.
+
+    A micro-batch takes ``files_per_batch`` files or, without that, about ``bytes_per_batch``. It is
+    cached while it is written, so a long backlog is read in several.
+    """
     reader = spark.readStream.schema(RAW_EVENTS)
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(landing)
 
 
 def refresh_watchlist(wh: Warehouse, as_of) -> DataFrame:

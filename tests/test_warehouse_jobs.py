@@ -198,6 +198,15 @@ def test_compaction_writes_all_months_together(spark, scratch, monkeypatch):
     assert wh.events().select("month", "batch_id").distinct().count() == months
 
 
+def test_a_long_backlog_is_read_in_several_batches(spark, scratch):
+    raw = _payments(spark)
+    raw.repartition(3).write.parquet(scratch + "/landing")
+    sizes = []
+    (read_landing(spark, scratch + "/landing", bytes_per_batch=1).writeStream.foreachBatch(lambda df, _: sizes.append(df.count()))
+     .option("checkpointLocation", scratch + "/ckpt").trigger(availableNow=True).start().awaitTermination())
+    assert len(sizes) == 3 and sum(sizes) == raw.count()
+
+
 def test_compaction_leaves_unfinished_batches(spark, scratch, monkeypatch):
     wh = Warehouse(spark, scratch + "/wh").create_tables()
     raw = RawInputs(spark, data_dir("sf0.001")).payment_events.limit(500)
