@@ -10,6 +10,9 @@ Words and phrases are 64-bit hashes in the shards; a word's hash includes its la
 have reached the threshold is sent to the executors as a table of bounded size, indexed by
 the first bits of the hash. Where two hashes share a place there, a phrase may be counted too
 early or in vain, but never wrongly: its first scan is never dated before those of its parts.
+
+Most phrases occur a few times only, so counts travel as arrays: a row has the sorted hashes of one range and
+their counts. Only what may have reached the threshold becomes a row of its own.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payvista.llm.staging import added, in_short_batches, small, staged, texts
+from payvista.llm.staging import added, in_short_batches, staged, texts
 from payvista.llm.words import mix, spans_hash, words
 from payvista.session import scratch_path
 
@@ -37,52 +40,97 @@ _ROW_WORDS = 1 << 15
 _ROWS = 40               # rows of a shard that are scanned together
 # A-Z in lower case, marks that end a piece as line feeds, tabs as spaces.
 _FOLD = bytes(10 if b in b".,;:!?\n\v\f\r" else 32 if b == 9 else ord(chr(b).lower()) if b < 128 else b for b in range(256))
-_ENCODED = "shard int, lang string, n long, ids binary, id long, word string"
+_DEALT = "shard int, part int, lang string, n long, ids binary, counts binary, words binary"
+_COUNTS = "size int, part int, ids binary, counts binary"
 
 
-def encode(lang: str, found: list[bytes]) -> tuple[np.ndarray, list[tuple[int, int, str]]]:
-    """Hashes of the words of some texts, with a 0 between two pieces, and each distinct word with its count."""
+def encode(lang: str, found: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """Hashes of the words of some texts, with a 0 between two pieces, and the distinct ones in order with counts and words."""
     data = b"\n".join(found).translate(_FOLD)
     hashes, first, end = words(data)
     ids = mix(hashes ^ np.uint64(int.from_bytes(blake2b(lang.encode(), digest_size=8).digest())))
     piece = np.searchsorted(np.flatnonzero(np.frombuffer(data, np.uint8) == 10), first)
-    distinct, at, count = np.unique(ids, return_index=True, return_counts=True)
-    known = [(i, n, data[a:b].decode()) for i, n, a, b in zip(
-        distinct.view(np.int64).tolist(), count.tolist(), first[at].tolist(), end[at].tolist())]
-    return np.insert(ids, np.flatnonzero(np.diff(piece)) + 1, 0), known
+    order = np.argsort(ids)
+    start = np.flatnonzero(np.diff(ids[order], prepend=~ids[order[:1]]))
+    at = order[start]
+    known = [data[a:b] for a, b in zip(first[at].tolist(), end[at].tolist())]
+    return np.insert(ids, np.flatnonzero(np.diff(piece)) + 1, 0), ids[at], np.diff(start, append=len(ids)), known
+
+
+def _ranges(ids: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
+    """The places of sorted hashes that belong to each of ``parts`` equal ranges, a power of two; empty ones are left out."""
+    shift = np.uint64(64 - (parts.bit_length() - 1))
+    ends = np.searchsorted(ids, np.arange(1, parts, dtype=np.uint64) << shift).tolist()
+    return ((part, slice(a, b)) for part, (a, b) in enumerate(zip([0, *ends], [*ends, len(ids)])) if a < b)
+
+
+def _arrays(column: pa.Array | pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(value.as_buffer(), kind) for value in column]
+
+
+def summed(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in order, each with the sum of its counts."""
+    distinct, total = np.unique(ids, return_counts=True)
+    more = np.flatnonzero(counts > 1)  # few, so that only they are looked up
+    np.add.at(total, np.searchsorted(distinct, ids[more]), counts[more] - 1)
+    return distinct, total
 
 
-def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _dealt(parts: int):
     """Rows of hashed words for every shard; those of shard -1 are the words and their counts."""
-    waiting, size, shard = {}, 0, TaskContext.get().partitionId()
-
-    def rows() -> Iterator[pa.RecordBatch]:
-        nonlocal shard
-        for lang, found in waiting.items():
-            ids, known = encode(lang, found)
-            breaks = np.flatnonzero(ids == 0)
-            at = np.searchsorted(breaks, np.arange(_ROW_WORDS, len(ids), _ROW_WORDS))
-            for part in np.split(ids, np.unique(breaks[at[at < len(breaks)]])):
-                shard = (shard + 1) % SHARDS
-                yield pa.RecordBatch.from_pylist([{"shard": shard, "lang": lang, "n": int((part != 0).sum()), "ids": part.tobytes()}],
-                                                 schema=schema)
-            if known:
-                id_, n, word = zip(*known)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([-1] * len(n), pa.int32()), pa.array([lang] * len(n)), pa.array(n), pa.nulls(len(n), pa.binary()),
-                     pa.array(id_), pa.array(word)], schema=schema)
-
-    schema = pa.schema([("shard", pa.int32()), ("lang", pa.string()), ("n", pa.int64()), ("ids", pa.binary()),
-                        ("id", pa.int64()), ("word", pa.string())])
-    for batch in batches:
-        for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-            data = text.encode()
-            waiting.setdefault(lang, []).append(data)
-            size += len(data)
-            if size >= _TEXT_BYTES:
-                yield from rows()
-                waiting, size = {}, 0
-    yield from rows()
+    schema = pa.schema([("shard", pa.int32()), ("part", pa.int32()), ("lang", pa.string()), ("n", pa.int64()),
+                        ("ids", pa.binary()), ("counts", pa.binary()), ("words", pa.binary())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size, row = {}, 0, TaskContext.get().partitionId()
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            nonlocal row
+            for lang, found in waiting.items():
+                ids, distinct, counts, known = encode(lang, found)
+                breaks = np.flatnonzero(ids == 0)
+                at = np.searchsorted(breaks, np.arange(_ROW_WORDS, len(ids), _ROW_WORDS))
+                for part in np.split(ids, np.unique(breaks[at[at < len(breaks)]])):
+                    row += 1
+                    yield pa.RecordBatch.from_pylist([{"shard": row % SHARDS, "part": row // SHARDS, "lang": lang,
+                                                       "n": int((part != 0).sum()), "ids": part.tobytes()}], schema=schema)
+                yield pa.RecordBatch.from_pylist(
+                    [{"shard": -1, "part": part, "lang": lang, "ids": distinct[at].tobytes(), "counts": counts[at].tobytes(),
+                      "words": b" ".join(known[at])} for part, at in _ranges(distinct, parts)], schema=schema)
+
+        for batch in batches:
+            for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
+                data = text.encode()
+                waiting.setdefault(lang, []).append(data)
+                size += len(data)
+                if size >= _TEXT_BYTES:
+                    yield from rows()
+                    waiting, size = {}, 0
+        yield from rows()
+    return run
+
+
+def _frequent_words(least: int):
+    """The words of one range of hashes that occur ``least`` times."""
+    def run(table: pa.Table) -> pa.Table:
+        rows = _arrays(table["ids"], np.uint64)
+        left, total = summed(np.concatenate(rows), np.concatenate(_arrays(table["counts"], np.int64)))
+        left, total = left[total >= least], total[total >= least]
+        found = []
+        for ids, lang, known in zip(rows, table["lang"], table["words"]):
+            if not len(left):
+                break
+            at = np.minimum(np.searchsorted(ids, left), len(ids) - 1)
+            here = ids[at] == left
+            if here.any():
+                spelled = known.as_py().split(b" ")
+                found += [(i, lang.as_py(), spelled[a].decode(), n)
+                          for i, a, n in zip(left[here].view(np.int64).tolist(), at[here].tolist(), total[here].tolist())]
+                left, total = left[~here], total[~here]
+        columns = zip(*found) if found else [()] * 4
+        return pa.table([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.string(), pa.string(), pa.int64()))],
+                        ["id", "lang", "word", "n"])
+    return run
 
 
 class Phrases:
@@ -113,7 +161,7 @@ def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             yield np.concatenate([x for p in parts for x in (np.frombuffer(p.as_buffer(), np.uint64), np.zeros(1, np.uint64))])
 
 
-def _counted(since, step: int, longest: int):
+def _counted(since, step: int, longest: int, parts: int):
     """Counts of the phrases that are due in this step."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids in _rows_of(batches):
@@ -121,7 +169,36 @@ def _counted(since, step: int, longest: int):
             for size, first in found.first.items():
                 due = (first <= step) & (step < first.astype(int) + SHARDS)
                 key, n = np.unique(found.keys[size][due], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array([size] * len(n), pa.int32()), pa.array(n)],
+                if len(key):
+                    yield _count_rows([(size, part, key[at], n[at]) for part, at in _ranges(key, parts)])
+    return run
+
+
+def _count_rows(rows: list[tuple[int, int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    size, part, ids, counts = zip(*rows)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(size, pa.int32()), pa.array(part, pa.int32()), pa.array([i.tobytes() for i in ids], pa.binary()),
+         pa.array([c.tobytes() for c in counts], pa.binary())], ["size", "part", "ids", "counts"])
+
+
+def _merged(table: pa.Table) -> pa.Table:
+    """The counts of one range of hashes, summed over the tasks that made them."""
+    ids, n = summed(*(np.concatenate(_arrays(table[c], k)) for c, k in (("ids", np.uint64), ("counts", np.int64))))
+    size, part = table["size"][0].as_py(), table["part"][0].as_py()
+    return pa.Table.from_batches([_count_rows([(size, part, ids[at:at + _ROW_WORDS], n[at:at + _ROW_WORDS])
+                                               for at in range(0, len(ids), _ROW_WORDS)])])
+
+
+def _picked(least: int, places=None):
+    """Single rows for the phrases that were counted ``least`` times and are marked in ``places``, if given."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for size, ids, n in zip(batch.column(0), _arrays(batch.column(1), np.uint64), _arrays(batch.column(2), np.int64)):
+                chosen = n >= least
+                if places is not None:
+                    chosen &= places.value[ids >> np.uint64(64 - (len(places.value).bit_length() - 1))] != _NEVER
+                ids, n = ids[chosen], n[chosen]
+                yield pa.RecordBatch.from_arrays([pa.array(ids.view(np.int64)), pa.array([size.as_py()] * len(n), pa.int32()), pa.array(n)],
                                                  ["key", "size", "n"])
     return run
 
@@ -197,29 +274,32 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     spark = docs.sparkSession
     docs = in_short_batches(docs).select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                                          F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    dealt = staged(docs.mapInArrow(_dealt, _ENCODED), "shards", "shard")
-    often = staged(dealt.where("shard = -1").groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "often")
-    known = staged(dealt.where("shard = -1").select("id", "lang", "word").join(small(often), "id").distinct(), "words")
+    parts = 1 << max(8, docs.rdd.getNumPartitions().bit_length())  # so a range of hashes stays small in memory
+    dealt = staged(docs.mapInArrow(_dealt(parts), _DEALT), "shards", "shard")
+    known = staged(dealt.where("shard = -1").select("part", "lang", "ids", "counts", "words").groupBy("part")
+                   .applyInArrow(_frequent_words(least), "id long, lang string, word string, n long"), "words")
     totals = dealt.where("shard >= 0").groupBy("lang").agg(F.sum("n").alias("total"))
     bits = min(26, max(16, (16 * known.count()).bit_length()))  # at most 64 MB
     since = np.full(1 << bits, _NEVER, np.uint8)
     _mark(since, known.select(F.col("id").alias("key")), 0)
 
-    counts, strong = scratch_path(spark, "counts"), scratch_path(spark, "strong")
+    counts, single, strong = scratch_path(spark, "counts"), "key long, size int, n long", np.full(1 << min(26, bits + 3), _NEVER, np.uint8)
     settled, step, last = [], 0, SHARDS
     while step < last:
         sent = spark.sparkContext.broadcast(since)
         rows = added(dealt.where(F.col("shard") == step % SHARDS).select("ids")
-                     .mapInArrow(_counted(sent, step, longest), "key long, size int, n long")
-                     .groupBy("key", "size").agg(F.sum("n").alias("n")), counts, step, "size")
+                     .mapInArrow(_counted(sent, step, longest, parts), _COUNTS)
+                     .groupBy("size", "part").applyInArrow(_merged, _COUNTS), counts, step, "size")
         # what reaches the threshold has an equal share of it in one of the scans at least
-        keys = added(rows.where((F.col("step") == step) & (F.col("n") >= -(-least // SHARDS))).select("key", "size"), strong, step, "size")
+        _mark(strong, rows.where(F.col("step") == step).select("size", "ids", "counts")
+              .mapInArrow(_picked(-(-least // SHARDS)), single), step)
+        sent.destroy()
+        sent = spark.sparkContext.broadcast(strong)
         step += 1
-        # phrases of ``size`` words and fewer have been counted in every shard
-        size = 1 + step // SHARDS
-        keys, rows = (table.where(F.col("size") >= size) for table in (keys, rows))
-        reached = staged(rows.join(small(keys.select("key").distinct()), "key", "left_semi").groupBy("key", "size")
-                         .agg(F.sum("n").alias("n")).where(F.col("n") >= least), "reached")
+        # shorter phrases had been counted in every shard before this round
+        size = 1 + -(-step // SHARDS)
+        reached = staged(rows.where(F.col("size") >= size).select("size", "ids", "counts").mapInArrow(_picked(1, sent), single)
+                         .groupBy("key", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "reached")
         if _mark(since, reached.where(F.col("size") < longest), step):
             last = step + SHARDS  # longer phrases may have become due
         if step % SHARDS == 0:
@@ -229,7 +309,9 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     reached = reduce(DataFrame.unionAll, settled).select("key", "n")
     sent, columns = spark.sparkContext.broadcast(since), _word_columns(longest)
     spelled, left = [], reached
-    for shards in ("shard = 0", "shard > 0"):  # nearly every frequent phrase stands in the first shard already
+    # Most frequent phrases stand in a small part of the texts already. Each part is as long as those before it
+    # or longer, so a phrase that is still sought occurs there a few times, however many texts there are.
+    for shards in ("shard = 0 AND part % 8 = 0", "shard = 0 AND part % 8 > 0", *(f"shard = {i}" for i in range(1, SHARDS))):
         wanted = np.full(len(since), _NEVER, np.uint8)
         if not _mark(wanted, left, 0) and spelled:
             break

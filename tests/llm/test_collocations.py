@@ -6,8 +6,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from payvista.llm.collocations import Phrases, collocations
-from payvista.llm.staging import added
+from payvista.llm.collocations import Phrases, collocations, summed
+from payvista.llm.staging import added, made
 from payvista.session import scratch_path
 
 ODD = [(None, None), ("en", None), ("en", ""), ("en", " .,\n"), (None, "a b a b a b. a b"), ("en", "x x x x " * 5000), ("und", "a\tb A B")]
@@ -56,6 +56,29 @@ def test_collocations_equal_counts_of_all_phrases(spark):
     assert len(found) > 100 and {tuple(r) for r in found} == expected(rows, 8, 70)
 
 
+def test_phrases_of_a_text_that_stands_in_one_shard(spark):
+    rows = [("en", "a b c d. a b c. b c d. a b. " * 40)]
+    for partition in range(4):  # the first row of each partition goes to another shard
+        docs = frame(spark, rows).rdd.map(tuple).map(lambda row: (partition, row)).partitionBy(4, int).values()
+        found = collocations(spark.createDataFrame(docs, frame(spark, rows).schema)).collect()
+        assert sorted(tuple(r) for r in found) == sorted(expected(rows, 30, 2000))
+
+
+def test_counts_of_many_phrases_travel_in_few_rows(spark):
+    rng = random.Random(4)
+    rows = [("en", " ".join(f"w{rng.randrange(300)}" for _ in range(20_000)))] * 2
+    docs = frame(spark, rows).coalesce(1)
+    before = len(made())
+    collocations(docs, least=2)
+    counts = [spark.read.parquet(t) for t in made()[before:] if "/counts-" in t]
+    assert len(counts) == 1 and 0 < counts[0].where("step < 4").count() <= 4 * 256  # not one for each of 18,000 pairs
+
+
+def test_summed_counts():
+    ids, counts = summed(np.array([7, 2, 7, 9, 2, 2], np.uint64), np.array([1, 5, 3, 1, 1, 2]))
+    assert ids.tolist() == [2, 7, 9] and counts.tolist() == [8, 4, 1]
+
+
 def test_nothing_frequent(spark):
     assert collocations(frame(spark, ODD[:5])).count() == 0
     assert collocations(frame(spark, ODD).limit(0)).count() == 0
