@@ -47,12 +47,23 @@ def _tokenized(path: str):
     return run
 
 
+def distinct_tokens(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each document's distinct tokens in order: the document's place, the token, and how often it occurs there.
+
+    One sort for many documents takes a fraction of the time of a sort for each.
+    """
+    places = np.repeat(np.arange(len(docs), dtype=np.uint64) << np.uint64(16), [len(d) for d in docs])
+    found, counts = np.unique(places | np.concatenate(docs), return_counts=True)
+    return (found >> np.uint64(16)).astype(np.int64), found.astype("<u2"), counts
+
+
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The number of a task's documents with each token."""
     seen = np.zeros(_IDS, np.int64)
     for batch in batches:
-        for ids in batch.column(0):
-            seen[np.unique(np.frombuffer(ids.as_buffer(), "<u2"))] += 1
+        if batch.num_rows:
+            _, tokens, _ = distinct_tokens([np.frombuffer(ids.as_buffer(), "<u2") for ids in batch.column(0)])
+            seen += np.bincount(tokens, minlength=_IDS)
     found = np.flatnonzero(seen)
     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(seen[found])], ["token", "documents"])
 
@@ -61,11 +72,9 @@ class Index:
     """Inverted index of a shard's documents with BM25 weights."""
 
     def __init__(self, docs: list[np.ndarray], rarity: np.ndarray, mean_length: float):
-        terms, counts = zip(*(np.unique(d, return_counts=True) for d in docs))
         lengths = np.array([len(d) for d in docs])
-        self._ends = np.cumsum([len(t) for t in terms])
-        self._terms, count = np.concatenate(terms), np.concatenate(counts)
-        owner = np.repeat(np.arange(len(docs)), [len(t) for t in terms])
+        owner, self._terms, count = distinct_tokens(docs)
+        self._ends = np.cumsum(np.bincount(owner, minlength=len(docs)))
         self._weights = (rarity[self._terms] * count * (_K1 + 1)
                          / (count + _K1 * (1 - _B + _B * lengths[owner] / mean_length))).astype(np.float32)
         order = np.argsort(self._terms, kind="stable")

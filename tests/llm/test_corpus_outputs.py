@@ -10,7 +10,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from payvista.llm.html_text import main_text
-from payvista.llm.packing import packed
+from payvista.llm.packing import Index, distinct_tokens, packed
 from payvista.llm.token_counts import token_counts
 from payvista.llm.tokens import WordTokens, tokenizer_path
 from payvista.llm.training_order import in_training_order, permuted
@@ -78,6 +78,16 @@ def test_plain_words_need_only_the_model_of_the_vocabulary():
     assert [np.frombuffer(ids, "<u2").tolist() + [2] for ids in encoder.ids(plain)] == [encoded(t) for t in plain]
 
 
+def test_distinct_tokens_of_many_documents_take_one_sort(monkeypatch):
+    rng, sorts, unique = np.random.default_rng(5), [], np.unique
+    docs = [rng.integers(0, 1 << 16 if i % 2 else 9, 40).astype("<u2") for i in range(70)]
+    expected = [(i, t, n) for i, d in enumerate(docs) for t, n in zip(*(a.tolist() for a in unique(d, return_counts=True)))]
+    monkeypatch.setattr(np, "unique", lambda *a, **k: sorts.append(1) or unique(*a, **k))
+    Index(docs, np.ones(1 << 16), 40.0)
+    assert len(sorts) == 1
+    assert list(zip(*(a.tolist() for a in distinct_tokens(docs)))) == expected
+
+
 def test_packing_of_nothing(spark):
     assert packed(documents(spark).limit(0)).count() == 0
 
